@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skillscope.functions.ranking import medal
-from skillscope.functions.text import contains_ci, display_name
+from skillscope.functions.text import contains_ci, display_name, fold_name
 from skillscope.operators.mentions import restrict, skill_mentions, skill_set
 from skillscope.operators.ranking import rank_rows
 
@@ -143,3 +143,20 @@ def approx_company_counts(current: DataFrame, relative_error: float = 0.01) -> D
         F.approx_count_distinct("company_name", rsd=relative_error).alias("company_count_approx"),
     )
 
+
+
+def skill_name_variants(current: DataFrame) -> DataFrame:
+    """Skill names distinct as stored but equal after folding (NFKC, lower
+    case, blanks trimmed): ``folded``, the sorted ``variants`` and their
+    mentions. Mentions are first reduced to one row per distinct name, so the
+    Python folding runs once per name, not once per mention."""
+    names = skill_mentions(current).groupBy("skill").agg(F.count("*").alias("mentions"))
+    folded = names.withColumn("folded", fold_name("skill"))
+    return (
+        folded.groupBy("folded")
+        .agg(
+            F.array_sort(F.collect_list("skill")).alias("variants"),
+            F.sum("mentions").cast("long").alias("mention_count"),
+        )
+        .where(F.size("variants") >= 2)
+    )

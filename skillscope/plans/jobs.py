@@ -207,3 +207,30 @@ def min_postings_for(current_df: DataFrame, per_hundred: int = 1, floor: int = 2
     """Support threshold: ``per_hundred`` percent of current postings, rounded
     up, at least ``floor`` (one count action)."""
     return max(floor, -(-current_df.count() * per_hundred // 100))
+
+
+def load_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Conform the postings files of the folder into a new table (with a
+    quarantine table beside it) under the session's work folder."""
+    from skillscope.plans import postings as posting_jobs
+    from skillscope.sources.tables import table_path
+    from skillscope.sources.versioned import job_dir
+
+    out = job_dir(spark, "load_postings")
+    return posting_jobs.load_postings(
+        spark, table_path(tables_dir, "postings"), f"{out}/postings", f"{out}/quarantine"
+    )
+
+
+def update_accounts(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Accounts after applying the folder's profile requests."""
+    from skillscope.plans import accounts as account_jobs
+
+    result, _ = account_jobs.updated_accounts(
+        read_table(spark, tables_dir, "account_updates"), read_table(spark, tables_dir, "accounts"), as_of
+    )
+    return result
+
+
+def skill_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return leaderboard.skill_name_variants(current(spark, tables_dir))

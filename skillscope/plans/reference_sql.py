@@ -427,10 +427,25 @@ SELECT lower(email) AS email_folded, list_sort(list(id)) AS account_ids, count(*
 FROM accounts GROUP BY lower(email) HAVING count(*) >= 2"""
 
 
+LOAD_POSTINGS_SQL = f"""
+WITH d AS (
+  SELECT DISTINCT ON (posting_id, crawled_at) * FROM postings
+  WHERE posting_id IS NOT NULL AND crawled_at IS NOT NULL
+)
+SELECT *, {deadline_sql()} AS deadline, {kind_sql()} AS deadline_kind FROM d"""
+
+READ_POSTINGS_JSON_SQL = "SELECT * FROM postings"
+
+MERGE_POSTINGS_SQL = CURRENT_POSTINGS_SQL
+
+
 def oracle_queries() -> dict[str, str]:
     """Query lambda name: DuckDB SQL."""
     return {
         "current_postings": CURRENT_POSTINGS_SQL,
+        "load_postings": LOAD_POSTINGS_SQL,
+        "read_postings_json": READ_POSTINGS_JSON_SQL,
+        "merge_postings": MERGE_POSTINGS_SQL,
         "parse_deadlines": PARSE_DEADLINES_SQL,
         "deadline_kind_counts": DEADLINE_KIND_COUNTS_SQL,
         "deadline_counts": DEADLINE_COUNTS_SQL,

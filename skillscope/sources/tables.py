@@ -61,7 +61,6 @@ def read_postings_json(spark: SparkSession, path: str) -> tuple[DataFrame, DataF
         spark.read.schema(schema)
         .option("mode", "PERMISSIVE")
         .option("columnNameOfCorruptRecord", CORRUPT_COLUMN)
-        .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]")
         .json(path)
     )
     good = raw.where(F.col(CORRUPT_COLUMN).isNull()).select(*POSTINGS_COLUMNS)
