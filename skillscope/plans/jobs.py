@@ -234,3 +234,41 @@ def update_accounts(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) ->
 
 def skill_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     return leaderboard.skill_name_variants(current(spark, tables_dir))
+
+
+def frequent_skillsets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from skillscope.operators import mining
+
+    cur = current(spark, tables_dir)
+    return mining.frequent_skillsets(cur, min_postings_for(cur))
+
+
+def skill_association_rules(spark: SparkSession, tables_dir: str, min_confidence: float = 0.5) -> DataFrame:
+    from skillscope.operators import mining
+
+    cur = current(spark, tables_dir)
+    return mining.skill_association_rules(cur, min_postings_for(cur), min_confidence)
+
+
+def skill_communities(spark: SparkSession, tables_dir: str, min_postings: int = 20) -> DataFrame:
+    from skillscope.operators import graph
+
+    return graph.skill_communities(current(spark, tables_dir), min_postings)
+
+
+def skill_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from skillscope.operators import graph
+
+    return graph.skill_pagerank(current(spark, tables_dir))
+
+
+def near_duplicate_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from skillscope.operators import similarity
+
+    return similarity.near_duplicate_postings(current(spark, tables_dir))
+
+
+def approx_top_skills(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
+    from skillscope.operators import sketches
+
+    return sketches.approx_top_skills(current(spark, tables_dir), k)

@@ -434,9 +434,6 @@ WITH d AS (
 )
 SELECT *, {deadline_sql()} AS deadline, {kind_sql()} AS deadline_kind FROM d"""
 
-READ_POSTINGS_JSON_SQL = "SELECT * FROM postings"
-
-MERGE_POSTINGS_SQL = CURRENT_POSTINGS_SQL
 
 
 def oracle_queries() -> dict[str, str]:
@@ -444,8 +441,6 @@ def oracle_queries() -> dict[str, str]:
     return {
         "current_postings": CURRENT_POSTINGS_SQL,
         "load_postings": LOAD_POSTINGS_SQL,
-        "read_postings_json": READ_POSTINGS_JSON_SQL,
-        "merge_postings": MERGE_POSTINGS_SQL,
         "parse_deadlines": PARSE_DEADLINES_SQL,
         "deadline_kind_counts": DEADLINE_KIND_COUNTS_SQL,
         "deadline_counts": DEADLINE_COUNTS_SQL,

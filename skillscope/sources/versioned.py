@@ -95,6 +95,18 @@ class VersionedTable:
             reader = reader.schema(schema)
         return reader.parquet(paths[0])
 
+    def read_before(self, version: int, schema: T.StructType | None = None) -> DataFrame | None:
+        """The newest committed version lower than ``version``, or None. Jobs
+        that derive version v from version v - 1 read through this, so a
+        re-run of v after a partial commit still starts from the same state."""
+        paths = [p for v, p in self.log() if v < version]
+        if not paths:
+            return None
+        reader = self.spark.read
+        if schema is not None:
+            reader = reader.schema(schema)
+        return reader.parquet(paths[-1])
+
     def commit(self, df: DataFrame, version: int | None = None) -> int:
         """Write ``df`` as a new version (the next one when not given) and
         record it. A version already in the log is left as it is."""
