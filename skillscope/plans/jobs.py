@@ -272,3 +272,27 @@ def approx_top_skills(spark: SparkSession, tables_dir: str, k: int = 100) -> Dat
     from skillscope.operators import sketches
 
     return sketches.approx_top_skills(current(spark, tables_dir), k)
+
+
+def skill_profile(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
+    from skillscope.plans import profile
+
+    return profile.skill_profile(current(spark, tables_dir), as_of)
+
+
+def skill_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from skillscope.operators import learning
+
+    return learning.skill_embeddings(current(spark, tables_dir))
+
+
+def posting_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from skillscope.operators import learning
+
+    return learning.posting_clusters(current(spark, tables_dir))
+
+
+def company_skill_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from skillscope.operators import learning
+
+    return learning.company_skill_recommendations(current(spark, tables_dir))
