@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from skillscope.plans import jobs
@@ -11,14 +13,20 @@ from tests.compare import diff, duckdb_over, rows_of_duckdb, rows_of_spark
 LIBRARY_JOBS = sorted(name for name in oracle_queries() if hasattr(jobs, name))
 
 
+# The smallest scale, and the copy of the tables with extra nulls, repeated
+# rows and repeated keys.
+FOLDERS = ["sf0.001", "odd"]
+
+
 @pytest.fixture(scope="module")
-def con(sf001):
-    return duckdb_over(sf001)
+def connections(data_root):
+    return {f: duckdb_over(os.path.join(data_root, f)) for f in FOLDERS}
 
 
+@pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("name", LIBRARY_JOBS)
-def test_job_matches_reference_sql(spark, sf001, con, name):
-    df = getattr(jobs, name)(spark, sf001)
+def test_job_matches_reference_sql(spark, data_root, connections, folder, name):
+    df = getattr(jobs, name)(spark, os.path.join(data_root, folder))
     got = rows_of_spark(df)
-    want = rows_of_duckdb(con, oracle_queries()[name], df.columns)
+    want = rows_of_duckdb(connections[folder], oracle_queries()[name], df.columns)
     assert diff(got, want) is None, diff(got, want)
