@@ -51,20 +51,24 @@ def read_postings_json(spark: SparkSession, path: str) -> tuple[DataFrame, DataF
     Values are kept as exported: ``""`` and null stay distinct, array order and
     repeats are kept, fields missing from an object read as null and fields not
     in the schema are ignored. Lines that are not valid JSON do not fail the
-    read; they are returned in the second frame, one row per line, so callers
-    can count or quarantine them.
+    read; they are returned in the second frame (``line``), one row per
+    line, so callers can count or quarantine them. Lines are read as text and
+    parsed with ``from_json`` against the declared schema, which splits like
+    any text file.
 
     Returns ``(postings, malformed)``.
     """
     schema = T.StructType(list(POSTINGS_SCHEMA.fields) + [T.StructField(CORRUPT_COLUMN, T.StringType())])
-    raw = (
-        spark.read.schema(schema)
-        .option("mode", "PERMISSIVE")
-        .option("columnNameOfCorruptRecord", CORRUPT_COLUMN)
-        .json(path)
+    lines = spark.read.text(path).where(F.trim("value") != "")
+    parsed = lines.select(
+        "value",
+        F.from_json(
+            "value", schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN}
+        ).alias("r"),
     )
-    good = raw.where(F.col(CORRUPT_COLUMN).isNull()).select(*POSTINGS_COLUMNS)
-    bad = raw.where(F.col(CORRUPT_COLUMN).isNotNull()).select(F.col(CORRUPT_COLUMN).alias("line"))
+    malformed = F.col("r").isNull() | F.col(f"r.{CORRUPT_COLUMN}").isNotNull()
+    good = parsed.where(~malformed).select(*[F.col(f"r.{c}").alias(c) for c in POSTINGS_COLUMNS])
+    bad = parsed.where(malformed).select(F.col("value").alias("line"))
     return good, bad
 
 
