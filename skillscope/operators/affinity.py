@@ -12,12 +12,12 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skillscope.functions.ranking import percent
 from skillscope.functions.text import display_name
-from skillscope.operators.mentions import cohort_sizes, listed_skills, restrict, skill_set
+from skillscope.operators.mentions import listed_skills, restrict, skill_set
 from skillscope.operators.ranking import rank_rows, top_rows_per_group
 
 
@@ -34,20 +34,26 @@ def related_skills(current: DataFrame, skills: Iterable[str] | None = None, k: i
         listed_skills("skill_stacks").alias("listed"),
     )
     anchored = restrict(anchored, skills)
-    pairs = anchored.select("skill", F.explode("listed").alias("related_skill")).where(
-        F.col("related_skill") != F.col("skill")
+    # Each anchor row also emits one null marker, so the same aggregation
+    # yields the cohort size (the marker's count) next to the pair counts,
+    # and a single shuffle on the anchor serves both windows below.
+    others = F.filter("listed", lambda x: x != F.col("skill"))
+    pairs = anchored.select(
+        "skill", F.explode(F.concat(F.array(F.lit(None).cast("string")), others)).alias("related_skill")
     )
     counts = pairs.groupBy("skill", "related_skill").agg(F.count("*").alias("mention_count"))
-    cohorts = cohort_sizes(current, skills)
-    top = top_rows_per_group(
-        counts, ["skill"], [F.desc("mention_count"), F.asc("related_skill")], k
-    )
-    return top.join(cohorts, "skill").select(
+    per_anchor = Window.partitionBy("skill")
+    ordered = per_anchor.orderBy(F.desc("mention_count"), F.asc("related_skill"))
+    with_cohort = counts.withColumn(
+        "cohort", F.max(F.when(F.col("related_skill").isNull(), F.col("mention_count"))).over(per_anchor)
+    ).where(F.col("related_skill").isNotNull())
+    top = with_cohort.withColumn("rank", F.row_number().over(ordered)).where(F.col("rank") <= k)
+    return top.select(
         "skill",
-        "rank",
+        F.col("rank").cast("long").alias("rank"),
         "related_skill",
         "mention_count",
-        percent("mention_count", "posting_count").alias("pct"),
+        percent("mention_count", "cohort").alias("pct"),
     )
 
 

@@ -277,7 +277,7 @@ def approx_top_skills(spark: SparkSession, tables_dir: str, k: int = 100) -> Dat
 def skill_profile(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
     from skillscope.plans import profile
 
-    return profile.skill_profile(current(spark, tables_dir), as_of)
+    return profile.skill_profile(profile.detail_input(current(spark, tables_dir)), as_of)
 
 
 def skill_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:

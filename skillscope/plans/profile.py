@@ -19,7 +19,16 @@ from skillscope.functions.ranking import medal
 from skillscope.operators.affinity import companion_skills, related_skills
 from skillscope.operators.deadlines import always_open_counts, deadline_histogram
 from skillscope.operators.leaderboard import skill_leaderboard
-from skillscope.sources.versioned import VersionedTable
+from skillscope.sources.versioned import VersionedTable, work_dir
+
+
+def detail_input(current: DataFrame) -> DataFrame:
+    """The columns the detail table needs, reduced to current postings once
+    and checkpointed into the session's checkpoint folder. Its five parts
+    then read this narrow table instead of each reducing the crawl records
+    with its own shuffle."""
+    work_dir(current.sparkSession)
+    return current.select("posting_id", "company_name", "skill_stacks", "job_posting_date").checkpoint()
 
 
 def _ordered(df: DataFrame, order: str, fields: list[str], name: str) -> DataFrame:
@@ -75,5 +84,5 @@ def publish_skill_profile(
 ) -> DataFrame:
     """Compute the detail table and commit it as a version of ``target``."""
     table = VersionedTable(spark, target)
-    table.commit(skill_profile(current, as_of), version)
+    table.commit(skill_profile(detail_input(current), as_of), version)
     return table.read()
