@@ -15,12 +15,21 @@ from skillscope.operators import accounts as acc
 from skillscope.operators import affinity, deadlines, leaderboard, mentions, search, trends
 from skillscope.operators import current as versions
 from skillscope.sources.tables import read_table
+from skillscope.sources.versioned import VersionedTable, job_dir
 
 AS_OF = "2024-06-15 12:00:00"
 AS_OF_DAY = "2024-06-15"
 CUT = "2024-07-01 00:00:00"
 
 
+def publish(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
+    """Commit ``df`` as the first version of a new table for this run under
+    the session's work folder and return the stored table."""
+    table = VersionedTable(spark, job_dir(spark, name))
+    table.commit(df, 1)
+    return table.read()
+
+
 def postings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All crawl records."""
     return read_table(spark, tables_dir, "postings")
@@ -32,7 +41,8 @@ def current(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def current_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return current(spark, tables_dir)
+    """Write the current-postings table and return it as stored."""
+    return publish(spark, "current_postings", current(spark, tables_dir))
 
 
 def parse_deadlines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -60,7 +70,8 @@ def recently_closed(spark: SparkSession, tables_dir: str, as_of: str = AS_OF, da
 
 
 def skill_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return leaderboard.skill_leaderboard(current(spark, tables_dir))
+    """Write the leaderboard table and return it as stored."""
+    return publish(spark, "skill_leaderboard", leaderboard.skill_leaderboard(current(spark, tables_dir)))
 
 
 def top_skills(spark: SparkSession, tables_dir: str, n: int = 100) -> DataFrame:
@@ -172,9 +183,12 @@ def normalize_registrations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def screen_registrations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return acc.screen_registrations(
+    """Write the screening report of the folder's sign-up batch and return
+    it as stored."""
+    report = acc.screen_registrations(
         read_table(spark, tables_dir, "registrations"), read_table(spark, tables_dir, "accounts")
     ).select("request_id", "email", "username", "accepted", "reasons")
+    return publish(spark, "registration_report", report)
 
 
 def register_accounts(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
@@ -277,7 +291,7 @@ def approx_top_skills(spark: SparkSession, tables_dir: str, k: int = 100) -> Dat
 def skill_profile(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
     from skillscope.plans import profile
 
-    return profile.skill_profile(profile.detail_input(current(spark, tables_dir)), as_of)
+    return publish(spark, "skill_profile", profile.skill_profile(profile.detail_input(current(spark, tables_dir)), as_of))
 
 
 def skill_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
