@@ -62,7 +62,7 @@ def skill_pagerank(
     current: DataFrame,
     damping: float = 0.85,
     tolerance: float = 1e-5,
-    rounds_per_check: int = 20,
+    rounds_per_check: int = 8,
     max_rounds: int = 1000,
 ) -> DataFrame:
     """Weighted PageRank on the undirected co-occurrence graph.

@@ -436,6 +436,23 @@ SELECT *, {deadline_sql()} AS deadline, {kind_sql()} AS deadline_kind FROM d"""
 
 
 
+NEAR_DUPLICATE_POSTINGS_SQL = _with(CURRENT_POSTINGS_CTE) + """,
+s AS (
+  SELECT posting_id, company_name,
+         list_distinct(list_filter(skill_stacks, lambda x: x IS NOT NULL AND x <> '')) AS items
+  FROM cur WHERE company_name IS NOT NULL
+),
+s2 AS (SELECT * FROM s WHERE len(items) >= 2),
+p AS (
+  SELECT a.posting_id AS posting_id_a, b.posting_id AS posting_id_b, a.company_name,
+         len(list_intersect(a.items, b.items)) AS shared, len(a.items) + len(b.items) AS total
+  FROM s2 a JOIN s2 b ON a.company_name = b.company_name AND a.posting_id < b.posting_id
+)
+SELECT posting_id_a, posting_id_b, company_name,
+       CAST(shared AS DOUBLE) / CAST(total - shared AS DOUBLE) AS similarity
+FROM p WHERE CAST(shared AS DOUBLE) / CAST(total - shared AS DOUBLE) >= 0.8"""
+
+
 def oracle_queries() -> dict[str, str]:
     """Query lambda name: DuckDB SQL."""
     return {
@@ -480,4 +497,5 @@ def oracle_queries() -> dict[str, str]:
         "visible_profiles": VISIBLE_PROFILES_SQL,
         "search_accounts": SEARCH_ACCOUNTS_SQL,
         "duplicate_email_accounts": DUPLICATE_EMAIL_ACCOUNTS_SQL,
+        "near_duplicate_postings": NEAR_DUPLICATE_POSTINGS_SQL,
     }

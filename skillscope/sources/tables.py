@@ -76,10 +76,12 @@ def write_table(
     df: DataFrame,
     path: str,
     format: str = "parquet",
-    mode: str = "overwrite",
+    mode: str = "errorifexists",
     partition_by: list[str] | None = None,
 ) -> None:
-    """Write a result table."""
+    """Write a result table to a new path. The default refuses an existing
+    path rather than replacing it; jobs that rewrite tables use
+    :mod:`skillscope.sources.versioned` instead."""
     writer = df.write.format(format).mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
