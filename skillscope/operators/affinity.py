@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from skillscope.functions.ranking import percent
 from skillscope.functions.text import display_name
 from skillscope.operators.mentions import listed_skills, restrict, skill_set
-from skillscope.operators.ranking import rank_rows, top_rows_per_group
+from skillscope.operators.ranking import rank_rows_split, top_rows_per_group
 
 
 def related_skills(current: DataFrame, skills: Iterable[str] | None = None, k: int = 5) -> DataFrame:
@@ -85,7 +85,9 @@ def stack_counts(current: DataFrame) -> DataFrame:
 def popular_stacks(current: DataFrame, skills: Iterable[str] | None = None, k: int | None = None) -> DataFrame:
     """For each skill, the distinct stacks containing it, ranked by postings,
     then by the stack itself (element by element by code points, null first,
-    a proper prefix first). ``k`` keeps the top ``k`` per skill.
+    a proper prefix first). ``k`` keeps the top ``k`` per skill with a group
+    limit; without ``k`` every stack is ranked with a split rank, so a skill
+    listed by a third of all postings is not ranked in one task.
     Columns: ``skill, rank, skill_stacks, posting_count``."""
     per_skill = stack_counts(current).select(
         F.explode(skill_set("skill_stacks")).alias("skill"), "skill_stacks", "posting_count"
@@ -93,7 +95,7 @@ def popular_stacks(current: DataFrame, skills: Iterable[str] | None = None, k: i
     per_skill = restrict(per_skill, skills)
     order = [F.desc("posting_count"), F.asc("skill_stacks")]
     if k is None:
-        ranked = rank_rows(per_skill, *order, partition_by=["skill"])
+        ranked = rank_rows_split(per_skill, "skill", order)
     else:
         ranked = top_rows_per_group(per_skill, ["skill"], order, k)
     return ranked.select("skill", "rank", "skill_stacks", "posting_count")
