@@ -12,7 +12,7 @@ from skillscope.functions.deadlines import deadline_date, is_open_on
 from skillscope.functions.ranking import percent
 from skillscope.operators.current import current_postings
 from skillscope.operators.leaderboard import leaderboard_order
-from skillscope.operators.mentions import listed_skills, skill_mentions, skill_set
+from skillscope.operators.mentions import listed_skills, skill_set
 from skillscope.operators.ranking import rank_rows
 from skillscope.schema import ALWAYS_OPEN_TEXT
 

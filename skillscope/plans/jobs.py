@@ -1,7 +1,9 @@
 """Jobs over a folder of Parquet tables.
 
 Each function takes ``(spark, tables_dir, **parameters)``, reads the tables it
-needs with their declared schemas and returns the result as a lazy DataFrame.
+needs with their declared schemas and returns the result as a DataFrame:
+lazy for queries, or read back from the table written for jobs whose result
+is a stored table.
 Parameter defaults are the everyday settings of the site's pages: the
 reference time of closing-date charts, the search terms and so on.
 """
@@ -9,12 +11,26 @@ reference time of closing-date charts, the search terms and so on.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from skillscope.operators import accounts as acc
-from skillscope.operators import affinity, deadlines, leaderboard, mentions, search, trends
+from skillscope.operators import (
+    affinity,
+    deadlines,
+    graph,
+    leaderboard,
+    learning,
+    mentions,
+    mining,
+    search,
+    similarity,
+    sketches,
+    trends,
+)
 from skillscope.operators import current as versions
-from skillscope.sources.tables import read_table
+from skillscope.plans import accounts as account_jobs
+from skillscope.plans import postings as posting_jobs
+from skillscope.plans import profile
+from skillscope.sources.tables import read_table, table_path
 from skillscope.sources.versioned import VersionedTable, job_dir
 
 AS_OF = "2024-06-15 12:00:00"
@@ -226,10 +242,6 @@ def min_postings_for(current_df: DataFrame, per_hundred: int = 1, floor: int = 2
 def load_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Conform the postings files of the folder into a new table (with a
     quarantine table beside it) under the session's work folder."""
-    from skillscope.plans import postings as posting_jobs
-    from skillscope.sources.tables import table_path
-    from skillscope.sources.versioned import job_dir
-
     out = job_dir(spark, "load_postings")
     return posting_jobs.load_postings(
         spark, table_path(tables_dir, "postings"), f"{out}/postings", f"{out}/quarantine"
@@ -238,8 +250,6 @@ def load_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def update_accounts(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
     """Accounts after applying the folder's profile requests."""
-    from skillscope.plans import accounts as account_jobs
-
     result, _ = account_jobs.updated_accounts(
         read_table(spark, tables_dir, "account_updates"), read_table(spark, tables_dir, "accounts"), as_of
     )
@@ -251,62 +261,42 @@ def skill_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def frequent_skillsets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from skillscope.operators import mining
-
     cur = current(spark, tables_dir)
     return mining.frequent_skillsets(cur, min_postings_for(cur))
 
 
 def skill_association_rules(spark: SparkSession, tables_dir: str, min_confidence: float = 0.5) -> DataFrame:
-    from skillscope.operators import mining
-
     cur = current(spark, tables_dir)
     return mining.skill_association_rules(cur, min_postings_for(cur), min_confidence)
 
 
 def skill_communities(spark: SparkSession, tables_dir: str, min_postings: int = 20) -> DataFrame:
-    from skillscope.operators import graph
-
     return graph.skill_communities(current(spark, tables_dir), min_postings)
 
 
 def skill_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from skillscope.operators import graph
-
     return graph.skill_pagerank(current(spark, tables_dir))
 
 
 def near_duplicate_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from skillscope.operators import similarity
-
     return similarity.near_duplicate_postings(current(spark, tables_dir))
 
 
 def approx_top_skills(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
-    from skillscope.operators import sketches
-
     return sketches.approx_top_skills(current(spark, tables_dir), k)
 
 
 def skill_profile(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
-    from skillscope.plans import profile
-
     return publish(spark, "skill_profile", profile.skill_profile(profile.detail_input(current(spark, tables_dir)), as_of))
 
 
 def skill_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from skillscope.operators import learning
-
     return learning.skill_embeddings(current(spark, tables_dir))
 
 
 def posting_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from skillscope.operators import learning
-
     return learning.posting_clusters(current(spark, tables_dir))
 
 
 def company_skill_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from skillscope.operators import learning
-
     return learning.company_skill_recommendations(current(spark, tables_dir))
