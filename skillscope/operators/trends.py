@@ -90,17 +90,26 @@ def leaderboard_change(postings: DataFrame, cut: dt.datetime | str) -> DataFrame
 
 def skill_monthly_trend(current: DataFrame) -> DataFrame:
     """Per skill and month of posting: distinct postings listing it, all
-    postings of that month, and the skill's share of them."""
+    postings of that month, and the skill's share of them.
+
+    Each posting also emits one null marker, so the month totals come out of
+    the same aggregation as the per-skill counts; a window per month (one row
+    per skill of that month) attaches them. One scan, no join."""
     dated = current.where(F.col("posted_on").isNotNull()).select(
-        F.trunc("posted_on", "month").cast("date").alias("month"), "skill_stacks"
-    )
-    month_totals = dated.groupBy("month").agg(F.count("*").alias("month_postings"))
-    per_skill = (
-        dated.select("month", F.explode(skill_set("skill_stacks")).alias("skill"))
-        .groupBy("skill", "month")
-        .agg(F.count("*").alias("posting_count"))
+        F.trunc("posted_on", "month").cast("date").alias("month"),
+        F.explode(
+            F.concat(
+                F.array(F.lit(None).cast("string")),
+                F.coalesce(skill_set("skill_stacks"), F.array().cast("array<string>")),
+            )
+        ).alias("skill"),
     )
-    return per_skill.join(month_totals, "month").select(
+    counts = dated.groupBy("skill", "month").agg(F.count("*").alias("posting_count"))
+    per_month = Window.partitionBy("month")
+    with_totals = counts.withColumn(
+        "month_postings", F.max(F.when(F.col("skill").isNull(), F.col("posting_count"))).over(per_month)
+    ).where(F.col("skill").isNotNull())
+    return with_totals.select(
         "skill",
         "month",
         "posting_count",
@@ -157,15 +166,15 @@ def stack_length_quantiles(current: DataFrame, accuracy: int = 10000) -> DataFra
         F.coalesce(F.size(listed_skills("skill_stacks")), F.lit(0)).alias("n"),
     )
     quantiles = F.percentile_approx("n", [0.25, 0.5, 0.75, 0.99], accuracy)
-
-    def summarise(df: DataFrame, keys: list) -> DataFrame:
-        agg = df.groupBy(*keys).agg(F.count("*").alias("postings"), quantiles.alias("q"))
-        return agg.select(
-            *(keys or [F.lit(None).cast("date").alias("month")]),
-            "postings",
-            *[F.col("q")[i].cast("int").alias(name) for i, name in enumerate(["q25", "q50", "q75", "q99"])],
-        )
-
-    monthly = summarise(lengths.where(F.col("month").isNotNull()), ["month"])
-    overall = summarise(lengths, [])
-    return monthly.unionByName(overall)
+    # One rollup: the per-month groups and the grand total in one pass. The
+    # postings without a posting day form a month group of their own, which
+    # is dropped; the grand total (grouping level 1) keeps them.
+    rolled = lengths.rollup("month").agg(
+        F.count("*").alias("postings"), quantiles.alias("q"), F.grouping("month").alias("_total")
+    )
+    kept = rolled.where((F.col("_total") == 1) | F.col("month").isNotNull())
+    return kept.select(
+        F.when(F.col("_total") == 0, F.col("month")).alias("month"),
+        "postings",
+        *[F.col("q")[i].cast("int").alias(name) for i, name in enumerate(["q25", "q50", "q75", "q99"])],
+    )
