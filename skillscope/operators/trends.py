@@ -10,10 +10,7 @@ from pyspark.sql import functions as F
 
 from skillscope.functions.deadlines import deadline_date, is_open_on
 from skillscope.functions.ranking import percent
-from skillscope.operators.current import current_postings
-from skillscope.operators.leaderboard import leaderboard_order
 from skillscope.operators.mentions import listed_skills, skill_set
-from skillscope.operators.ranking import rank_rows
 from skillscope.schema import ALWAYS_OPEN_TEXT
 
 
@@ -50,42 +47,60 @@ def demand_change(current: DataFrame, as_of: dt.date | str, days: int = 60) -> D
     )
 
 
-def snapshot_stats(current: DataFrame) -> DataFrame:
-    """Per skill: mentions, distinct companies and distinct locations."""
-    mentions = current.select(
-        "company_name", "location", F.explode(listed_skills("skill_stacks")).alias("skill")
-    )
-    return mentions.groupBy("skill").agg(
-        F.count("*").alias("skill_count"),
-        F.count_distinct("company_name").alias("company_count"),
-        F.count_distinct("location").alias("location_count"),
-    )
-
-
 def leaderboard_change(postings: DataFrame, cut: dt.datetime | str) -> DataFrame:
     """Compare the leaderboard of all crawl records with the one of records
     crawled before ``cut``: current and previous rank, and current counts with
     their change. A side where the skill is absent counts 0 with a null
-    rank."""
+    rank.
+
+    Both snapshots come from one pass: one shuffle on ``posting_id`` numbers
+    each posting's records overall and among those before the cut, so the
+    current and the earlier version of every posting are picked together.
+    Mentions are then reduced per (skill, company, location) before the
+    distinct counts of both sides are taken.
+    """
     cut_ts = F.lit(cut.isoformat(sep=" ") if isinstance(cut, dt.datetime) else cut).cast("timestamp_ntz")
-    now = rank_rows(snapshot_stats(current_postings(postings)), *leaderboard_order())
-    earlier = rank_rows(
-        snapshot_stats(current_postings(postings.where(F.col("crawled_at") < cut_ts))), *leaderboard_order()
+    keyed = postings.where(F.col("posting_id").isNotNull()).withColumn(
+        "_before", F.coalesce(F.col("crawled_at") < cut_ts, F.lit(False))
     )
-    prev = earlier.select(
-        "skill",
-        F.col("rank").alias("previous_rank"),
-        F.col("skill_count").alias("prev_skill_count"),
-        F.col("company_count").alias("prev_company_count"),
-        F.col("location_count").alias("prev_location_count"),
+    newest = Window.partitionBy("posting_id").orderBy(F.col("crawled_at").desc_nulls_last())
+    newest_on_side = Window.partitionBy("posting_id", "_before").orderBy(F.col("crawled_at").desc_nulls_last())
+    flagged = keyed.select(
+        "company_name",
+        "location",
+        "skill_stacks",
+        (F.row_number().over(newest) == 1).alias("_now"),
+        (F.col("_before") & (F.row_number().over(newest_on_side) == 1)).alias("_earlier"),
+    ).where(F.col("_now") | F.col("_earlier"))
+    per_place = (
+        flagged.select("company_name", "location", "_now", "_earlier", F.explode(listed_skills("skill_stacks")).alias("skill"))
+        .groupBy("skill", "company_name", "location")
+        .agg(
+            F.count_if("_now").alias("_n_now"),
+            F.count_if("_earlier").alias("_n_before"),
+        )
+    )
+    now_side, before_side = F.col("_n_now") > 0, F.col("_n_before") > 0
+    stats = per_place.groupBy("skill").agg(
+        F.sum("_n_now").cast("long").alias("skill_count"),
+        F.count_distinct(F.when(now_side, F.col("company_name"))).alias("company_count"),
+        F.count_distinct(F.when(now_side, F.col("location"))).alias("location_count"),
+        F.sum("_n_before").cast("long").alias("prev_skill_count"),
+        F.count_distinct(F.when(before_side, F.col("company_name"))).alias("prev_company_count"),
+        F.count_distinct(F.when(before_side, F.col("location"))).alias("prev_location_count"),
     )
-    joined = now.join(prev, "skill", "full")
-    out = [F.col("skill"), F.col("rank"), F.col("previous_rank")]
+    # Absent skills count 0 and sort after every present one, so a row number
+    # over all skills is the rank of the present ones.
+    rank_now = F.row_number().over(Window.orderBy(F.desc("skill_count"), F.asc("skill")))
+    rank_before = F.row_number().over(Window.orderBy(F.desc("prev_skill_count"), F.asc("skill")))
+    out = [
+        F.col("skill"),
+        F.when(F.col("skill_count") > 0, rank_now).cast("long").alias("rank"),
+        F.when(F.col("prev_skill_count") > 0, rank_before).cast("long").alias("previous_rank"),
+    ]
     for measure in ("skill_count", "company_count", "location_count"):
-        cur = F.coalesce(F.col(measure), F.lit(0)).cast("long")
-        old = F.coalesce(F.col(f"prev_{measure}"), F.lit(0)).cast("long")
-        out += [cur.alias(measure), (cur - old).alias(f"{measure}_change")]
-    return joined.select(*out)
+        out += [F.col(measure), (F.col(measure) - F.col(f"prev_{measure}")).alias(f"{measure}_change")]
+    return stats.select(*out)
 
 
 def skill_monthly_trend(current: DataFrame) -> DataFrame:
