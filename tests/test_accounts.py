@@ -185,3 +185,25 @@ def test_duplicate_emails_and_masking(spark, accounts):
                                   "view_id long, viewer_id long, account_id long, viewed_at timestamp_ntz")
     got = {r.view_id: (r.is_self, r.shown_email) for r in acc.visible_profiles(views, accounts).collect()}
     assert got == {1: (True, "ann@x.io"), 2: (False, "**********"), 3: (False, "**********"), 4: (False, "Bob@X.io")}
+
+
+def test_registration_stream_out_of_order_equals_batch(spark, accounts, tmp_path):
+    from skillscope.streaming.accounts import run_registration_stream
+
+    # Made-up sign-up requests; request 3 clashes with the lower request 2,
+    # which arrives only after a restart.
+    first = [(3, "kim@x.io", "kim", False, T0), (5, "lee@x.io", "lee", True, T0), (5, "lee@x.io", "lee", True, T0)]
+    later = [(2, "KIM@x.io", "kim2", False, T0 + dt.timedelta(hours=1)), (4, "bob@x.io", "newbob", False, T0)]
+    src, loc, ck = str(tmp_path / "in"), str(tmp_path / "tables"), str(tmp_path / "ck")
+    spark.createDataFrame(first, REGISTRATIONS_SCHEMA).write.parquet(f"{src}/d0")
+    run_registration_stream(spark, src, accounts, loc, ck, files_per_batch=1)
+    spark.createDataFrame(later, REGISTRATIONS_SCHEMA).write.parquet(f"{src}/d1")
+    state = run_registration_stream(spark, src, accounts, loc, ck, files_per_batch=1)
+    got = {r.request_id: (r.id, r.email, r.date_joined) for r in state.created.read().collect()}
+    batch = acc.register_accounts(spark.createDataFrame(first + later, REGISTRATIONS_SCHEMA), accounts, AS_OF)
+    want = {r.request_id: (r.id, r.email) for r in batch.collect()}
+    assert {k: v[:2] for k, v in got.items()} == want
+    assert sorted(got) == [2, 5]
+    assert got[2][2] == T0 + dt.timedelta(hours=1)
+    rejected = {r.request_id: r.reasons for r in state.rejected.read().collect()}
+    assert rejected == {3: ["email_clash"], 4: ["email_taken"]}
