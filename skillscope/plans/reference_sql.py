@@ -453,6 +453,29 @@ SELECT posting_id_a, posting_id_b, company_name,
 FROM p WHERE CAST(shared AS DOUBLE) / CAST(total - shared AS DOUBLE) >= 0.8"""
 
 
+SKILL_PROFILE_SQL = _with(CURRENT_POSTINGS_CTE, MENTIONS_CTE, STATS_CTE) + f""",
+ao AS ({ALWAYS_OPEN_COUNTS_SQL}),
+rel AS (
+  SELECT skill, list(struct_pack(rank := rank, related_skill := related_skill,
+                                 mention_count := mention_count, pct := pct) ORDER BY rank) AS related
+  FROM ({RELATED_SKILLS_SQL}) GROUP BY skill
+),
+dh AS (
+  SELECT skill, list(struct_pack(deadline := deadline, posting_count := posting_count) ORDER BY deadline) AS deadlines
+  FROM ({DEADLINE_HISTOGRAM_SQL}) GROUP BY skill
+),
+cs AS (
+  SELECT skill, list(struct_pack(position := position, companion := companion,
+                                 display_name := display_name) ORDER BY position) AS companions
+  FROM ({COMPANION_SKILLS_SQL}) GROUP BY skill
+)
+SELECT lb.rank, lb.skill, lb.skill_count, lb.company_count, {_medal('lb.rank')} AS medal,
+       coalesce(ao.always_open_count, 0) AS always_open_count,
+       coalesce(rel.related, []) AS related, coalesce(dh.deadlines, []) AS deadlines,
+       coalesce(cs.companions, []) AS companions
+FROM lb LEFT JOIN ao USING (skill) LEFT JOIN rel USING (skill) LEFT JOIN dh USING (skill) LEFT JOIN cs USING (skill)"""
+
+
 def oracle_queries() -> dict[str, str]:
     """Query lambda name: DuckDB SQL."""
     return {

@@ -44,7 +44,7 @@ def _norm(v, digits: int):
     if isinstance(v, (list, tuple, np.ndarray)):
         return tuple(_norm(x, digits) for x in v)
     if isinstance(v, dict):
-        return tuple((k, _norm(x, digits)) for k, x in v.items())
+        return tuple(_norm(x, digits) for x in v.values())
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime().replace(tzinfo=None)
     if isinstance(v, dt.datetime):
