@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import pytest
 
+from skillscope.operators import leaderboard
 from skillscope.plans import jobs
 
 
@@ -13,7 +14,7 @@ def plan_text(df) -> str:
 
 
 LIBRARY_QUERIES = [
-    "skill_leaderboard", "top_skills", "search_skills", "skill_summary", "related_skills", "skill_pair_counts",
+    "top_skills", "search_skills", "skill_summary", "related_skills", "skill_pair_counts",
     "popular_stacks", "companion_skills", "suggested_skillsets", "deadline_histogram", "always_open_counts",
     "recently_closed", "deadline_counts", "deadline_kind_counts", "demand_change", "leaderboard_change",
     "skill_monthly_trend", "open_postings_daily", "stack_length_quantiles", "search_titles", "search_postings",
@@ -26,17 +27,24 @@ LIBRARY_QUERIES = [
 @pytest.mark.parametrize("name", LIBRARY_QUERIES)
 def test_no_python_and_no_cartesian(spark, sf0001, name):
     text = plan_text(getattr(jobs, name)(spark, sf0001))
+    assert "Scan" in text
     for node in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert node not in text, f"{name} plans {node}"
 
 
 def test_leaderboard_prunes_columns_and_scans_once(spark, sf0001):
-    df = jobs.skill_leaderboard(spark, sf0001)
+    df = leaderboard.skill_leaderboard(jobs.current(spark, sf0001))
     text = plan_text(df)
     assert text.count("FileScan parquet") == 1
     assert "ReadSchema: struct<posting_id:bigint,company_name:string,skill_stacks:array<string>,crawled_at:timestamp_ntz>" in text
 
 
+def test_leaderboard_has_no_python_or_cartesian(spark, sf0001):
+    text = plan_text(leaderboard.skill_leaderboard(jobs.current(spark, sf0001)))
+    for node in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
+        assert node not in text
+
+
 def test_top_skills_is_a_distributed_top_k(spark, sf0001):
     text = plan_text(jobs.top_skills(spark, sf0001))
     assert "TakeOrderedAndProject" in text
