@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from skillscope.operators import accounts as acc
 from skillscope.schema import ACCOUNT_COLUMNS, ACCOUNTS_SCHEMA
-from skillscope.sources.versioned import VersionedTable, work_dir
+from skillscope.sources.versioned import VersionedTable, read_or_empty, work_dir
 
 
 def register_accounts(
@@ -30,7 +30,7 @@ def register_accounts(
     rejections = VersionedTable(spark, rejections_location)
     created = VersionedTable(spark, accounts_location + "_created")
     if not accounts.has_version(version):
-        before = accounts.read(ACCOUNTS_SCHEMA)
+        before = read_or_empty(accounts, ACCOUNTS_SCHEMA)
         created.commit(acc.register_accounts(registrations, before, as_of), version)
         rejections.commit(acc.rejected_registrations(registrations, before), version)
         stored_new = created.read_version(version)
@@ -94,7 +94,7 @@ def update_accounts(
     accounts = VersionedTable(spark, accounts_location)
     rejections = VersionedTable(spark, rejections_location)
     if not accounts.has_version(version):
-        before = accounts.read(ACCOUNTS_SCHEMA)
+        before = read_or_empty(accounts, ACCOUNTS_SCHEMA)
         result, rejected = updated_accounts(updates, before, as_of)
         rejections.commit(rejected, version)
         accounts.commit(result, version)

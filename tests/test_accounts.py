@@ -207,3 +207,11 @@ def test_registration_stream_out_of_order_equals_batch(spark, accounts, tmp_path
     assert got[2][2] == T0 + dt.timedelta(hours=1)
     rejected = {r.request_id: r.reasons for r in state.rejected.read().collect()}
     assert rejected == {3: ["email_clash"], 4: ["email_taken"]}
+
+
+def test_register_job_on_a_new_accounts_table(spark, tmp_path):
+    regs = spark.createDataFrame([(1, "a@x.io", "a", False, T0), (2, "b@x.io", "b", True, T0)], REGISTRATIONS_SCHEMA)
+    created = account_jobs.register_accounts(
+        spark, regs, str(tmp_path / "accounts"), str(tmp_path / "rejected"), AS_OF, 1
+    ).collect()
+    assert sorted((r.request_id, r.id) for r in created) == [(1, 1), (2, 2)]
