@@ -45,18 +45,6 @@ def skill_embeddings(
     return model.getVectors().select(F.col("word").alias("skill"), vector_to_array("vector").alias("vector"))
 
 
-def cosine(a: str, b: str) -> F.Column:
-    """Cosine similarity of two array<double> columns."""
-
-    def total(values: F.Column) -> F.Column:
-        return F.aggregate(values, F.lit(0.0), lambda acc, v: acc + v)
-
-    dot = total(F.zip_with(a, b, lambda x, y: x * y))
-    norm_a = F.sqrt(total(F.transform(a, lambda x: x * x)))
-    norm_b = F.sqrt(total(F.transform(b, lambda x: x * x)))
-    return dot / (norm_a * norm_b)
-
-
 def posting_clusters(
     current: DataFrame,
     k: int = 8,

@@ -107,3 +107,16 @@ def test_stream_restart_gives_batch_answer(spark, tmp_path):
     days = {r.posted_on: r.posting_count for r in state.day_state.read().collect()}
     want_days = {r.posted_on: r["count"] for r in want.where("posted_on is not null").groupBy("posted_on").count().collect()}
     assert days == want_days
+
+
+def test_publish_jobs_store_their_results(spark, tmp_path):
+    from skillscope.plans.profile import publish_skill_profile
+
+    postings = random_postings(spark, seed=21, n=120)
+    current = posting_jobs.publish_current(spark, postings, str(tmp_path / "current"))
+    assert diff(_rows(current), _rows(versions.current_postings(postings))) is None
+    board = posting_jobs.publish_leaderboard(spark, current, str(tmp_path / "board"))
+    assert diff(rows_of_spark(board), rows_of_spark(skill_leaderboard(current))) is None
+    profile = publish_skill_profile(spark, current, "2024-06-15 12:00:00", str(tmp_path / "profile"))
+    assert profile.count() == board.count()
+    assert VersionedTable(spark, str(tmp_path / "profile")).latest_version() == 1
