@@ -108,6 +108,18 @@ class VersionedTable:
             reader = reader.schema(schema)
         return reader.parquet(paths[-1])
 
+    def read_union(self, before: int | None = None, schema: T.StructType | None = None) -> DataFrame | None:
+        """All committed versions (those lower than ``before`` when given) read
+        as one frame, for tables whose versions are appended changes rather
+        than rewrites."""
+        paths = [p for v, p in self.log() if before is None or v < before]
+        if not paths:
+            return None
+        reader = self.spark.read
+        if schema is not None:
+            reader = reader.schema(schema)
+        return reader.parquet(*paths)
+
     def commit(self, df: DataFrame, version: int | None = None) -> int:
         """Write ``df`` as a new version (the next one when not given) and
         record it. A version already in the log is left as it is."""

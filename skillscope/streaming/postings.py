@@ -4,10 +4,14 @@ leaderboard and the daily count of new postings.
 Records arrive in any order and late. The current table keeps, per
 ``posting_id``, the record with the greatest ``crawled_at`` seen so far, so a
 late older record never replaces a newer one and no record is dropped for
-lateness. The leaderboard and the daily counts are maintained incrementally:
-each micro-batch finds the postings whose current version it replaces,
-subtracts the old version's contribution, adds the new one and merges the
-difference into a small state table.
+lateness. It is stored as an append-only log of winning versions: each
+micro-batch looks up the stored versions of its own posting ids only (a
+semi-join on the log), appends the records that become current, and never
+rewrites the table; readers reduce the log to the newest row per id.
+
+The leaderboard and the daily counts are maintained incrementally: each
+micro-batch subtracts the contribution of the versions it replaces, adds the
+new ones and merges the difference into a small state table.
 """
 
 from __future__ import annotations
@@ -65,16 +69,22 @@ class PostingsStreamState:
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
-        self.current = VersionedTable(spark, f"{location}/current")
+        self.current_log = VersionedTable(spark, f"{location}/current_changes")
         self.mention_state = VersionedTable(spark, f"{location}/skill_company_mentions")
         self.leaderboard = VersionedTable(spark, f"{location}/leaderboard")
         self.day_state = VersionedTable(spark, f"{location}/daily_new_postings")
 
+    def current_table(self) -> DataFrame:
+        """The current-postings table: newest logged version per posting."""
+        log = _or_empty(self.spark, self.current_log.read_union(schema=POSTINGS_SCHEMA), POSTINGS_SCHEMA)
+        return current_postings(log)
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
         spark = self.spark
-        stored = _or_empty(spark, self.current.read_before(version, POSTINGS_SCHEMA), POSTINGS_SCHEMA)
         batch = batch.select(*POSTINGS_COLUMNS).where(F.col("posting_id").isNotNull()).persist()
+        logged = _or_empty(spark, self.current_log.read_union(before=version, schema=POSTINGS_SCHEMA), POSTINGS_SCHEMA)
+        stored = current_postings(logged.join(batch.select("posting_id").distinct(), "posting_id", "left_semi"))
         incoming, replaced = replaced_versions(stored, batch)
 
         # Skill mentions per company: + new versions, - replaced versions.
@@ -102,12 +112,11 @@ class PostingsStreamState:
             .agg(F.sum("posting_count").cast("long").alias("posting_count"))
             .where(F.col("posting_count") != 0)
         )
-        merged = stored.join(incoming.select("posting_id"), "posting_id", "left_anti").unionByName(incoming)
 
         self.mention_state.commit(state, version)
         self.day_state.commit(days, version)
         self.leaderboard.commit(leaderboard_from_state(self.mention_state.read_version(version)), version)
-        self.current.commit(merged, version)
+        self.current_log.commit(incoming, version)
         batch.unpersist()
 
 

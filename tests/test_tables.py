@@ -102,7 +102,7 @@ def test_stream_restart_gives_batch_answer(spark, tmp_path):
         parts.where(F.col("_p") == i).drop("_p").write.parquet(f"{src}/d{i}")
     state = run_postings_stream(spark, src, loc, ck, files_per_batch=1)
     want = versions.current_postings(postings)
-    assert diff(_rows(state.current.read()), _rows(want)) is None
+    assert diff(_rows(state.current_table()), _rows(want)) is None
     assert diff(rows_of_spark(state.leaderboard.read()), rows_of_spark(skill_leaderboard(want))) is None
     days = {r.posted_on: r.posting_count for r in state.day_state.read().collect()}
     want_days = {r.posted_on: r["count"] for r in want.where("posted_on is not null").groupBy("posted_on").count().collect()}
