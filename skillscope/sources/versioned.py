@@ -24,6 +24,7 @@ LOG_SCHEMA = T.StructType(
     [
         T.StructField("version", T.LongType(), False),
         T.StructField("path", T.StringType(), False),
+        T.StructField("base", T.BooleanType(), True),
     ]
 )
 
@@ -63,11 +64,14 @@ class VersionedTable:
 
     def log(self) -> list[tuple[int, str]]:
         """Committed (version, path) pairs, oldest first."""
+        return [(v, p) for v, p, _ in self._entries()]
+
+    def _entries(self) -> list[tuple[int, str, bool]]:
         try:
             rows = self.spark.read.schema(LOG_SCHEMA).parquet(self._log_path).collect()
         except AnalysisException:
             return []
-        return sorted((r["version"], r["path"]) for r in rows)
+        return sorted((r["version"], r["path"], bool(r["base"])) for r in rows)
 
     def latest_version(self) -> int | None:
         entries = self.log()
@@ -109,10 +113,13 @@ class VersionedTable:
         return reader.parquet(paths[-1])
 
     def read_union(self, before: int | None = None, schema: T.StructType | None = None) -> DataFrame | None:
-        """All committed versions (those lower than ``before`` when given) read
-        as one frame, for tables whose versions are appended changes rather
-        than rewrites."""
-        paths = [p for v, p in self.log() if before is None or v < before]
+        """All committed versions (those lower than ``before`` when given)
+        from the newest base version on, read as one frame. This is for tables
+        whose versions are appended changes; a base version holds the whole
+        table and makes the changes before it unnecessary."""
+        entries = [e for e in self._entries() if before is None or e[0] < before]
+        bases = [i for i, e in enumerate(entries) if e[2]]
+        paths = [p for _, p, _ in entries[(bases[-1] if bases else 0):]]
         if not paths:
             return None
         reader = self.spark.read
@@ -120,9 +127,10 @@ class VersionedTable:
             reader = reader.schema(schema)
         return reader.parquet(*paths)
 
-    def commit(self, df: DataFrame, version: int | None = None) -> int:
+    def commit(self, df: DataFrame, version: int | None = None, base: bool = False) -> int:
         """Write ``df`` as a new version (the next one when not given) and
-        record it. A version already in the log is left as it is."""
+        record it; ``base`` marks a version that holds the whole table for
+        :meth:`read_union`. A version already in the log is left as it is."""
         entries = self.log()
         if version is None:
             version = (entries[-1][0] + 1) if entries else 1
@@ -130,7 +138,7 @@ class VersionedTable:
             return version
         path = os.path.join(self.location, "data", f"version={version:010d}-{uuid.uuid4().hex[:12]}")
         df.write.mode("errorifexists").parquet(path)
-        entry = self.spark.createDataFrame([(version, path)], LOG_SCHEMA)
+        entry = self.spark.createDataFrame([(version, path, base)], LOG_SCHEMA)
         entry.coalesce(1).write.mode("append").parquet(self._log_path)
         return version
 

@@ -6,8 +6,10 @@ Records arrive in any order and late. The current table keeps, per
 late older record never replaces a newer one and no record is dropped for
 lateness. It is stored as an append-only log of winning versions: each
 micro-batch looks up the stored versions of its own posting ids only (a
-semi-join on the log), appends the records that become current, and never
-rewrites the table; readers reduce the log to the newest row per id.
+semi-join on the log) and appends the records that become current; readers
+reduce the log to the newest row per id. Every ``compact_every`` micro-batches
+the reduced table is written as a base version, so reads start from the
+latest base and the log stays short.
 
 The leaderboard and the daily counts are maintained incrementally: each
 micro-batch subtracts the contribution of the versions it replaces, adds the
@@ -67,8 +69,9 @@ def replaced_versions(stored: DataFrame, batch: DataFrame) -> tuple[DataFrame, D
 class PostingsStreamState:
     """Tables maintained by the postings stream under one folder."""
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, location: str, compact_every: int = 20):
         self.spark = spark
+        self.compact_every = compact_every
         self.current_log = VersionedTable(spark, f"{location}/current_changes")
         self.mention_state = VersionedTable(spark, f"{location}/skill_company_mentions")
         self.leaderboard = VersionedTable(spark, f"{location}/leaderboard")
@@ -116,7 +119,13 @@ class PostingsStreamState:
         self.mention_state.commit(state, version)
         self.day_state.commit(days, version)
         self.leaderboard.commit(leaderboard_from_state(self.mention_state.read_version(version)), version)
-        self.current_log.commit(incoming, version)
+        if version % self.compact_every == 0:
+            # Every few micro-batches the log is compacted: this version holds
+            # the whole current table, and later reads start from it.
+            compacted = current_postings(logged.unionByName(incoming))
+            self.current_log.commit(compacted, version, base=True)
+        else:
+            self.current_log.commit(incoming, version)
         batch.unpersist()
 
 
@@ -137,12 +146,13 @@ def run_postings_stream(
     location: str,
     checkpoint: str,
     files_per_batch: int | None = None,
+    compact_every: int = 20,
 ) -> PostingsStreamState:
     """Process every postings file available under ``source`` (an
     available-now trigger: the query stops when it has caught up; run it on a
     schedule or switch the trigger for a continuously running job) and
     return the maintained tables."""
-    state = PostingsStreamState(spark, location)
+    state = PostingsStreamState(spark, location, compact_every)
     query = (
         postings_stream(spark, source, files_per_batch)
         .writeStream.foreachBatch(state.apply)

@@ -23,6 +23,16 @@ def _rows(df):
     return rows_of_spark(df.select(*POSTINGS_COLUMNS))
 
 
+def test_union_starts_from_the_newest_base(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path / "log"))
+    table.commit(spark.range(2), 1)
+    table.commit(spark.range(3), 2, base=True)
+    table.commit(spark.range(4), 3)
+    assert table.read_union().count() == 7
+    assert table.read_union(before=3).count() == 3
+    assert table.read_union(before=2).count() == 2
+
+
 def test_commit_is_once_per_version(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path / "t"))
     assert table.read() is None
@@ -97,10 +107,12 @@ def test_stream_restart_gives_batch_answer(spark, tmp_path):
     for i in range(2):
         parts.where(F.col("_p") == i).drop("_p").write.parquet(f"{src}/d{i}")
     loc, ck = str(tmp_path / "tables"), str(tmp_path / "ck")
-    run_postings_stream(spark, src, loc, ck, files_per_batch=1)
+    run_postings_stream(spark, src, loc, ck, files_per_batch=1, compact_every=3)
     for i in range(2, 4):
         parts.where(F.col("_p") == i).drop("_p").write.parquet(f"{src}/d{i}")
-    state = run_postings_stream(spark, src, loc, ck, files_per_batch=1)
+    state = run_postings_stream(spark, src, loc, ck, files_per_batch=1, compact_every=3)
+    bases = [v for v, _, base in state.current_log._entries() if base]
+    assert bases and all(v % 3 == 0 for v in bases)
     want = versions.current_postings(postings)
     assert diff(_rows(state.current_table()), _rows(want)) is None
     assert diff(rows_of_spark(state.leaderboard.read()), rows_of_spark(skill_leaderboard(want))) is None
