@@ -5,8 +5,8 @@ for its first letters, which lets inflected and compound forms share what was
 learned. Filters over one, two and three words slide along the whole text, each
 filter keeps its highest response (max pooling), and a logistic layer turns
 these into a score. Training runs in numpy on a bounded sample of labelled
-documents. The first embedding number starts as the word's association with
-toxic documents, so that few labels are enough.
+documents. Embeddings start from each word's association with toxic documents,
+so that few labels are enough.
 
 Scores never depend on language. Thresholds do: each language gets the one that
 best separates its own labelled documents, as far as it has enough of them.
@@ -111,8 +111,8 @@ def train(
     labels: np.ndarray,
     languages: list[str | None],
     dims: int = 8,
-    filters: int = 6,
-    epochs: int = 6,
+    filters: int = 8,
+    epochs: int = 8,
     batch: int = 64,
     rate: float = 0.02,
     seed: int = 3,
@@ -132,11 +132,13 @@ def train(
     fitted, checked = np.flatnonzero(fold > 0), np.flatnonzero(fold == 0)
     if len(set(labels[checked].tolist())) < 2 or len(set(labels[fitted].tolist())) < 2:
         fitted = checked = np.arange(len(labels))
-    embedding[:, 0] = np.clip(association([documents[i] for i in fitted], labels[fitted]), -2, 12) / 4
-    for bank in banks:
-        bank[:, 0, 0] = 1.0 / len(bank)
-    model.weights[::filters] = 1.0
-    model.weights[1::filters] = -0.1
+    # Associations are dealt over the embedding's numbers, and each filter over
+    # single words starts with one number, so that several different telling
+    # words count for more than one.
+    known = association([documents[i] for i in fitted], labels[fitted])
+    embedding[np.arange(len(known)), random.integers(0, dims, len(known))] = np.clip(known, -1, 12) / 4
+    banks[0][0] = np.eye(dims, filters)
+    model.weights[:filters] = 0.5
     gradients = [np.zeros_like(x) for x in (*banks, model.weights)]
     for _ in range(epochs):
         for part in np.array_split(random.permutation(fitted), max(1, len(fitted) // batch)):
