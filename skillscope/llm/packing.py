@@ -10,8 +10,9 @@ sequence, so only the last sequence of a shard has padding.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain, compress, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -24,48 +25,21 @@ from skillscope.llm.words import slices, word_hashes
 
 class WordEncoder:
     """Token ids of texts by a tokenizer that drops white space and never
-    merges across it, so that each distinct word is encoded only once. Gives
-    what the tokenizer gives for the whole text."""
+    merges across it, so that a word that comes up again need not be encoded
+    again. Gives what the tokenizer gives for the whole text."""
 
-    def __init__(self, path: str, most_words: int = 1 << 20):
+    def __init__(self, path: str, most_words: int = 1 << 19):
         self.tokenizer = Tokenizer.from_file(path)
         self.most_words = most_words
         self._clear()
 
     def _clear(self) -> None:
         self.places: dict[str, int] = {"": 0}
-        self.ids = np.zeros(1 << 16, np.uint32)
-        self.starts, self.used = [0, 0], 0
-        self.edges = np.zeros(2, np.int64)
-
-    def _learn(self, words: Iterable[str]) -> None:
-        new = list(dict.fromkeys(words))
-        # A capitalised word, or one before a comma or full stop, is known once the bare word is.
-        plain = [w[:-1].lower() if w[-1] in ".," else w.lower() for w in new]
-        simple = [p.isascii() and p.isalpha() for p in plain]
-        bare = list(dict.fromkeys(p if s else w for w, p, s in zip(new, plain, simple, strict=True)))
-        bare = [w for w in bare if w not in self.places]
-        self._add(bare, [e.ids for e in self.tokenizer.encode_batch_fast(bare, add_special_tokens=False)])
-        marks = {m: self.tokenizer.encode(m, add_special_tokens=False).ids for m in ".,"}
-        rest = [(w, p) for w, p, s in zip(new, plain, simple, strict=True) if s and w != p]
-        self._add(
-            [w for w, _ in rest],
-            [self.ids[self.starts[k := self.places[p]] : self.starts[k + 1]].tolist() + (marks[w[-1]] if w[-1] in marks else []) for w, p in rest],
-        )
-        self.edges = np.array(self.starts)
-
-    def _add(self, words: list[str], ids: list[list[int]]) -> None:
-        flat = np.fromiter((i for one in ids for i in one), np.uint32)
-        while self.used + len(flat) > len(self.ids):
-            self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
-        self.ids[self.used : self.used + len(flat)] = flat
-        for word, one in zip(words, ids, strict=True):
-            self.places[word] = len(self.starts) - 1
-            self.used += len(one)
-            self.starts.append(self.used)
+        self.ids, self.lengths = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """Token ids of each text."""
+        """Token ids of each text. Of words met for the first time, those that
+        occur more than once are remembered."""
         if len(self.places) > self.most_words:
             self._clear()
         words, counts = [], []
@@ -73,15 +47,25 @@ class WordEncoder:
             own = text.replace("\n", " ").split(" ")
             words += own
             counts.append(len(own))
-        places = list(map(self.places.get, words))
-        if None in places:
-            self._learn(w for w, p in zip(words, places, strict=True) if p is None)
-            places = list(map(self.places.get, words))
-        at = np.array(places, np.int64)
-        begin, length = self.edges[at], self.edges[at + 1] - self.edges[at]
-        ends = np.cumsum(length)
-        flat = self.ids[np.arange(ends[-1]) + np.repeat(begin - ends + length, length)]
-        return np.split(flat, ends[np.cumsum(counts)[:-1] - 1])
+        at = np.fromiter(map(self.places.get, words, repeat(-1)), np.int64, len(words))
+        unknown = np.flatnonzero(at < 0)
+        asked = [words[i] for i in unknown.tolist()]
+        fresh = {word: n for n, word in enumerate(dict.fromkeys(asked))}
+        new = [e.ids for e in self.tokenizer.encode_batch_fast(list(fresh), add_special_tokens=False)]
+        which = np.fromiter(map(fresh.__getitem__, asked), np.int64, len(asked))
+        at[unknown] = len(self.lengths) + which
+        new_lengths = np.fromiter(map(len, new), np.int64, len(new))
+        new_ids = np.fromiter(chain.from_iterable(new), np.uint32, int(new_lengths.sum()))
+        ids, lengths = np.concatenate([self.ids, new_ids]), np.concatenate([self.lengths, new_lengths])
+        ends = np.cumsum(lengths)
+        length, first = lengths[at], (ends - lengths)[at]
+        cuts = np.cumsum(length)
+        result = np.split(ids[np.arange(cuts[-1]) + np.repeat(first - cuts + length, length)], cuts[np.cumsum(counts)[:-1] - 1])
+        kept = np.bincount(which, minlength=len(new)) > 1
+        self.places.update(zip(compress(fresh, kept), range(len(self.lengths), len(self.lengths) + int(kept.sum()))))
+        self.ids = np.concatenate([self.ids, new_ids[np.repeat(kept, new_lengths)]])
+        self.lengths = np.concatenate([self.lengths, new_lengths[kept]])
+        return result
 
 
 @lru_cache(maxsize=2)
@@ -96,7 +80,7 @@ class LexicalIndex:
     def __init__(self, texts: pa.Array, query_terms: int = 24, k1: float = 1.2, b: float = 0.75):
         self.documents, self.query_terms = len(texts), query_terms
         keys, lengths = [], []
-        for start, end in slices(texts, 1 << 22, 1 << 20):
+        for start, end in slices(texts):
             words, bounds, _ = word_hashes(texts.slice(start, end - start))
             owner = np.repeat(np.arange(start, end, dtype=np.uint64), np.diff(bounds))
             keys.append((words >> np.uint64(24) << np.uint64(24)) | owner)
@@ -117,7 +101,8 @@ class LexicalIndex:
         norm = k1 * (1 - b + b * length[self.owner] / max(length.mean(), 1)) if len(length) else 0
         self.impact = rarity * often * (k1 + 1) / (often + norm)
         self.term_start = np.searchsorted(term, np.arange(len(begins) + 1))
-        order = np.lexsort((-self.impact, self.owner))
+        # Each document's words by falling impact: both fit into one sorting key.
+        order = np.argsort((self.owner.astype(np.uint64) << np.uint64(32)) | (~self.impact.astype(np.float32).view(np.uint32)).astype(np.uint64))
         self.by_document = term[order]
         self.document_start = np.searchsorted(self.owner[order], np.arange(self.documents + 1))
 
@@ -195,7 +180,7 @@ def pack_documents(
         encoder = word_encoder(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
         texts = shard.column("text").combine_chunks()
         tokens = []
-        for start, end in slices(texts, 1 << 21, 1 << 14):
+        for start, end in slices(texts, 1 << 20, 1 << 14):
             tokens += encoder.encode(texts.slice(start, end - start).to_pylist())
         tokens = [np.append(ids, np.uint32(end_id)).astype("<u4") for ids in tokens]
         pieces = list(fill_sequences([len(ids) for ids in tokens], LexicalIndex(texts), window))
