@@ -11,10 +11,11 @@ a register keeps the shingle that arrived first. Processes stop as soon as
 their next arrival is later than everything the registers hold. Two sketches
 agree in a register with a probability equal to the similarity.
 
-Banding the registers finds candidates. Within a bucket of any size, members
-are compared with a few pivots rather than with each other, and rounds with
-fresh pivots follow until one finds no new link, so work stays in proportion
-to the rows even where thousands of copies share a bucket. Candidates that the
+Banding the registers finds candidates. Texts with equal shingles are merged
+first. Within a bucket of any size, members are then compared with a few
+pivots rather than with each other, so work stays in proportion to the rows even
+where thousands of copies share a bucket. Every band draws its own pivots, and a
+document meets others of its class through any of them. Candidates that the
 sketches do not rule out are verified exactly on all their shingles.
 """
 
@@ -32,8 +33,6 @@ from pyspark.sql import types as T
 from skillscope.llm.tables import stored
 from skillscope.llm.words import GOLDEN, mix, shingle_hashes, slices, word_hashes
 
-PIVOTS = 3
-
 
 def weighted_shingles(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Distinct shingles of each text: hash, owning text and count, ordered by
@@ -121,8 +120,8 @@ def _verified(threshold: float):
         for batch in batches:
             linked = []
             for left, right in zip(batch["left"], batch["right"], strict=True):
-                a, na = np.unique(np.frombuffer(left, np.uint64), return_counts=True)
-                b, nb = np.unique(np.frombuffer(right, np.uint64), return_counts=True)
+                a, na = np.unique(np.frombuffer(left, np.uint32), return_counts=True)
+                b, nb = np.unique(np.frombuffer(right, np.uint32), return_counts=True)
                 linked.append(probability_jaccard(a, 1 + np.log(na), b, 1 + np.log(nb)) >= threshold)
             yield batch.loc[linked, ["a", "b"]]
 
@@ -136,7 +135,7 @@ def _shingle_lists(size: int):
                 part = batch.slice(start, end - start)
                 words, bounds, _ = word_hashes(part.column(1))
                 hashes, owner = shingle_hashes(words, bounds, size)
-                hashes = hashes[np.argsort(owner, kind="stable")]
+                hashes = (hashes[np.argsort(owner, kind="stable")] >> np.uint64(32)).astype(np.uint32)
                 cuts = np.concatenate([[0], np.cumsum(np.bincount(owner, minlength=len(part)))])
                 lists = [hashes[i:j].tobytes() for i, j in zip(cuts, cuts[1:])]
                 yield pa.record_batch({"id": part.column(0), "shingles": pa.array(lists, pa.binary())})
@@ -150,23 +149,24 @@ def _agreement(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series([float((np.frombuffer(x, np.uint16) == np.frombuffer(y, np.uint16)).mean()) for x, y in zip(a, b, strict=True)])
 
 
-def connected(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """Connected components: ``id`` and the smallest id of its component as
-    ``label``, for ``nodes`` (column ``id``) and ``links`` (``a``, ``b``).
-    Every round moves each node to its smallest neighbour and redraws the
-    links between the places they moved to, until none are left."""
-    labels = nodes.select("id", F.col("id").alias("label"))
-    edges = stored(links.select("a", "b").where("a <> b").distinct(), "links")
+def connected(links: DataFrame) -> DataFrame:
+    """Connected components of the graph with edges ``a``, ``b``: every linked
+    ``id`` and the smallest id of its component as ``label``. Each round moves
+    all nodes to their smallest neighbour and redraws the links between the
+    places they moved to, until none are left."""
+    edges = stored(links.select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("e")).select("e.*").distinct(), "links")
+    labels = None
     while not edges.isEmpty():
-        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        moves = stored(both.groupBy("a").agg(F.least("a", F.min("b")).alias("to")), "moves")
-        labels = labels.join(moves, labels["label"] == moves["a"], "left").select("id", F.coalesce("to", "label").alias("label"))
+        moves = stored(edges.groupBy("a").agg(F.least("a", F.min("b")).alias("to")), "moves")
+        if labels is None:
+            labels = moves.select(F.col("a").alias("id"), F.col("to").alias("label"))
+        else:
+            labels = labels.join(moves, labels["label"] == moves["a"], "left").select("id", F.coalesce("to", "label").alias("label"))
         there = moves.select(F.col("a").alias("b"), F.col("to").alias("to_b"))
         edges = stored(
-            edges.join(moves, "a").join(there, "b").select(F.col("to").alias("a"), F.col("to_b").alias("b")).where("a <> b").distinct(),
-            "links",
+            edges.join(moves, "a").join(there, "b").select(F.col("to").alias("a"), F.col("to_b").alias("b")).where("a <> b").distinct(), "links"
         )
-    return stored(labels, "components")
+    return edges.select(F.col("a").alias("id"), F.col("b").alias("label")) if labels is None else stored(labels, "components")
 
 
 def near_duplicate_classes(
@@ -177,6 +177,7 @@ def near_duplicate_classes(
     threshold: float = 0.8,
     registers: int = 64,
     band: int = 4,
+    pivots: int = 4,
 ) -> DataFrame:
     """Group documents whose probability Jaccard similarity is at least
     ``threshold``, directly or through others.
@@ -205,52 +206,36 @@ def near_duplicate_classes(
         .select("a", "b")
         .where("a <> b")
     )
-    members = texts.select("id", "bits", F.explode("bands").alias("bucket"))
-    crowded = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
-    members = stored(members.join(crowded, "bucket", "left_semi"), "members")
-    labels = texts.select("id", F.col("id").alias("label"))
-    found = None
-    turn = 0
-    while True:
-        now = members.join(labels, "id")
-        pivots = [
-            F.min(F.struct(F.xxhash64("id", F.lit(turn * PIVOTS + k)).alias("h"), "id", "label", "bits")).alias(f"p{k}")
-            for k in range(PIVOTS)
-        ]
-        chosen = now.groupBy("bucket").agg(*pivots).select("bucket", F.explode(F.array_distinct(F.array(*[
-            F.struct(F.col(f"p{k}.id").alias("id"), F.col(f"p{k}.label").alias("label"), F.col(f"p{k}.bits").alias("bits")) for k in range(PIVOTS)
-        ]))).alias("pivot"))
-        pairs = (
-            now.join(chosen, "bucket")
-            .where("label <> pivot.label")
-            .select(F.least("id", "pivot.id").alias("a"), F.greatest("id", "pivot.id").alias("b"), "bits", F.col("pivot.bits").alias("other"))
-            .where(_agreement("bits", "other") >= threshold - 4 * (threshold * (1 - threshold) / registers) ** 0.5)
-            .select("a", "b")
-            .distinct()
-        )
-        if found is not None:
-            pairs = pairs.join(tried, ["a", "b"], "left_anti")
-        pairs = stored(pairs, "pairs")
-        tried = pairs if found is None else tried.unionByName(pairs)
-        wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-        lists = stored(
-            rows.join(wanted, "id", "left_semi").mapInArrow(_shingle_lists(shingle), "id long, shingles binary")
-            .groupBy("id").agg(F.max("shingles").alias("shingles")),
-            "shingles",
-        )
-        links = stored(
-            pairs.join(lists.select(F.col("id").alias("a"), F.col("shingles").alias("left")), "a")
-            .join(lists.select(F.col("id").alias("b"), F.col("shingles").alias("right")), "b")
-            .select("a", "b", "left", "right")
-            .mapInPandas(_verified(threshold), "a long, b long"),
-            "verified",
-        )
-        if links.isEmpty():
-            break
-        found = links if found is None else found.unionByName(links)
-        labels = connected(texts.select("id"), found)
-        turn += 1
-    everyone = rows.select("id").distinct()
-    classes = connected(everyone, copies if found is None else copies.unionByName(found))
+    members = texts.select("id", F.explode("bands").alias("bucket"))
+    chosen = [F.min(F.struct(F.xxhash64("id", F.lit(k)).alias("h"), "id")).alias(f"p{k}") for k in range(pivots)]
+    crowded = members.groupBy("bucket").agg(F.count("*").alias("n"), *chosen).where("n > 1")
+    crowded = crowded.select("bucket", F.array_distinct(F.array(*[f"p{k}.id" for k in range(pivots)])).alias("pivots"))
+    met = members.join(crowded, "bucket").select("id", F.explode("pivots").alias("pivot")).where("id <> pivot")
+    met = met.select(F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b")).distinct()
+    likely = threshold - 4 * (threshold * (1 - threshold) / registers) ** 0.5
+    pairs = stored(
+        met.join(texts.select(F.col("id").alias("a"), F.col("bits").alias("bits_a")), "a")
+        .join(texts.select(F.col("id").alias("b"), F.col("bits").alias("bits_b")), "b")
+        .where(_agreement("bits_a", "bits_b") >= likely)
+        .select("a", "b"),
+        "pairs",
+    )
+    wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "wanted")
+    lists = stored(
+        rows.join(wanted, "id", "left_semi").mapInArrow(_shingle_lists(shingle), "id long, shingles binary")
+        .groupBy("id").agg(F.max("shingles").alias("shingles")),
+        "shingles",
+    )
+    links = (
+        pairs.join(lists.select(F.col("id").alias("a"), F.col("shingles").alias("left")), "a")
+        .join(lists.select(F.col("id").alias("b"), F.col("shingles").alias("right")), "b")
+        .select("left", "right", "a", "b")
+        .mapInPandas(_verified(threshold), "a long, b long")
+    )
+    classes = connected(copies.unionByName(links))
     sizes = classes.groupBy("label").agg(F.count("*").alias("class_size"))
-    return classes.join(sizes, "label").select(F.col("id").alias(id_col), F.col("label").alias("class_id"), "class_size")
+    grouped = classes.join(sizes, "label")
+    return (
+        rows.select("id").distinct().join(grouped, "id", "left")
+        .select(F.col("id").alias(id_col), F.coalesce("label", "id").alias("class_id"), F.coalesce("class_size", F.lit(1)).alias("class_size"))
+    )
