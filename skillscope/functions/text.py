@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import unicodedata
 
 import pandas as pd
@@ -22,9 +23,11 @@ def contains_ci(col: Column | str, term: str) -> Column:
 
 def like_ci(col: Column | str, pattern: str) -> Column:
     """SQL ``LIKE`` after upper-casing both sides: ``%`` is any run, ``_`` one
-    character and ``\\`` escapes the next character; the whole value must
-    match."""
-    return F.like(F.upper(_col(col)), F.upper(F.lit(pattern)))
+    character and ``\\`` escapes the next character, whichever it is; one at
+    the end of the pattern stands for itself. The whole value must match."""
+    special = ("%", "_", "\\")
+    escaped = re.sub(r"\\(.?)", lambda m: m[0] if m[1] in special else m[1] or r"\\", pattern, flags=re.DOTALL)
+    return F.like(F.upper(_col(col)), F.upper(F.lit(escaped)))
 
 
 def display_name(skill: Column | str) -> Column:

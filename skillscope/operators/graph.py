@@ -20,7 +20,7 @@ from skillscope.operators.ranking import rank_rows
 from skillscope.sources.versioned import work_dir
 
 
-def skill_communities(current: DataFrame, min_postings: int = 20, max_rounds: int = 1000) -> DataFrame:
+def skill_communities(current: DataFrame, min_postings: int = 20) -> DataFrame:
     """Connected components of the graph linking skills that share at least
     ``min_postings`` postings, over every skill that occurs. ``community`` is
     the smallest skill (by code points) of the component and
@@ -37,7 +37,7 @@ def skill_communities(current: DataFrame, min_postings: int = 20, max_rounds: in
         .checkpoint()
     )
     labels = cohort_sizes(current).select("skill", F.col("skill").alias("label")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         offered = (
             edges.join(labels, edges["src"] == labels["skill"])
             .groupBy(F.col("dst").alias("skill"))
@@ -63,7 +63,6 @@ def skill_pagerank(
     damping: float = 0.85,
     tolerance: float = 1e-5,
     rounds_per_check: int = 8,
-    max_rounds: int = 1000,
 ) -> DataFrame:
     """Weighted PageRank on the undirected co-occurrence graph.
 
@@ -126,14 +125,13 @@ def skill_pagerank(
         ).where(F.col("skill").isNotNull())
 
     scores = vertices.select("skill", F.lit(1.0 / n).alias("score")).checkpoint()
-    done = 0
-    while done < max_rounds:
+    change = float("inf")
+    while True:
         previous = scores
         for _ in range(rounds_per_check - 1):
             previous = step(previous)
         previous = previous.checkpoint()
         last = step(previous).checkpoint()
-        done += rounds_per_check
         delta = (
             last.select("skill", F.col("score").alias("new"))
             .join(previous.select("skill", F.col("score").alias("old")), "skill")
@@ -141,6 +139,8 @@ def skill_pagerank(
             .first()["d"]
         )
         scores = last
-        if delta is None or delta <= target:
+        # A change that no longer shrinks has reached the precision of doubles.
+        if delta is None or delta <= target or delta >= change:
             break
+        change = delta
     return rank_rows(scores.select("skill", "score"), F.desc("score"), F.asc("skill")).select("skill", "score", "rank")

@@ -8,36 +8,43 @@ the factor rank), never by the number of postings or companies.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizer, Normalizer, StringIndexer, Word2Vec
+from pyspark.ml.feature import HashingTF, Normalizer, StringIndexer, Word2Vec
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from skillscope.operators.mentions import listed_skills, skill_mentions, skill_set
-from skillscope.operators.ranking import top_rows_per_group
+from skillscope.operators.ranking import rank_rows_split, top_rows_per_group
 
 
 def skill_embeddings(
     current: DataFrame,
     dimensions: int = 32,
     window: int = 5,
-    min_count: int = 5,
     iterations: int = 5,
+    partitions: int | None = None,
     seed: int = 42,
 ) -> DataFrame:
     """Word2Vec vectors of skills, treating each posting's stack (skills in
     listed order) as a sentence, so skills listed near each other get close
-    vectors. Skills listed fewer than ``min_count`` times get none.
-    Columns: ``skill, vector`` (array<double> of ``dimensions``)."""
-    sentences = current.select(listed_skills("skill_stacks").alias("skills")).where(F.size("skills") >= 2)
+    vectors. Every skill gets one, however rarely it is listed.
+
+    Training runs in ``partitions`` tasks, by default one for every 20,000
+    postings. Their models are averaged after each pass, so the number of
+    passes grows with them. Columns: ``skill, vector`` (array<double> of
+    ``dimensions``)."""
+    sentences = current.select(listed_skills("skill_stacks").alias("skills")).where(F.size("skills") >= 1)
+    tasks = partitions or max(1, round(sentences.count() / 20_000))
     model = Word2Vec(
         vectorSize=dimensions,
         windowSize=window,
-        minCount=min_count,
-        maxIter=iterations,
+        minCount=1,
+        numPartitions=tasks,
+        maxIter=iterations + round(tasks**0.5) - 1,
         seed=seed,
         inputCol="skills",
         outputCol="_vec",
@@ -48,24 +55,21 @@ def skill_embeddings(
 def posting_clusters(
     current: DataFrame,
     k: int = 8,
-    vocabulary: int = 4096,
-    min_postings: int = 5,
+    features: int = 4096,
     profile_size: int = 5,
     seed: int = 7,
 ) -> DataFrame:
-    """Cluster postings with at least one skill by their skill sets (binary
-    bag of skills, L2-normalised, k-means). Each cluster is described by its
+    """Cluster postings by their skill sets (skills hashed to ``features``
+    numbers, L2-normalised, k-means). Postings without skills have a null
+    cluster and profile. Each cluster is described by its
     ``profile``: the skills most often listed by its postings, which name the
     job profile (data, backend, mobile and so on).
     Columns: ``posting_id, cluster, profile``."""
     sets = current.select("posting_id", skill_set("skill_stacks").alias("skills")).where(F.size("skills") > 0)
-    counts = CountVectorizer(
-        inputCol="skills", outputCol="_bag", binary=True, vocabSize=vocabulary, minDF=float(min_postings)
-    ).fit(sets)
-    bags = counts.transform(sets)
-    features = Normalizer(inputCol="_bag", outputCol="features", p=2.0).transform(bags)
-    model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster", maxIter=50).fit(features)
-    assigned = model.transform(features).select("posting_id", "skills", F.col("cluster").cast("int").alias("cluster"))
+    bags = HashingTF(inputCol="skills", outputCol="_bag", binary=True, numFeatures=features).transform(sets)
+    vectors = Normalizer(inputCol="_bag", outputCol="features", p=2.0).transform(bags)
+    model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster", maxIter=50).fit(vectors)
+    assigned = model.transform(vectors).select("posting_id", "skills", F.col("cluster").cast("int").alias("cluster"))
     per_skill = (
         assigned.select("cluster", F.explode("skills").alias("skill"))
         .groupBy("cluster", "skill")
@@ -75,17 +79,16 @@ def posting_clusters(
     profiles = top.groupBy("cluster").agg(
         F.transform(F.array_sort(F.collect_list(F.struct("rank", "skill"))), lambda x: x["skill"]).alias("profile")
     )
-    return assigned.join(profiles, "cluster", "left").select("posting_id", "cluster", "profile")
+    described = assigned.join(profiles, "cluster", "left").select("posting_id", "cluster", "profile")
+    return current.select("posting_id").join(described, "posting_id", "left")
 
 
 def _dense_ids(values: DataFrame, column: str, id_column: str) -> DataFrame:
-    """0.. integer ids for the distinct values of ``column``, assigned with
-    ``zipWithIndex`` so no single task or the driver sees every value."""
-    spark: SparkSession = values.sparkSession
-    distinct = values.select(column).distinct()
-    schema = T.StructType([T.StructField(column, distinct.schema[column].dataType), T.StructField(id_column, T.IntegerType())])
-    indexed = distinct.rdd.zipWithIndex().map(lambda pair: (pair[0][0], int(pair[1])))
-    return spark.createDataFrame(indexed, schema)
+    """0.. integer ids for the distinct values of ``column`` in sorted order.
+    They are checkpointed, so every later use sees the same ids."""
+    names = values.select(column).distinct().withColumn("_all", F.lit(0))
+    ranked = rank_rows_split(names, "_all", [F.asc(column)])
+    return ranked.select(column, (F.col("rank") - 1).cast("int").alias(id_column)).checkpoint()
 
 
 def company_skill_recommendations(
@@ -125,10 +128,14 @@ def company_skill_recommendations(
         coldStartStrategy="drop",
     ).fit(rated)
     known = rated.select("company_id", "skill_id")
-    most_known = known.groupBy("company_id").count().agg(F.max("count")).first()[0] or 0
-    recs = als.recommendForAllUsers(k + int(most_known)).select(
-        "company_id", F.explode("recommendations").alias("r")
-    ).select("company_id", F.col("r.skill_id").alias("skill_id"), F.col("r.rating").cast("double").alias("score"))
+    # Companies are asked for in groups that list up to 1, 2, 4, ... skills, so one that
+    # lists nearly all skills does not lengthen the lists of the others.
+    sizes = known.groupBy("company_id").count().withColumn("step", F.ceil(F.log2("count")).cast("int")).checkpoint()
+    steps = sorted(r["step"] for r in sizes.select("step").distinct().collect())
+    parts = [als.recommendForUserSubset(sizes.where(F.col("step") == n).select("company_id"), k + 2**n) for n in steps]
+    if not parts:
+        return rated.select("company_name", F.lit(0).cast("long").alias("rank"), "skill", F.lit(0.0).alias("score"))
+    recs = reduce(DataFrame.unionByName, parts).select("company_id", F.explode("recommendations").alias("r")).select("company_id", F.col("r.skill_id").alias("skill_id"), F.col("r.rating").cast("double").alias("score"))
     unseen = recs.join(known, ["company_id", "skill_id"], "left_anti")
     skills = rated.select("skill_id", "skill").distinct()
     top = top_rows_per_group(unseen, ["company_id"], [F.desc("score"), F.asc("skill_id")], k)

@@ -28,11 +28,12 @@ def demand_change(current: DataFrame, as_of: dt.date | str, days: int = 60) -> D
     the earlier count is 0)."""
     now = _date(as_of)
     before = F.date_sub(now, days)
+    # Each closing date is parsed once per posting, before its skills become rows.
     flags = current.select(
-        F.explode(skill_set("skill_stacks")).alias("skill"),
+        skill_set("skill_stacks").alias("skills"),
         is_open_on(now, "posted_on", "job_posting_date").alias("open_now"),
         is_open_on(before, "posted_on", "job_posting_date").alias("open_before"),
-    )
+    ).select(F.explode("skills").alias("skill"), "open_now", "open_before")
     counts = flags.groupBy("skill").agg(
         F.count_if("open_now").cast("long").alias("open_now"),
         F.count_if("open_before").cast("long").alias("open_before"),
@@ -178,7 +179,7 @@ def stack_length_quantiles(current: DataFrame, accuracy: int = 10000) -> DataFra
     group sizes are exact."""
     lengths = current.select(
         F.trunc("posted_on", "month").cast("date").alias("month"),
-        F.coalesce(F.size(listed_skills("skill_stacks")), F.lit(0)).alias("n"),
+        F.size(F.coalesce(listed_skills("skill_stacks"), F.array().cast("array<string>"))).alias("n"),
     )
     quantiles = F.percentile_approx("n", [0.25, 0.5, 0.75, 0.99], accuracy)
     # One rollup: the per-month groups and the grand total in one pass. The

@@ -38,32 +38,29 @@ def register_accounts(
     return created.read_version(version)
 
 
-def valid_updates(updates: DataFrame, accounts: DataFrame, max_rounds: int = 64) -> tuple[DataFrame, DataFrame]:
+def valid_updates(updates: DataFrame, accounts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Requests that pass every check, including the rule that a value set for
     one account by a valid request may not be set for another account by a
     later request.
 
-    That rule refers to validity itself, so it is solved as a fixed point:
-    start from the requests that pass the other checks and recompute the
-    conflicts until the set stops changing. After round i the i lowest
-    requests of every conflict chain are final, so this ends within the
-    longest chain. Each round is checkpointed to keep the lineage short.
-    Returns ``(valid, prepared)``.
+    That rule refers to validity itself, so it is settled in rounds. A round
+    accepts the open requests that no earlier open request competes with,
+    rejects those that compete with an accepted one, and leaves the others
+    open. It ends when none are open, after at most half as many rounds as the
+    longest chain of conflicts has requests. Returns ``(valid, prepared)``.
     """
-    spark = updates.sparkSession
-    work_dir(spark)
+    work_dir(updates.sparkSession)
     prepared = acc._prepared_updates(updates, accounts).checkpoint()
-    base = prepared.where(F.size("reasons") == 0)
-    valid = base
-    for _ in range(max_rounds):
-        conflicts = acc.value_conflicts(base, valid)
-        nxt = base.join(conflicts.where(~F.col("conflict")).select("request_id"), "request_id", "left_semi").checkpoint()
-        ids_new, ids_old = nxt.select("request_id"), valid.select("request_id")
-        changed = ids_new.exceptAll(ids_old).limit(1).count() + ids_old.exceptAll(ids_new).limit(1).count()
-        valid = nxt
-        if changed == 0:
-            break
-    return valid, prepared
+    still_open = prepared.where(F.size("reasons") == 0)
+    accepted = None
+    while accepted is None or not still_open.isEmpty():
+        first = acc.value_conflicts(still_open, still_open).where(~F.col("conflict")).select("request_id")
+        new = still_open.join(first, "request_id", "left_semi").checkpoint()
+        accepted = new if accepted is None else accepted.unionByName(new)
+        rest = still_open.join(new.select("request_id"), "request_id", "left_anti")
+        possible = acc.value_conflicts(rest, new).where(~F.col("conflict")).select("request_id")
+        still_open = rest.join(possible, "request_id", "left_semi").checkpoint()
+    return accepted, prepared
 
 
 def updated_accounts(updates: DataFrame, accounts: DataFrame, as_of: dt.datetime | str) -> tuple[DataFrame, DataFrame]:

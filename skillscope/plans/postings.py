@@ -11,7 +11,7 @@ from skillscope.operators import current as versions
 from skillscope.operators.deadlines import with_deadline
 from skillscope.operators.leaderboard import skill_leaderboard
 from skillscope.schema import POSTINGS_COLUMNS, POSTINGS_SCHEMA
-from skillscope.sources.tables import read_postings
+from skillscope.sources.tables import read_postings, read_postings_json
 from skillscope.sources.versioned import VersionedTable, read_or_empty
 
 
@@ -102,3 +102,15 @@ def publish_current(spark: SparkSession, postings: DataFrame, target: str, versi
     table = VersionedTable(spark, target)
     table.commit(versions.current_postings(postings), version)
     return table.read(POSTINGS_SCHEMA)
+
+
+def import_postings_json(spark: SparkSession, path: str, location: str, malformed_location: str, version: int) -> DataFrame:
+    """Import a JSON-lines export: commit its postings, and beside them the
+    lines that are not valid JSON, so that they can be counted and repaired.
+    Returns the stored postings."""
+    postings, malformed = VersionedTable(spark, location), VersionedTable(spark, malformed_location)
+    if not postings.has_version(version):
+        good, bad = read_postings_json(spark, path)
+        malformed.commit(bad, version)
+        postings.commit(good, version)
+    return postings.read_version(version)

@@ -69,7 +69,9 @@ class VersionedTable:
     def _entries(self) -> list[tuple[int, str, bool]]:
         try:
             rows = self.spark.read.schema(LOG_SCHEMA).parquet(self._log_path).collect()
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return []
         return sorted((r["version"], r["path"], bool(r["base"])) for r in rows)
 

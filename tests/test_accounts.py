@@ -215,3 +215,12 @@ def test_register_job_on_a_new_accounts_table(spark, tmp_path):
         spark, regs, str(tmp_path / "accounts"), str(tmp_path / "rejected"), AS_OF, 1
     ).collect()
     assert sorted((r.request_id, r.id) for r in created) == [(1, 1), (2, 2)]
+
+
+def test_update_accounts_long_conflict_chain(spark):
+    """90 requests, each sharing an email or a username with the next: exactly
+    every other one is valid."""
+    rows = [(i, f"a{i}@x.io", f"user{i}", T0, None, False, True, False, False, None, True) for i in range(1, 91)]
+    chain = [(i, i, i, "edit", f"e{(i + 1) // 2}@x.io", f"n{i // 2}", None, None) for i in range(1, 91)]
+    valid, _ = account_jobs.valid_updates(_updates(spark, chain), spark.createDataFrame(rows, ACCOUNTS_SCHEMA))
+    assert sorted(r.request_id for r in valid.select("request_id").collect()) == list(range(1, 91, 2))

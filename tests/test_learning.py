@@ -40,19 +40,19 @@ def family_postings(spark):
 
 def test_clusters_recover_families(family_postings):
     df, truth = family_postings
-    rows = learning.posting_clusters(df, k=3, min_postings=1, profile_size=3).collect()
+    rows = learning.posting_clusters(df, k=3, profile_size=3).collect()
     by_cluster = defaultdict(Counter)
     for r in rows:
         by_cluster[r.cluster][truth[r.posting_id]] += 1
     purity = sum(c.most_common(1)[0][1] for c in by_cluster.values()) / len(rows)
     assert purity >= 0.95
     for r in rows:
-        assert set(r.profile) <= set(FAMILIES[truth[r.posting_id]]) or purity < 1
+        assert set(r.profile) <= set(FAMILIES[truth[r.posting_id]])
 
 
 def test_embeddings_place_families_together(family_postings):
     df, _ = family_postings
-    emb = learning.skill_embeddings(df, dimensions=16, min_count=1, iterations=10)
+    emb = learning.skill_embeddings(df, dimensions=16, iterations=10, partitions=4)
     vectors = {r.skill: r.vector for r in emb.collect()}
     family_of = {s: f for f, ss in FAMILIES.items() for s in ss}
 
@@ -91,3 +91,31 @@ def test_recommendations_stay_in_family_on_held_out_skills(spark):
     assert hits / len(held_out) >= 0.8
     listed = {(r[1], s) for r in rows for s in r[3]}
     assert not any((r.company_name, r.skill) in listed for r in recs)
+
+
+def test_rare_skills_and_empty_stacks_are_kept(family_postings, spark):
+    df, _ = family_postings
+    extra = postings_frame(spark, [(90001, "solo", "title", ["Rare"], ""), (90002, "none", "title", [], "")])
+    both = df.unionByName(extra)
+    assert "Rare" in {r.skill for r in learning.skill_embeddings(both, dimensions=8, iterations=1).collect()}
+    clusters = {r.posting_id: r.cluster for r in learning.posting_clusters(both, k=4).collect()}
+    assert clusters[90001] is not None and clusters[90002] is None
+    assert len(clusters) == both.count()
+
+
+def test_a_company_with_every_skill_does_not_lengthen_the_others(family_postings, spark):
+    df, _ = family_postings
+    everything = [s for skills in FAMILIES.values() for s in skills]
+    both = df.unionByName(postings_frame(spark, [(90003, "all", "title", everything, "")]))
+    companies = {}
+    for r in learning.company_skill_recommendations(both, k=2).collect():
+        companies.setdefault(r.company_name, []).append(r.rank)
+    assert "all" not in companies and all(sorted(ranks) == [1, 2] for ranks in companies.values())
+
+
+def test_company_ids_are_stable(family_postings):
+    df, _ = family_postings
+    first, second = [
+        {tuple(r) for r in learning._dense_ids(df.repartition(n), "company_name", "company_id").collect()} for n in (3, 7)
+    ]
+    assert first == second and sorted(i for _, i in first) == list(range(len(first)))
