@@ -112,8 +112,8 @@ class ItemIndex:
         hit, size = hit[which], self.run_size[entry]
         begin = np.maximum(first[hit] - self.run_offset[entry], bounds[text[hit]])
         cuts = np.unique(np.stack([begin, size, text[hit]]), axis=1)
-        for part in range(0, cuts.shape[1], 4096):
-            begin, size, owner = cuts[:, part : part + 4096]
+        for part in range(0, cuts.shape[1], 1024):
+            begin, size, owner = cuts[:, part : part + 1024]
             inside = np.minimum(begin + size, bounds[owner + 1]) - begin
             keys = walk_keys(self._padded(words, begin, inside), size, self.repeats, self.samples)
             which, entry = self._matches(self.keys, keys.ravel())

@@ -12,7 +12,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain, compress, repeat
+from itertools import chain, compress, islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -51,7 +51,9 @@ class WordEncoder:
         unknown = np.flatnonzero(at < 0)
         asked = [words[i] for i in unknown.tolist()]
         fresh = {word: n for n, word in enumerate(dict.fromkeys(asked))}
-        new = [e.ids for e in self.tokenizer.encode_batch_fast(list(fresh), add_special_tokens=False)]
+        new, waiting = [], iter(fresh)
+        while some := list(islice(waiting, 2048)):  # the tokenizer's own results take far more memory than ids
+            new += [e.ids for e in self.tokenizer.encode_batch_fast(some, add_special_tokens=False)]
         which = np.fromiter(map(fresh.__getitem__, asked), np.int64, len(asked))
         at[unknown] = len(self.lengths) + which
         new_lengths = np.fromiter(map(len, new), np.int64, len(new))
@@ -85,25 +87,27 @@ class LexicalIndex:
             owner = np.repeat(np.arange(start, end, dtype=np.uint64), np.diff(bounds))
             keys.append((words >> np.uint64(24) << np.uint64(24)) | owner)
             lengths.append(np.diff(bounds))
-        entries = np.sort(np.concatenate(keys)) if keys else np.zeros(0, np.uint64)
-        length = np.concatenate(lengths) if lengths else np.zeros(0)
+        length = np.concatenate(lengths).astype(np.float32) if lengths else np.ones(0, np.float32)
+        entries = np.concatenate(keys) if keys else np.zeros(0, np.uint64)
+        del keys
+        entries.sort()
         new = np.flatnonzero(np.diff(entries, prepend=~entries[:1]))
-        often = np.diff(new, append=len(entries))
+        often = np.diff(new, append=len(entries)).astype(np.float32)
         entries = entries[new]
         terms = entries >> np.uint64(24)
-        begins = np.flatnonzero(np.diff(terms, prepend=~terms[:1]))
-        spread = np.diff(begins, append=len(terms))
-        term = np.repeat(np.arange(len(begins)), spread)
-        shared = spread[term] > 1  # a word of one document finds no neighbour
-        self.owner = (entries & np.uint64((1 << 24) - 1)).astype(np.int64)[shared]
-        term, often = term[shared], often[shared]
-        rarity = np.log(1 + (self.documents - spread + 0.5) / (spread + 0.5))[term]
-        norm = k1 * (1 - b + b * length[self.owner] / max(length.mean(), 1)) if len(length) else 0
-        self.impact = rarity * often * (k1 + 1) / (often + norm)
-        self.term_start = np.searchsorted(term, np.arange(len(begins) + 1))
+        spread = np.diff(np.flatnonzero(np.diff(terms, prepend=~terms[:1])), append=len(terms))
+        del new, terms
+        shared = np.repeat(spread > 1, spread)  # a word of one document finds no neighbour
+        self.owner = (entries[shared] & np.uint64((1 << 24) - 1)).astype(np.int32)
+        often, spread = often[shared], spread[spread > 1]
+        del entries, shared
+        rarity = np.repeat(np.log(1 + (self.documents - spread + 0.5) / (spread + 0.5)).astype(np.float32), spread)
+        norm = np.float32(k1) * (np.float32(1 - b) + np.float32(b) * length / max(float(length.mean()) if len(length) else 0, 1))
+        self.impact = rarity * often * np.float32(k1 + 1) / (often + norm[self.owner])
+        self.term_start = np.concatenate([[0], np.cumsum(spread)])
         # Each document's words by falling impact: both fit into one sorting key.
-        order = np.argsort((self.owner.astype(np.uint64) << np.uint64(32)) | (~self.impact.astype(np.float32).view(np.uint32)).astype(np.uint64))
-        self.by_document = term[order]
+        order = np.argsort((self.owner.astype(np.uint64) << np.uint64(32)) | (~self.impact.view(np.uint32)).astype(np.uint64))
+        self.by_document = np.repeat(np.arange(len(spread), dtype=np.int32), spread)[order]
         self.document_start = np.searchsorted(self.owner[order], np.arange(self.documents + 1))
 
     def neighbours(self, document: int) -> np.ndarray:
@@ -181,8 +185,8 @@ def pack_documents(
         texts = shard.column("text").combine_chunks()
         tokens = []
         for start, end in slices(texts, 1 << 20, 1 << 14):
-            tokens += encoder.encode(texts.slice(start, end - start).to_pylist())
-        tokens = [np.append(ids, np.uint32(end_id)).astype("<u4") for ids in tokens]
+            encoded = encoder.encode(texts.slice(start, end - start).to_pylist())
+            tokens += [np.append(ids, np.uint32(end_id)).astype("<u4") for ids in encoded]
         pieces = list(fill_sequences([len(ids) for ids in tokens], LexicalIndex(texts), window))
         document, start, length, sequence, offset = (np.array(x, np.int64) for x in zip(*pieces, strict=True))
         first = shard.column("shard")[0].as_py() << 32
