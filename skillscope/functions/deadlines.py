@@ -7,8 +7,8 @@ first three ``.``-separated parts, with blanks removed at their ends, must be
 whole numbers that form a valid calendar date; further parts are ignored.
 Anything else is ``invalid``.
 
-Everything is written with ANSI-safe built-ins (``try_cast``,
-``try_make_timestamp_ntz``), so malformed text never raises.
+The text is rewritten as an ISO date and cast with ``try_cast``, so malformed
+text never raises.
 """
 
 from __future__ import annotations
@@ -31,20 +31,17 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _date_part(parts: Column, i: int) -> Column:
-    """The i-th part with surrounding blanks removed, as an int, or null when
-    it is absent or not a whole number."""
-    raw = F.regexp_replace(F.get(parts, i), r"^\s+|\s+$", "")
-    return F.when(raw.rlike(r"^[0-9]+$"), raw.try_cast("int"))
+#: A dated text: its groups are the year, month and day without leading zeros.
+#: Any other text matches too, with empty groups.
+_DATED_TEXT = r"(?s)^(?:\s*0*([1-9][0-9]*)\s*\.\s*0*([0-9]+)\s*\.\s*0*([0-9]+)\s*(?:\..*)?|.*)\z"
 
 
 def deadline_date(text: Column | str) -> Column:
-    """Closing date parsed from the text, or null when it is not a date."""
-    parts = F.split(_col(text), r"\.", -1)
-    year, month, day = (_date_part(parts, i) for i in range(3))
-    zero = F.lit(0)
-    midnight = F.try_make_timestamp_ntz(year, month, day, zero, zero, zero)
-    return F.when(year >= 1, midnight.cast("date"))
+    """Closing date parsed from the text, or null when it is not a date. The
+    text is named once, so that plans which merge projections do not repeat
+    the parsing."""
+    iso = F.regexp_replace(_col(text), _DATED_TEXT, "000$1-$2-$3")
+    return F.regexp_replace(iso, "^0+(?=[0-9]{4})", "").try_cast("date")
 
 
 def deadline_kind(text: Column | str) -> Column:

@@ -95,19 +95,24 @@ def categorized_leaderboard(current: DataFrame, categories: DataFrame) -> DataFr
 
 def category_demand(current: DataFrame, categories: DataFrame) -> DataFrame:
     """Per curated category: distinct skills, mentions and distinct postings;
-    uncategorised mentions are grouped under a null category. The category
-    table is joined to per-(skill, posting) counts, which are already reduced
-    to one row per skill and posting."""
-    per_posting = (
-        skill_mentions(current)
-        .groupBy("skill", "posting_id")
+    uncategorised mentions are grouped under a null category.
+
+    Each posting's skills are counted per category before postings are
+    counted, and skills come from the far smaller per-skill table, so no row
+    is multiplied for a distinct count."""
+    labels = categories.select("skill", "category")
+    mentions = skill_mentions(current)
+    postings = (
+        mentions.select("posting_id", "skill")
+        .join(labels, "skill", "left")
+        .groupBy("category", "posting_id")
         .agg(F.count("*").alias("mentions"))
+        .groupBy("category")
+        .agg(F.sum("mentions").alias("mention_count"), F.count("*").alias("posting_count"))
     )
-    labelled = per_posting.join(categories.select("skill", "category"), "skill", "left")
-    return labelled.groupBy("category").agg(
-        F.count_distinct("skill").alias("skill_count"),
-        F.sum("mentions").cast("long").alias("mention_count"),
-        F.count_distinct("posting_id").alias("posting_count"),
+    skills = mentions.select("skill").distinct().join(labels, "skill", "left").groupBy("category").agg(F.count("*").alias("skill_count"))
+    return postings.join(skills, postings["category"].eqNullSafe(skills["category"])).select(
+        postings["category"], "skill_count", "mention_count", "posting_count"
     )
 
 

@@ -59,3 +59,16 @@ def test_search_filters_before_aggregating(spark, sf0001):
     df = jobs.search_skills(spark, sf0001)
     optimized = df._jdf.queryExecution().optimizedPlan().toString()
     assert optimized.index("Aggregate") < optimized.index("Contains")
+
+
+@pytest.mark.parametrize("name", ["demand_change", "open_postings_daily", "recently_closed"])
+def test_closing_dates_are_parsed_below_the_explode(spark, sf0001, name):
+    df = getattr(jobs, name)(spark, sf0001)
+    lines = df._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    parsing = [n for n, line in enumerate(lines) if "000$1-$2-$3" in line]
+    exploding = [n for n, line in enumerate(lines) if "Generate explode(" in line and "skill" in line]
+    assert parsing and all(n < p for n in exploding for p in parsing)
+
+
+def test_category_demand_multiplies_no_rows(spark, sf0001):
+    assert "Expand" not in plan_text(jobs.category_demand(spark, sf0001))
