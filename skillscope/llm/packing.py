@@ -12,7 +12,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain, compress, islice, repeat
+from itertools import chain, islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +28,9 @@ class WordEncoder:
     merges across it, so that a word that comes up again need not be encoded
     again. Gives what the tokenizer gives for the whole text."""
 
-    def __init__(self, path: str, most_words: int = 1 << 19):
+    def __init__(self, path: str, most_words: int = 1 << 18):
         self.tokenizer = Tokenizer.from_file(path)
+        self.mark = self.tokenizer.encode("\0", add_special_tokens=False).ids[-1]
         self.most_words = most_words
         self._clear()
 
@@ -37,9 +38,21 @@ class WordEncoder:
         self.places: dict[str, int] = {"": 0}
         self.ids, self.lengths = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of words, one after another, and how many each has. The
+        words are encoded as one text with a null character after each, whose
+        token shows where a word ends."""
+        text = " \0 ".join([*words, ""])
+        ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
+        ends = np.flatnonzero(ids == self.mark)
+        if len(ends) == len(words):
+            return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
+        # A word holds a null character itself.
+        single = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        return np.array(list(chain.from_iterable(single)), np.uint32), np.array([len(ids) for ids in single], np.int64)
+
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """Token ids of each text. Of words met for the first time, those that
-        occur more than once are remembered."""
+        """Token ids of each text."""
         if len(self.places) > self.most_words:
             self._clear()
         words, counts = [], []
@@ -51,22 +64,19 @@ class WordEncoder:
         unknown = np.flatnonzero(at < 0)
         asked = [words[i] for i in unknown.tolist()]
         fresh = {word: n for n, word in enumerate(dict.fromkeys(asked))}
-        new, waiting = [], iter(fresh)
-        while some := list(islice(waiting, 2048)):  # the tokenizer's own results take far more memory than ids
-            new += [e.ids for e in self.tokenizer.encode_batch_fast(some, add_special_tokens=False)]
+        new, waiting = [(np.zeros(0, np.uint32), np.zeros(0, np.int64))], iter(fresh)
+        while some := list(islice(waiting, 128)):  # the tokenizer's own results take far more memory than ids
+            new.append(self._encode_words(some))
         which = np.fromiter(map(fresh.__getitem__, asked), np.int64, len(asked))
         at[unknown] = len(self.lengths) + which
-        new_lengths = np.fromiter(map(len, new), np.int64, len(new))
-        new_ids = np.fromiter(chain.from_iterable(new), np.uint32, int(new_lengths.sum()))
+        new_ids, new_lengths = map(np.concatenate, zip(*new, strict=True))
         ids, lengths = np.concatenate([self.ids, new_ids]), np.concatenate([self.lengths, new_lengths])
         ends = np.cumsum(lengths)
         length, first = lengths[at], (ends - lengths)[at]
         cuts = np.cumsum(length)
         result = np.split(ids[np.arange(cuts[-1]) + np.repeat(first - cuts + length, length)], cuts[np.cumsum(counts)[:-1] - 1])
-        kept = np.bincount(which, minlength=len(new)) > 1
-        self.places.update(zip(compress(fresh, kept), range(len(self.lengths), len(self.lengths) + int(kept.sum()))))
-        self.ids = np.concatenate([self.ids, new_ids[np.repeat(kept, new_lengths)]])
-        self.lengths = np.concatenate([self.lengths, new_lengths[kept]])
+        self.places.update(zip(fresh, range(len(self.lengths), len(lengths))))
+        self.ids, self.lengths = ids, lengths
         return result
 
 
