@@ -12,78 +12,144 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain, islice, repeat
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from skillscope.llm.words import slices, word_hashes
+from skillscope.llm.words import GOLDEN, mix, piece_hashes, slices, word_hashes
 
 
-class WordEncoder:
-    """Token ids of texts by a tokenizer that drops white space and never
-    merges across it, so that a word that comes up again need not be encoded
-    again. Gives what the tokenizer gives for the whole text."""
+_SPACE, _LETTER, _DIGIT, _MARK, _OTHER = range(5)
+#: Kind of each byte; bytes outside ASCII are of kind ``_OTHER``.
+_KIND = np.array(
+    [
+        _OTHER if b >= 128 else _SPACE if b == 32 or 9 <= b <= 13 else _LETTER if chr(b).isalpha() else _DIGIT if chr(b).isdigit() else _MARK
+        for b in range(256)
+    ],
+    np.uint8,
+)
+#: Whether a piece begins between two bytes, by 8 * kind of the first + kind of the second.
+_BEGINS = np.zeros(40, bool)
+for _before, _after in (
+    *((_SPACE, k) for k in (_LETTER, _DIGIT, _MARK, _OTHER)),
+    (_LETTER, _DIGIT), (_LETTER, _MARK), (_DIGIT, _LETTER), (_DIGIT, _DIGIT), (_DIGIT, _MARK), (_MARK, _DIGIT),
+):
+    _BEGINS[8 * _before + _after] = True
+_VALUE = np.where(_KIND == _SPACE, np.uint64(0), mix(np.arange(1, 257, dtype=np.uint64) * GOLDEN))
+_PROBE = "It's 'Tis; DON'T join, 42 (of 1999)\n\n x2y \t End..."
 
-    def __init__(self, path: str, most_words: int = 1 << 18):
+
+class TextEncoder:
+    """Token ids of texts, as the tokenizer gives them for each whole text.
+
+    Many tokenizers drop white space, ignore case and never join letters to the
+    digits or marks after them. Their texts are cut at such places, and a piece
+    that comes up again takes its ids from a table of ``slots`` places, in which
+    new pieces replace old ones. Pieces are told apart by 64-bit hashes. Texts
+    of other tokenizers, and texts that spell out a special token, are encoded
+    whole."""
+
+    def __init__(self, path: str, slots: int = 1 << 20, width: int = 10):
         self.tokenizer = Tokenizer.from_file(path)
-        self.mark = self.tokenizer.encode("\0", add_special_tokens=False).ids[-1]
-        self.most_words = most_words
-        self._clear()
-
-    def _clear(self) -> None:
-        self.places: dict[str, int] = {"": 0}
-        self.ids, self.lengths = np.zeros(0, np.uint32), np.zeros(1, np.int64)
-
-    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Token ids of words, one after another, and how many each has. The
-        words are encoded as one text with a null character after each, whose
-        token shows where a word ends."""
-        text = " \0 ".join([*words, ""])
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.mark = (self._ids("\0") or [-1])[-1]
+        self.keys, self.lengths = np.zeros(slots, np.uint64), np.zeros(slots, np.uint8)
+        self.ids = np.zeros((slots, width), np.uint32)
+        self.in_pieces = self._from_pieces(pa.array([_PROBE]))[0].tolist() == self._ids(_PROBE)
+
+    def _ids(self, text: str) -> list[int]:
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
+
+    def _encode_pieces(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of pieces, one after another, and how many each has. The
+        pieces are encoded as one text with a null character after each, whose
+        token shows where a piece ends."""
+        text = " \0 ".join([*pieces, ""])
         ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
         ends = np.flatnonzero(ids == self.mark)
-        if len(ends) == len(words):
+        if len(ends) == len(pieces):
             return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
-        # A word holds a null character itself.
-        single = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        # A piece holds a null character itself.
+        single = [self._ids(piece) for piece in pieces]
         return np.array(list(chain.from_iterable(single)), np.uint32), np.array([len(ids) for ids in single], np.int64)
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """Token ids of each text."""
-        if len(self.places) > self.most_words:
-            self._clear()
-        words, counts = [], []
-        for text in texts:
-            own = text.replace("\n", " ").split(" ")
-            words += own
-            counts.append(len(own))
-        at = np.fromiter(map(self.places.get, words, repeat(-1)), np.int64, len(words))
-        unknown = np.flatnonzero(at < 0)
-        asked = [words[i] for i in unknown.tolist()]
-        fresh = {word: n for n, word in enumerate(dict.fromkeys(asked))}
-        new, waiting = [(np.zeros(0, np.uint32), np.zeros(0, np.int64))], iter(fresh)
-        while some := list(islice(waiting, 128)):  # the tokenizer's own results take far more memory than ids
-            new.append(self._encode_words(some))
-        which = np.fromiter(map(fresh.__getitem__, asked), np.int64, len(asked))
-        at[unknown] = len(self.lengths) + which
+    def _remember(self, keys: np.ndarray, ids: np.ndarray, lengths: np.ndarray) -> None:
+        """Put the ids of new pieces into the table, one piece a slot. Very
+        long pieces are left out."""
+        short = np.flatnonzero(lengths <= self.ids.shape[1])
+        slot, one = np.unique(keys[short] & np.uint64(len(self.keys) - 1), return_index=True)
+        kept = short[one]
+        self.keys[slot], self.lengths[slot] = keys[kept], lengths[kept]
+        place = _places(lengths[kept])
+        self.ids[np.repeat(slot, lengths[kept]), place] = ids[np.repeat((np.cumsum(lengths) - lengths)[kept], lengths[kept]) + place]
+
+    def _from_pieces(self, texts: pa.Array) -> list[np.ndarray]:
+        texts = texts.cast(pa.large_string())
+        _, offsets, data = texts.buffers()
+        at = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
+        if at[0] == at[-1]:
+            return [np.zeros(0, np.uint32)] * len(texts)
+        raw, at = np.frombuffer(data, np.uint8, at[-1])[at[0] :], at - at[0]
+        kind = _KIND[raw]
+        begins = np.ones(len(raw), bool)
+        begins[1:] = _BEGINS[8 * kind[:-1] + kind[1:]]
+        begins[at[:-1][at[:-1] < len(raw)]] = True
+        starts = np.flatnonzero(begins)
+        # A capital before a byte outside ASCII may carry an accent that its small letter has another character for.
+        capital = (raw >= 65) & (raw <= 90)
+        capital[:-1] &= raw[1:] < 128
+        keys = piece_hashes(_VALUE[raw + 32 * capital.astype(np.uint8)], starts)
+
+        slot = (keys & np.uint64(len(self.keys) - 1)).astype(np.int64)
+        known = self.keys[slot] == keys
+        unknown = np.flatnonzero(~known)
+        fresh, first, which = np.unique(keys[unknown], return_index=True, return_inverse=True)
+        ends, whole = np.append(starts[1:], len(raw)), raw.tobytes()
+        asked = unknown[first]
+        new, waiting = [(np.zeros(0, np.uint32), np.zeros(0, np.int64))], zip(starts[asked].tolist(), ends[asked].tolist(), strict=True)
+        while some := [whole[i:j].decode() for i, j in islice(waiting, 128)]:  # the tokenizer's own results take far more memory than ids
+            new.append(self._encode_pieces(some))
         new_ids, new_lengths = map(np.concatenate, zip(*new, strict=True))
-        ids, lengths = np.concatenate([self.ids, new_ids]), np.concatenate([self.lengths, new_lengths])
-        ends = np.cumsum(lengths)
-        length, first = lengths[at], (ends - lengths)[at]
-        cuts = np.cumsum(length)
-        result = np.split(ids[np.arange(cuts[-1]) + np.repeat(first - cuts + length, length)], cuts[np.cumsum(counts)[:-1] - 1])
-        self.places.update(zip(fresh, range(len(self.lengths), len(lengths))))
-        self.ids, self.lengths = ids, lengths
+
+        length = self.lengths[slot].astype(np.int64)
+        length[unknown] = new_lengths[which]
+        until = np.cumsum(length)
+        result = np.empty(until[-1], np.uint32)
+        for pieces, source, begin in (
+            (np.flatnonzero(known), self.ids.ravel(), slot[known] * self.ids.shape[1]),
+            (unknown, new_ids, (np.cumsum(new_lengths) - new_lengths)[which]),
+        ):
+            n = length[pieces]
+            place = _places(n)
+            result[np.repeat(until[pieces] - n, n) + place] = source[np.repeat(begin, n) + place]
+        self._remember(fresh, new_ids, new_lengths)
+        return np.split(result, np.append(0, until)[np.searchsorted(starts, at[1:-1])])
+
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+        """Token ids of each text; there must be no null."""
+        if not self.in_pieces:
+            return [np.array(self._ids(text), np.uint32) for text in texts.to_pylist()]
+        result = self._from_pieces(texts)
+        for token in self.special:
+            for i in np.flatnonzero(pc.match_substring(texts, token).to_numpy(zero_copy_only=False)):
+                result[i] = np.array(self._ids(texts[int(i)].as_py()), np.uint32)
         return result
 
 
+def _places(lengths: np.ndarray) -> np.ndarray:
+    """0, 1, ... up to each length, one after another."""
+    return np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+
+
 @lru_cache(maxsize=2)
-def word_encoder(path: str) -> WordEncoder:
+def text_encoder(path: str) -> TextEncoder:
     """One encoder per worker process and vocabulary file."""
-    return WordEncoder(path)
+    return TextEncoder(path)
 
 
 class LexicalIndex:
@@ -191,12 +257,11 @@ def pack_documents(
     kind = rows.schema["id"].dataType.simpleString()
 
     def pack(shard: pa.Table) -> pa.Table:
-        encoder = word_encoder(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+        encoder = text_encoder(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
         texts = shard.column("text").combine_chunks()
         tokens = []
-        for start, end in slices(texts, 1 << 20, 1 << 14):
-            encoded = encoder.encode(texts.slice(start, end - start).to_pylist())
-            tokens += [np.append(ids, np.uint32(end_id)).astype("<u4") for ids in encoded]
+        for start, end in slices(texts, 1 << 18):
+            tokens += [np.append(ids, np.uint32(end_id)).astype("<u4") for ids in encoder.encode(texts.slice(start, end - start))]
         pieces = list(fill_sequences([len(ids) for ids in tokens], LexicalIndex(texts), window))
         document, start, length, sequence, offset = (np.array(x, np.int64) for x in zip(*pieces, strict=True))
         first = shard.column("shard")[0].as_py() << 32

@@ -31,6 +31,20 @@ def _powers(base: np.uint64, n: int) -> np.ndarray:
 
 _INVERSE = np.uint64(pow(int(_RADIX), -1, 1 << 64))
 _POWERS, _BACK = _powers(_RADIX, 1 << 18), _powers(_INVERSE, 1 << 18)
+
+
+def _place_values(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Factors that weight ``n`` bytes by their place, and their inverses."""
+    return (_POWERS, _BACK) if n <= len(_POWERS) else (_powers(_RADIX, n), _powers(_INVERSE, n))
+
+
+def piece_hashes(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Hash of each piece of a row of byte values, from its start to the next.
+    Zeros at the end of a piece don't count."""
+    powers, back = _place_values(len(values))
+    return mix(np.add.reduceat(values * powers[: len(values)], starts) * back[starts])
+
+
 _IS_WORD = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
 _BYTE = np.where(_IS_WORD, mix(np.arange(1, 257, dtype=np.uint64) * GOLDEN), np.uint64(0))
 
@@ -75,7 +89,7 @@ def word_hashes(texts: pa.Array, stem: int = 0) -> tuple[np.ndarray, np.ndarray,
         return none, np.zeros(len(lower) + 1, np.int64), none if stem else None
     # A byte counts by its place in the column; each sum is then moved back to
     # where it would stand if its word came first.
-    powers, back = (_POWERS, _BACK) if len(raw) <= len(_POWERS) else (_powers(_RADIX, len(raw)), _powers(_INVERSE, len(raw)))
+    powers, back = _place_values(len(raw))
     terms = np.zeros(len(raw) + 1, np.uint64)
     np.multiply(_BYTE[raw], powers[: len(raw)], out=terms[:-1])
     back = back[starts]
