@@ -96,3 +96,22 @@ def update_accounts(
         rejections.commit(rejected, version)
         accounts.commit(result, version)
     return accounts.read(ACCOUNTS_SCHEMA)
+
+
+def merge_duplicate_accounts(
+    spark: SparkSession, accounts_location: str, views_location: str, updates_location: str, version: int
+) -> DataFrame:
+    """Merge stored accounts whose emails differ only by case and point the
+    stored profile views and profile requests to the accounts that were kept.
+    Each table is committed as ``version``, made from the version before it, so
+    a run that was stopped can be repeated. Returns the accounts with the ids
+    merged into each."""
+    accounts = VersionedTable(spark, accounts_location)
+    merges = VersionedTable(spark, accounts_location + "_merged")
+    merges.commit(acc.merged_accounts(accounts.read_before(version, ACCOUNTS_SCHEMA)), version)
+    merged = merges.read_version(version)
+    for location, columns in ((views_location, ["viewer_id", "account_id"]), (updates_location, ["actor_id", "id"])):
+        table = VersionedTable(spark, location)
+        table.commit(acc.with_kept_ids(table.read_before(version), merged, columns), version)
+    accounts.commit(merged.select(*ACCOUNT_COLUMNS), version)
+    return merged

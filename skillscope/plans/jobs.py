@@ -15,7 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from skillscope.operators import accounts as acc
 from skillscope.operators import (
     affinity,
+    crawl,
     deadlines,
+    employers,
     graph,
     leaderboard,
     learning,
@@ -300,3 +302,18 @@ def posting_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def company_skill_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return learning.company_skill_recommendations(current(spark, tables_dir))
+
+
+def crawl_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the daily health report on the crawl feed and return it."""
+    return publish(spark, "crawl_quality", crawl.crawl_quality(postings(spark, tables_dir)))
+
+
+def hard_to_fill_skills(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per skill, how often and by how long employers prolong its postings."""
+    return crawl.hard_to_fill_skills(postings(spark, tables_dir))
+
+
+def company_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Skill mix and closing-date habits of every company."""
+    return employers.company_profiles(current(spark, tables_dir))

@@ -476,6 +476,73 @@ SELECT lb.rank, lb.skill, lb.skill_count, lb.company_count, {_medal('lb.rank')}
 FROM lb LEFT JOIN ao USING (skill) LEFT JOIN rel USING (skill) LEFT JOIN dh USING (skill) LEFT JOIN cs USING (skill)"""
 
 
+CRAWL_QUALITY_SQL = f"""
+WITH d AS (
+  SELECT posting_id, crawled_at, count(*) AS copies, any_value(company_name) AS company,
+         any_value(skill_stacks) AS stack, any_value(job_posting_date) AS closing
+  FROM postings GROUP BY posting_id, crawled_at
+),
+k AS (
+  SELECT *, CAST(crawled_at AS DATE) AS day, {kind_sql("closing")} AS kind,
+         crawled_at = min(crawled_at) OVER (PARTITION BY posting_id) AS is_new
+  FROM d
+),
+days AS (
+  SELECT CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE) AS day FROM k
+)
+SELECT days.day, coalesce(sum(copies), 0) AS record_count, coalesce(sum(copies - 1), 0) AS repeat_count,
+       count(*) FILTER (WHERE is_new) AS new_count, count(*) FILTER (WHERE NOT is_new) AS recrawl_count,
+       count(*) FILTER (WHERE copies > 0 AND coalesce(company, '') = '') AS no_company_count,
+       count(*) FILTER (WHERE copies > 0 AND coalesce(len(list_filter(stack, lambda x: coalesce(x, '') <> '')), 0) = 0) AS no_skill_count,
+       count(*) FILTER (WHERE kind = 'invalid') AS bad_deadline_count
+FROM days LEFT JOIN k USING (day) GROUP BY days.day"""
+
+HARD_TO_FILL_SKILLS_SQL = _with(CURRENT_POSTINGS_CTE, DATED_CTE, MENTIONS_CTE, SETS_CTE).rstrip() + f""",
+f AS (
+  SELECT posting_id, {deadline_sql()} AS first_date FROM postings
+  QUALIFY row_number() OVER (PARTITION BY posting_id ORDER BY crawled_at) = 1
+),
+p AS (
+  SELECT posting_id, first_date, deadline,
+         deadline_kind = 'always_open' OR coalesce(deadline > first_date, false) AS prolonged
+  FROM f JOIN dl USING (posting_id) WHERE first_date IS NOT NULL
+)
+SELECT skill, count(*) AS posting_count, count(*) FILTER (WHERE prolonged) AS prolonged_count,
+       count(*) FILTER (WHERE prolonged) / count(*) AS prolonged_share,
+       avg(deadline - first_date) FILTER (WHERE prolonged) AS mean_extra_days
+FROM p JOIN ps USING (posting_id) GROUP BY skill"""
+
+COMPANY_PROFILES_SQL = _with(CURRENT_POSTINGS_CTE, DATED_CTE, MENTIONS_CTE, SETS_CTE).rstrip() + """,
+c AS (
+  SELECT company_name, count(*) AS posting_count,
+         count(*) FILTER (WHERE deadline_kind = 'always_open') / count(*) AS always_open_share,
+         count(*) FILTER (WHERE deadline_kind = 'dated') / count(*) AS dated_share,
+         median(deadline - posted_on) AS median_days_open
+  FROM dl WHERE company_name IS NOT NULL GROUP BY company_name
+),
+s AS (
+  SELECT company_name, skill, count(*) AS n FROM ps JOIN cur USING (posting_id)
+  WHERE company_name IS NOT NULL GROUP BY ALL
+),
+l AS (
+  SELECT company_name, list(skill ORDER BY n DESC, skill) AS skills,
+         list(n / posting_count ORDER BY n DESC, skill) AS skill_shares
+  FROM s JOIN c USING (company_name) GROUP BY company_name
+)
+SELECT c.*, coalesce(skills, []) AS skills, coalesce(skill_shares, []) AS skill_shares
+FROM c LEFT JOIN l USING (company_name)"""
+
+MERGE_DUPLICATE_ACCOUNTS_SQL = """
+WITH g AS (
+  SELECT *, row_number() OVER w AS place, max(last_login) OVER (PARTITION BY lower(email)) AS latest,
+         list(id) OVER (PARTITION BY lower(email)) AS ids
+  FROM accounts WINDOW w AS (PARTITION BY lower(email) ORDER BY date_joined, id)
+)
+SELECT * EXCLUDE (place, latest, ids) REPLACE (lower(email) AS email, latest AS last_login),
+       list_sort(list_filter(ids, lambda x: x <> id)) AS merged_ids
+FROM g WHERE place = 1"""
+
+
 def oracle_queries() -> dict[str, str]:
     """Query lambda name: DuckDB SQL."""
     return {
@@ -521,4 +588,7 @@ def oracle_queries() -> dict[str, str]:
         "search_accounts": SEARCH_ACCOUNTS_SQL,
         "duplicate_email_accounts": DUPLICATE_EMAIL_ACCOUNTS_SQL,
         "near_duplicate_postings": NEAR_DUPLICATE_POSTINGS_SQL,
+        "crawl_quality": CRAWL_QUALITY_SQL,
+        "hard_to_fill_skills": HARD_TO_FILL_SKILLS_SQL,
+        "company_profiles": COMPANY_PROFILES_SQL,
     }

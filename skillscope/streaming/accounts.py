@@ -1,17 +1,17 @@
 """Streaming sign-ups: registration requests processed as they arrive.
 
 Whether a request is accepted depends on requests with lower ids, which may
-arrive later. Each micro-batch therefore adds its requests to the stored set
-of received requests (one row per request id) and re-screens that set
-against the accounts as they were before the stream started. The table of
-created accounts is the accepted set of the newest version: ids are derived
-from the request id, so an account keeps the same id in every version and is
-never created twice, whatever the arrival order.
+arrive later. It depends only on those that ask for the same email or username,
+though. Each micro-batch therefore screens its own requests and the earlier
+ones that share a value with them, against the accounts as they were before the
+stream started, and appends the decisions to a log. The newest decision about a
+request holds. Ids are derived from the request id, so an account keeps its id
+and is never created twice, whatever the arrival order.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skillscope.operators import accounts as acc
@@ -19,29 +19,69 @@ from skillscope.schema import REGISTRATIONS_SCHEMA
 from skillscope.sources.versioned import VersionedTable
 
 
+def competing_requests(requests: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The ``chosen`` requests and all that ask for the same email or username
+    as one of them. Blank values are never granted and compete with none."""
+    found = chosen
+    for column, normal in (("email", acc.normal_email), ("username", acc.normal_username)):
+        values = chosen.select(normal(F.col(column)).alias("_value")).where("_value <> ''").distinct()
+        found = found.unionByName(requests.join(values, normal(requests[column]) == values["_value"], "left_semi"))
+    return acc.distinct_requests(found)
+
+
 class RegistrationStreamState:
-    def __init__(self, spark: SparkSession, location: str, accounts: DataFrame):
+    """Tables maintained by the sign-up stream under one folder. Every
+    ``compact_every`` micro-batches the logs are rewritten as a whole, so that
+    they stay short."""
+
+    def __init__(self, spark: SparkSession, location: str, accounts: DataFrame, compact_every: int = 20):
         self.spark = spark
         self.accounts = accounts
+        self.compact_every = compact_every
         self.requests = VersionedTable(spark, f"{location}/requests")
-        self.created = VersionedTable(spark, f"{location}/created_accounts")
-        self.rejected = VersionedTable(spark, f"{location}/rejected_requests")
+        self.decisions = VersionedTable(spark, f"{location}/decisions")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
-        before = self.requests.read_before(version, REGISTRATIONS_SCHEMA)
+        compact = version % self.compact_every == 0
+        before = self.requests.read_union(before=version, schema=REGISTRATIONS_SCHEMA)
         if before is None:
             before = self.spark.createDataFrame([], REGISTRATIONS_SCHEMA)
-        received = acc.distinct_requests(before.unionByName(batch.select(*REGISTRATIONS_SCHEMA.names)))
-        self.requests.commit(received, version)
-        stored = self.requests.read_version(version, REGISTRATIONS_SCHEMA)
-        screened = acc.screen_registrations(stored, self.accounts)
-        base = acc.account_id_base(self.accounts, stored)
-        accepted = screened.where("accepted")
-        self.created.commit(acc.new_account_rows(accepted, base, F.col("requested_at")), version)
-        self.rejected.commit(
-            screened.where(~F.col("accepted")).select("request_id", "email", "username", "reasons"), version
-        )
+        known = before.select("request_id")
+        new = acc.distinct_requests(batch.select(*REGISTRATIONS_SCHEMA.names)).join(known, "request_id", "left_anti")
+        self.requests.commit(before.unionByName(new) if compact else new, version, base=compact)
+
+        new = self.requests.read_version(version, REGISTRATIONS_SCHEMA).join(known, "request_id", "left_anti")
+        received = before.unionByName(new)
+        touched = competing_requests(received, new)
+        # Their competitors decide about them, but keep their own decisions.
+        screened = acc.screen_registrations(competing_requests(received, touched), self.accounts)
+        decided = screened.join(touched.select("request_id"), "request_id", "left_semi").withColumn("version", F.lit(version))
+        earlier = self.decisions.read_union(before=version) if compact else None
+        self.decisions.commit(decided if earlier is None else newest_decisions(earlier.unionByName(decided)), version, base=compact)
+
+    def created_accounts(self) -> DataFrame:
+        """The accounts created so far, one per accepted request."""
+        accepted = newest_decisions(self.decisions.read_union()).where("accepted")
+        return acc.new_account_rows(accepted, self._id_base(), F.col("requested_at"))
+
+    def rejected_requests(self) -> DataFrame:
+        """The requests rejected so far, with every reason."""
+        return newest_decisions(self.decisions.read_union()).where("not accepted").select("request_id", "email", "username", "reasons")
+
+    def _id_base(self) -> Column:
+        """What is added to a request id to make an account id. It depends on
+        the accounts before the stream alone: positive request ids lead above
+        all their ids, others below."""
+        highest = self.accounts.select(F.coalesce(F.max("id"), F.lit(0))).scalar()
+        lowest = self.accounts.select(F.least(F.min("id"), F.lit(0))).scalar()
+        return F.when(F.col("request_id") > 0, highest).otherwise(lowest - 1)
+
+
+def newest_decisions(decisions: DataFrame) -> DataFrame:
+    """The last decision about every request."""
+    values = F.struct(*[c for c in decisions.columns if c != "request_id"])
+    return decisions.groupBy("request_id").agg(F.max_by(values, "version").alias("_last")).select("request_id", "_last.*")
 
 
 def run_registration_stream(
@@ -51,9 +91,10 @@ def run_registration_stream(
     location: str,
     checkpoint: str,
     files_per_batch: int | None = None,
+    compact_every: int = 20,
 ) -> RegistrationStreamState:
     """Process every registration file available under ``source``."""
-    state = RegistrationStreamState(spark, location, accounts)
+    state = RegistrationStreamState(spark, location, accounts, compact_every)
     reader = spark.readStream.schema(REGISTRATIONS_SCHEMA).option("recursiveFileLookup", "true")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

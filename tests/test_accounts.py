@@ -11,6 +11,7 @@ import pytest
 from skillscope.operators import accounts as acc
 from skillscope.plans import accounts as account_jobs
 from skillscope.schema import ACCOUNTS_SCHEMA, ACCOUNT_UPDATES_SCHEMA, LOGIN_PROBES_SCHEMA, REGISTRATIONS_SCHEMA
+from skillscope.sources.versioned import VersionedTable
 
 T0 = dt.datetime(2024, 1, 1)
 AS_OF = "2024-06-15 12:00:00"
@@ -199,16 +200,35 @@ def test_registration_stream_out_of_order_equals_batch(spark, accounts, tmp_path
     run_registration_stream(spark, src, accounts, loc, ck, files_per_batch=1)
     spark.createDataFrame(later, REGISTRATIONS_SCHEMA).write.parquet(f"{src}/d1")
     state = run_registration_stream(spark, src, accounts, loc, ck, files_per_batch=1)
-    got = {r.request_id: (r.id, r.email, r.date_joined) for r in state.created.read().collect()}
+    got = {r.request_id: (r.id, r.email, r.date_joined) for r in state.created_accounts().collect()}
     batch = acc.register_accounts(spark.createDataFrame(first + later, REGISTRATIONS_SCHEMA), accounts, AS_OF)
     want = {r.request_id: (r.id, r.email) for r in batch.collect()}
     assert {k: v[:2] for k, v in got.items()} == want
     assert sorted(got) == [2, 5]
     assert got[2][2] == T0 + dt.timedelta(hours=1)
-    rejected = {r.request_id: r.reasons for r in state.rejected.read().collect()}
+    rejected = {r.request_id: r.reasons for r in state.rejected_requests().collect()}
     assert rejected == {3: ["email_clash"], 4: ["email_taken"]}
 
 
+def test_registration_stream_equals_screening_all_at_once(spark, accounts, tmp_path):
+    """Made-up requests for few values, in random order over many micro-batches."""
+    from skillscope.streaming.accounts import RegistrationStreamState
+
+    rnd = random.Random(5)
+    rows = [(i, rnd.choice([None, "", *(f"e{n}@x.io" for n in range(20))]), f"n{rnd.randrange(25)}", False, T0) for i in range(-3, 60)]
+    rnd.shuffle(rows)
+    state = RegistrationStreamState(spark, str(tmp_path / "tables"), accounts, compact_every=3)
+    for n in range(7):
+        part = spark.createDataFrame(rows[n * 9 : n * 9 + 11], REGISTRATIONS_SCHEMA)  # the last two come again
+        state.apply(part, n)
+    state.apply(part, 6)
+    screened = acc.screen_registrations(spark.createDataFrame(rows, REGISTRATIONS_SCHEMA), accounts).collect()
+    created = state.created_accounts().collect()
+    assert sorted(r.request_id for r in created) == sorted(r.request_id for r in screened if r.accepted)
+    assert len({r.id for r in created} | {a[0] for a in ACCOUNTS}) == len(created) + len(ACCOUNTS)
+    assert {r.request_id: r.reasons for r in state.rejected_requests().collect()} == {r.request_id: r.reasons for r in screened if not r.accepted}
+
+
 def test_register_job_on_a_new_accounts_table(spark, tmp_path):
     regs = spark.createDataFrame([(1, "a@x.io", "a", False, T0), (2, "b@x.io", "b", True, T0)], REGISTRATIONS_SCHEMA)
     created = account_jobs.register_accounts(
@@ -224,3 +244,22 @@ def test_update_accounts_long_conflict_chain(spark):
     chain = [(i, i, i, "edit", f"e{(i + 1) // 2}@x.io", f"n{i // 2}", None, None) for i in range(1, 91)]
     valid, _ = account_jobs.valid_updates(_updates(spark, chain), spark.createDataFrame(rows, ACCOUNTS_SCHEMA))
     assert sorted(r.request_id for r in valid.select("request_id").collect()) == list(range(1, 91, 2))
+
+
+def test_merging_duplicates_moves_references_and_can_be_repeated(spark, tmp_path):
+    """Made-up accounts: three share an email but for its case."""
+    day = dt.datetime(2024, 1, 1)
+    people = [(5, "A@x.org", day, None), (2, "a@x.org", day, day), (9, "a@X.org", day + dt.timedelta(1), day + dt.timedelta(3)), (7, "b@x.org", day, None)]
+    rows = [(i, email, f"u{i}", joined, seen, False, True, False, False, "p.png", True) for i, email, joined, seen in people]
+    views = spark.createDataFrame([(1, 9, 5), (2, None, 7), (3, 404, 2)], "view_id long, viewer_id long, account_id long")
+    requests = spark.createDataFrame([(1, 5, 9), (2, None, 7)], "request_id long, actor_id long, id long")
+    places = [str(tmp_path / name) for name in ("accounts", "views", "requests")]
+    for place, df in zip(places, (spark.createDataFrame(rows, ACCOUNTS_SCHEMA), views, requests)):
+        VersionedTable(spark, place).commit(df, 0)
+    for _ in range(2):
+        merged = {r.id: r for r in account_jobs.merge_duplicate_accounts(spark, *places, 1).collect()}
+        assert {i: r.merged_ids for i, r in merged.items()} == {2: [5, 9], 7: []}
+        assert merged[2].email == "a@x.org" and merged[2].last_login == day + dt.timedelta(3)
+        stored = [sorted(map(tuple, VersionedTable(spark, place).read().collect())) for place in places]
+        assert [r[0] for r in stored[0]] == [2, 7]
+        assert stored[1] == [(1, 2, 2), (2, None, 7), (3, 404, 2)] and stored[2] == [(1, 2, 2), (2, None, 7)]
