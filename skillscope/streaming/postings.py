@@ -4,16 +4,15 @@ leaderboard and the daily count of new postings.
 Records arrive in any order and late. The current table keeps, per
 ``posting_id``, the record with the greatest ``crawled_at`` seen so far, so a
 late older record never replaces a newer one and no record is dropped for
-lateness. It is stored as an append-only log of winning versions: each
-micro-batch looks up the stored versions of its own posting ids only (a
-semi-join on the log) and appends the records that become current; readers
-reduce the log to the newest row per id. Every ``compact_every`` micro-batches
-the reduced table is written as a base version, so reads start from the
-latest base and the log stays short.
-
-The leaderboard and the daily counts are maintained incrementally: each
-micro-batch subtracts the contribution of the versions it replaces, adds the
-new ones and merges the difference into a small state table.
+lateness. It is stored as an append-only log of changes: each micro-batch looks
+up the stored versions of its own posting ids only (a semi-join on the log) and
+appends the records that become current and those that they replace; readers
+reduce the log to the newest row per id.
+
+The leaderboard and the daily counts follow from the changes as written:
+each micro-batch appends what its changes add and subtract, and readers sum it
+up. Every ``compact_every`` micro-batches the logs are summed up into base
+versions, from which later reads start, so they stay short.
 """
 
 from __future__ import annotations
@@ -38,6 +37,7 @@ MENTION_STATE_SCHEMA = T.StructType(
 DAY_STATE_SCHEMA = T.StructType(
     [T.StructField("posted_on", T.DateType()), T.StructField("posting_count", T.LongType())]
 )
+CHANGES_SCHEMA = T.StructType([*POSTINGS_SCHEMA.fields, T.StructField("change", T.LongType())])
 
 
 def postings_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
@@ -72,61 +72,51 @@ class PostingsStreamState:
     def __init__(self, spark: SparkSession, location: str, compact_every: int = 20):
         self.spark = spark
         self.compact_every = compact_every
-        self.current_log = VersionedTable(spark, f"{location}/current_changes")
-        self.mention_state = VersionedTable(spark, f"{location}/skill_company_mentions")
-        self.leaderboard = VersionedTable(spark, f"{location}/leaderboard")
-        self.day_state = VersionedTable(spark, f"{location}/daily_new_postings")
+        # Micro-batch n has version 2 n; the current table after it, if it is stored, 2 n + 1.
+        self.changes = VersionedTable(spark, f"{location}/current_changes")
+        self.mentions = VersionedTable(spark, f"{location}/skill_company_mentions")
+        self.days = VersionedTable(spark, f"{location}/daily_new_postings")
+
+    def _logged(self, before: int | None = None) -> DataFrame:
+        log = _or_empty(self.spark, self.changes.read_union(before, CHANGES_SCHEMA), CHANGES_SCHEMA)
+        return log.where("change = 1").select(*POSTINGS_COLUMNS)
 
     def current_table(self) -> DataFrame:
         """The current-postings table: newest logged version per posting."""
-        log = _or_empty(self.spark, self.current_log.read_union(schema=POSTINGS_SCHEMA), POSTINGS_SCHEMA)
-        return current_postings(log)
+        return current_postings(self._logged())
+
+    def leaderboard(self) -> DataFrame:
+        """Skills ranked by how often current postings list them."""
+        return leaderboard_from_state(summed(_or_empty(self.spark, self.mentions.read_union(schema=MENTION_STATE_SCHEMA), MENTION_STATE_SCHEMA)))
+
+    def daily_postings(self) -> DataFrame:
+        """Current postings per posting day."""
+        return summed(_or_empty(self.spark, self.days.read_union(schema=DAY_STATE_SCHEMA), DAY_STATE_SCHEMA))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
-        spark = self.spark
-        batch = batch.select(*POSTINGS_COLUMNS).where(F.col("posting_id").isNotNull()).persist()
-        logged = _or_empty(spark, self.current_log.read_union(before=version, schema=POSTINGS_SCHEMA), POSTINGS_SCHEMA)
-        stored = current_postings(logged.join(batch.select("posting_id").distinct(), "posting_id", "left_semi"))
+        compact = version % self.compact_every == 0
+        batch = batch.select(*POSTINGS_COLUMNS).where(F.col("posting_id").isNotNull())
+        stored = current_postings(self._logged(2 * version).join(batch.select("posting_id").distinct(), "posting_id", "left_semi"))
         incoming, replaced = replaced_versions(stored, batch)
-
-        # Skill mentions per company: + new versions, - replaced versions.
-        def mentions(df: DataFrame, sign: int) -> DataFrame:
-            return df.select("company_name", F.explode(listed_skills("skill_stacks")).alias("skill")).select(
-                "skill", "company_name", F.lit(sign).cast("long").alias("mentions")
-            )
-
-        delta = mentions(incoming, 1).unionByName(mentions(replaced, -1))
-        old_state = _or_empty(spark, self.mention_state.read_before(version, MENTION_STATE_SCHEMA), MENTION_STATE_SCHEMA)
-        state = (
-            old_state.unionByName(delta)
-            .groupBy("skill", "company_name")
-            .agg(F.sum("mentions").cast("long").alias("mentions"))
-            .where(F.col("mentions") != 0)
-        )
-        # Postings per posting day: + new versions, - replaced versions.
-        day_delta = incoming.select("posted_on", F.lit(1).cast("long").alias("posting_count")).unionByName(
-            replaced.select("posted_on", F.lit(-1).cast("long").alias("posting_count"))
-        ).where(F.col("posted_on").isNotNull())
-        old_days = _or_empty(spark, self.day_state.read_before(version, DAY_STATE_SCHEMA), DAY_STATE_SCHEMA)
-        days = (
-            old_days.unionByName(day_delta)
-            .groupBy("posted_on")
-            .agg(F.sum("posting_count").cast("long").alias("posting_count"))
-            .where(F.col("posting_count") != 0)
-        )
-
-        self.mention_state.commit(state, version)
-        self.day_state.commit(days, version)
-        self.leaderboard.commit(leaderboard_from_state(self.mention_state.read_version(version)), version)
-        if version % self.compact_every == 0:
-            # Every few micro-batches the log is compacted: this version holds
-            # the whole current table, and later reads start from it.
-            compacted = current_postings(logged.unionByName(incoming))
-            self.current_log.commit(compacted, version, base=True)
-        else:
-            self.current_log.commit(incoming, version)
-        batch.unpersist()
+        one = F.lit(1).cast("long")
+        self.changes.commit(incoming.withColumn("change", one).unionByName(replaced.withColumn("change", -one)), 2 * version)
+
+        changes = self.changes.read_version(2 * version, CHANGES_SCHEMA)
+        listed = changes.select(F.explode(listed_skills("skill_stacks")).alias("skill"), "company_name", F.col("change").alias("mentions"))
+        posted = changes.where(F.col("posted_on").isNotNull()).select("posted_on", F.col("change").alias("posting_count"))
+        for table, delta, schema in ((self.mentions, listed, MENTION_STATE_SCHEMA), (self.days, posted, DAY_STATE_SCHEMA)):
+            earlier = table.read_union(version, schema) if compact else None
+            table.commit(summed(delta if earlier is None else earlier.unionByName(delta)), version, base=compact)
+        if compact:
+            self.changes.commit(current_postings(self._logged(2 * version + 1)).withColumn("change", one), 2 * version + 1, base=True)
+
+
+def summed(counts: DataFrame) -> DataFrame:
+    """Counts, which are the last column, added up per combination of the
+    others, without those that come to zero."""
+    *keys, count = counts.columns
+    return counts.groupBy(*keys).agg(F.sum(count).alias(count)).where(F.col(count) != 0)
 
 
 def leaderboard_from_state(state: DataFrame) -> DataFrame:

@@ -111,12 +111,12 @@ def test_stream_restart_gives_batch_answer(spark, tmp_path):
     for i in range(2, 4):
         parts.where(F.col("_p") == i).drop("_p").write.parquet(f"{src}/d{i}")
     state = run_postings_stream(spark, src, loc, ck, files_per_batch=1, compact_every=3)
-    bases = [v for v, _, base in state.current_log._entries() if base]
-    assert bases and all(v % 3 == 0 for v in bases)
+    bases = [v for v, _, base in state.changes._entries() if base]
+    assert bases and all(v % 6 == 1 for v in bases)  # after every third micro-batch
     want = versions.current_postings(postings)
     assert diff(_rows(state.current_table()), _rows(want)) is None
-    assert diff(rows_of_spark(state.leaderboard.read()), rows_of_spark(skill_leaderboard(want))) is None
-    days = {r.posted_on: r.posting_count for r in state.day_state.read().collect()}
+    assert diff(rows_of_spark(state.leaderboard()), rows_of_spark(skill_leaderboard(want))) is None
+    days = {r.posted_on: r.posting_count for r in state.daily_postings().collect()}
     want_days = {r.posted_on: r["count"] for r in want.where("posted_on is not null").groupBy("posted_on").count().collect()}
     assert days == want_days
 
