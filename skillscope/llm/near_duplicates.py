@@ -12,11 +12,12 @@ their next arrival is later than everything the registers hold. Two sketches
 agree in a register with a probability equal to the similarity.
 
 Banding the registers finds candidates. Texts with equal shingles are merged
-first. Within a bucket of any size, members are then compared with a few
-pivots rather than with each other, so work stays in proportion to the rows even
-where thousands of copies share a bucket. Every band draws its own pivots, and a
-document meets others of its class through any of them. Candidates that the
-sketches do not rule out are verified exactly on all their shingles.
+first. The members of a bucket are then compared with a few pivots, which every
+bucket draws anew; this joins most copies of a text at little cost. Members that
+are still in different classes are compared with each other, in blocks that keep
+a large bucket from landing in one task. So every two texts that share a bucket
+are either compared or already in one class. Candidates that the sketches do not
+rule out are verified exactly on all their shingles.
 """
 
 from __future__ import annotations
@@ -149,6 +150,43 @@ def _agreement(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series([float((np.frombuffer(x, np.uint16) == np.frombuffer(y, np.uint16)).mean()) for x, y in zip(a, b, strict=True)])
 
 
+def _unlike_classes(likely: float):
+    """Pairs of each meeting that are in different classes and whose sketches
+    agree in a share of at least ``likely``. Rows come sorted by meeting."""
+
+    def pairs(table: pa.Table) -> Iterator[pa.RecordBatch]:
+        meeting, ids, label, block, own = (table.column(c).to_numpy() for c in ("meeting", "id", "label", "block", "own"))
+        bits = np.frombuffer(b"".join(table.column("bits").to_pylist()), np.uint16).reshape(len(ids), -1)
+        order = np.lexsort((label, meeting))
+        meeting, ids, label, block, own, bits = (x[order] for x in (meeting, ids, label, block, own, bits))
+        cuts = np.flatnonzero(np.diff(meeting, prepend=meeting[0] - 1, append=meeting[-1] - 1))
+        ends = np.repeat(cuts[1:], np.diff(cuts))
+        runs = np.flatnonzero(np.append((np.diff(meeting) != 0) | (np.diff(label) != 0), True)) + 1
+        others = runs[np.searchsorted(runs, np.arange(len(ids)), "right")]
+        for row in np.flatnonzero(others < ends):
+            rest = slice(others[row], ends[row])
+            agreed = (bits[rest] == bits[row]).mean(axis=1) >= likely
+            met = ids[rest][agreed & (own[row] | (block[rest] != block[row]))]
+            if len(met):
+                yield pa.record_batch({"a": np.minimum(met, ids[row]), "b": np.maximum(met, ids[row])})
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+        for batch in batches:
+            if not len(batch):
+                continue
+            meeting = batch.column(0).to_numpy()
+            last = int(np.searchsorted(meeting, meeting[-1]))
+            if last or (held and held[-1].column(0)[-1].as_py() != meeting[0]):
+                yield from pairs(pa.Table.from_batches([*held, batch.slice(0, last)]))
+                held = []
+            held.append(batch.slice(last))
+        if held:
+            yield from pairs(pa.Table.from_batches(held))
+
+    return run
+
+
 def connected(links: DataFrame) -> DataFrame:
     """Connected components of the graph with edges ``a``, ``b``: every linked
     ``id`` and the smallest id of its component as ``label``. Each round moves
@@ -169,6 +207,22 @@ def connected(links: DataFrame) -> DataFrame:
     return edges.select(F.col("a").alias("id"), F.col("b").alias("label")) if labels is None else stored(labels, "components")
 
 
+def _verified_links(rows: DataFrame, pairs: DataFrame, shingle: int, threshold: float) -> DataFrame:
+    """Those of the stored ``pairs`` whose texts are similar enough."""
+    wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "wanted")
+    lists = stored(
+        rows.join(wanted, "id", "left_semi").mapInArrow(_shingle_lists(shingle), "id long, shingles binary")
+        .groupBy("id").agg(F.max("shingles").alias("shingles")),
+        "shingles",
+    )
+    return (
+        pairs.join(lists.select(F.col("id").alias("a"), F.col("shingles").alias("left")), "a")
+        .join(lists.select(F.col("id").alias("b"), F.col("shingles").alias("right")), "b")
+        .select("left", "right", "a", "b")
+        .mapInPandas(_verified(threshold), "a long, b long")
+    )
+
+
 def near_duplicate_classes(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -178,6 +232,7 @@ def near_duplicate_classes(
     registers: int = 64,
     band: int = 4,
     pivots: int = 4,
+    block_rows: int = 1024,
 ) -> DataFrame:
     """Group documents whose probability Jaccard similarity is at least
     ``threshold``, directly or through others.
@@ -207,32 +262,45 @@ def near_duplicate_classes(
         .where("a <> b")
     )
     members = texts.select("id", F.explode("bands").alias("bucket"))
-    chosen = [F.min(F.struct(F.xxhash64("id", F.lit(k)).alias("h"), "id")).alias(f"p{k}") for k in range(pivots)]
+    chosen = [F.min(F.struct(F.xxhash64("bucket", "id", F.lit(k)).alias("h"), "id")).alias(f"p{k}") for k in range(pivots)]
     crowded = members.groupBy("bucket").agg(F.count("*").alias("n"), *chosen).where("n > 1")
-    crowded = crowded.select("bucket", F.array_distinct(F.array(*[f"p{k}.id" for k in range(pivots)])).alias("pivots"))
-    met = members.join(crowded, "bucket").select("id", F.explode("pivots").alias("pivot")).where("id <> pivot")
+    crowded = crowded.select("bucket", "n", F.array_distinct(F.array(*[f"p{k}.id" for k in range(pivots)])).alias("pivots"))
+    shared = stored(members.join(crowded, "bucket"), "shared")
+    met = shared.select("id", F.explode("pivots").alias("pivot")).where("id <> pivot")
     met = met.select(F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b")).distinct()
     likely = threshold - 4 * (threshold * (1 - threshold) / registers) ** 0.5
-    pairs = stored(
+    pairs = (
         met.join(texts.select(F.col("id").alias("a"), F.col("bits").alias("bits_a")), "a")
         .join(texts.select(F.col("id").alias("b"), F.col("bits").alias("bits_b")), "b")
         .where(_agreement("bits_a", "bits_b") >= likely)
-        .select("a", "b"),
-        "pairs",
+        .select("a", "b")
     )
-    wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "wanted")
-    lists = stored(
-        rows.join(wanted, "id", "left_semi").mapInArrow(_shingle_lists(shingle), "id long, shingles binary")
-        .groupBy("id").agg(F.max("shingles").alias("shingles")),
-        "shingles",
+    classes = connected(copies.unionByName(_verified_links(rows, stored(pairs, "pairs"), shingle, threshold)))
+
+    # All pairs with a pivot are settled; the other members may still belong together.
+    others = shared.where("n > size(pivots) + 1 and not array_contains(pivots, id)").select("bucket", "id")
+    others = stored(others.join(classes, "id", "left").select("bucket", "id", F.coalesce("label", "id").alias("label")), "others")
+    apart = others.groupBy("bucket").agg(F.ceil(F.count("*") / block_rows).alias("blocks"), F.min("label").alias("low"), F.max("label").alias("high"))
+    placed = others.join(apart.where("low <> high"), "bucket").withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
+    meetings = placed.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).select(
+        F.xxhash64("bucket", F.least("block", "other"), F.greatest("block", "other")).alias("meeting"),
+        "id", "label", "block", (F.col("block") == F.col("other")).alias("own"),
     )
-    links = (
-        pairs.join(lists.select(F.col("id").alias("a"), F.col("shingles").alias("left")), "a")
-        .join(lists.select(F.col("id").alias("b"), F.col("shingles").alias("right")), "b")
-        .select("left", "right", "a", "b")
-        .mapInPandas(_verified(threshold), "a long, b long")
+    pairs = stored(
+        meetings.join(texts.select("id", "bits"), "id").select("meeting", "id", "label", "block", "own", "bits")
+        .repartition("meeting").sortWithinPartitions("meeting")
+        .mapInArrow(_unlike_classes(likely), "a long, b long").distinct(),
+        "pairs",
     )
-    classes = connected(copies.unionByName(links))
+    if not pairs.isEmpty():
+        label = lambda side: classes.select(F.col("id").alias(side), F.col("label").alias(f"label_{side}"))
+        links = _verified_links(rows, pairs, shingle, threshold).join(label("a"), "a", "left").join(label("b"), "b", "left")
+        links = stored(links.select(F.coalesce("label_a", "a").alias("a"), F.coalesce("label_b", "b").alias("b")).distinct(), "joined")
+        joined = connected(links).withColumnsRenamed({"id": "old", "label": "new"})
+        # A text without a class so far is a class of its own.
+        alone = links.select(F.explode(F.array("a", "b")).alias("id")).distinct().join(classes, "id", "left_anti")
+        classes = classes.unionByName(alone.withColumn("label", F.col("id")))
+        classes = stored(classes.join(joined, classes["label"] == joined["old"], "left").select("id", F.coalesce("new", "label").alias("label")), "classes")
     sizes = classes.groupBy("label").agg(F.count("*").alias("class_size"))
     grouped = classes.join(sizes, "label")
     return (
