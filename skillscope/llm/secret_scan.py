@@ -1,7 +1,8 @@
 """Leaked credentials in documents, with a random forest against false alarms.
 
-A scan first takes every word that could be a credential: long enough and with
-letters or digits in a mixture that prose lacks. Most such words are harmless
+A scan first takes everything that could be a credential: what is long enough
+and has digits, what is assigned to a credential's name, and passwords in URLs.
+A word without white space, such as minified JSON, can hold many. Most such values are harmless
 in some corpora, so a random forest judges each by its length, its changes
 between kinds of characters, how much of it dictionary words cover, the path it
 comes from and the words next to it.
@@ -20,10 +21,18 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: A word's last part that is long enough for a credential, without quotes or punctuation around it.
-VALUE = r"([A-Za-z0-9+/_\-]{12,}={0,2})[^A-Za-z0-9+/_\-=]*$"
+#: Name of a credential up to the sign that assigns its value.
+_NAME = r"(?i:password|passwd|passphrase|(?<![a-z])pass|pwd|secret|token|api[_-]?key|(?:access|private)[_-]?key|(?<![a-z])auth|credential)(?:[_-]\w{0,20})?[\\\"']{0,2}"
+#: A password in a URL, a value assigned to a credential's name, or a long run with a digit, in which dots may stand.
+VALUE = (
+    r"(?<=://[^\s:@/]{0,64}:)[^\s:@/\"'\\]+(?=@)"
+    r"|(?<=" + _NAME + r"[:=]{1,2}[\\\"']{0,2})[^\s\"'`\\,;&<>(){}\[\]:=]{3,}[^\s\"'`\\,;&<>(){}\[\]:.]={0,2}"
+    r"|(?<![A-Za-z0-9+/_\-])(?<![A-Za-z0-9+/_\-]\.)(?=[A-Za-z0-9+/_\-.]*\d)[A-Za-z0-9+/_\-][A-Za-z0-9+/_\-.]{10,}[A-Za-z0-9+/_\-]={0,2}"
+)
 #: Words that name a credential.
 CREDENTIAL_WORDS = r"(?i)(pass(word|wd|phrase)?|pwd|secret|token|api[_-]?key|access[_-]?key|private[_-]?key|auth|credential|bearer)"
+#: What precedes a password in a URL.
+URL_USER = r"://[^\s:@/]*:$"
 #: Words that name harmless identifiers.
 HARMLESS_WORDS = r"(?i)(commit|sha\d*|md5|digest|checksum|hash|uuid|guid|etag|revision|version|build|order|invoice|isbn|card|phone)"
 #: Paths that hold examples rather than working credentials.
@@ -42,33 +51,45 @@ FEATURES = ("length", "changes", "digits", "capitals", "variety", "coverage", "e
 
 
 def findings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", path_col: str | None = "source") -> DataFrame:
-    """Every word that could hold a credential: ``id_col, word`` (its place in
-    the text, from 0), ``value``, ``before`` (the two words before it and what
-    precedes the value in its own), ``after`` (the next word) and ``path``.
-
-    A value has at least 12 characters with a digit among them. Null and empty
-    texts have no findings. Repeated rows are each searched.
+    """Everything that could be a credential: ``id_col, word`` (the place of its
+    word in the text, from 0), ``value``, ``before`` (what precedes it in its
+    word, back to the value before it, or the two words before as well),
+    ``after`` (the next word) and ``path``. A word can have several findings.
+
+    A value has at least 12 characters with a digit among them, or follows a
+    credential's name or a URL's user name. Null and empty texts have no
+    findings. Repeated rows are each searched.
     """
-    words = F.split(F.coalesce(F.col(text_col), F.lit("")), r"\s+")
+    words = F.split(F.translate(F.coalesce(F.col(text_col), F.lit("")), "\0", " "), r"\s+")
     rows = docs.select(
         F.col(id_col).alias("_id"),
         (F.col(path_col).cast("string") if path_col else F.lit(None).cast("string")).alias("path"),
         words.alias("_words"),
     )
     # Only words of the right kind leave the array, so prose never becomes rows.
-    fits = lambda w: (F.length(w) >= 12) & w.rlike(r"\d") & w.rlike(VALUE)
-    places = F.filter(F.transform("_words", lambda w, i: F.when(fits(w), i)), lambda i: i.isNotNull())
-    near = lambda n: F.coalesce(F.get("_words", F.col("word") + n), F.lit(""))
+    word_at = lambda place: F.coalesce(F.get("_words", place), F.lit(""))
+    assigns = lambda w: w.contains(":") | w.contains("=")
+    fits = lambda w, i: ((F.length(w) >= 12) & w.rlike(r"\d")) | assigns(w) | assigns(word_at(i - 1))
+    places = F.filter(F.transform("_words", lambda w, i: F.when(fits(w, i), i)), lambda i: i.isNotNull())
+    near = lambda n: word_at(F.col("word") + n)
     found = rows.withColumn("word", F.explode(places)).select("_id", "word", "path", near(0).alias("own"), near(-2).alias("b2"), near(-1).alias("b1"), near(1).alias("after"))
-    value = F.regexp_extract("own", VALUE, 1)
-    return (
-        found.withColumn("value", value)
-        .where(F.col("value").rlike(r"\d"))
-        .select(
-            F.col("_id").alias(id_col), "word", "value",
-            F.concat_ws(" ", "b2", "b1", F.expr("left(own, locate(value, own) - 1)")).alias("before"),
-            "after", "path",
-        )
+    # A name and its sign may be words of their own; the value's word is then read as if they were part of it.
+    context = F.concat_ws(" ", "b2", "b1")
+    name = (
+        F.when(context.rlike(_NAME + r" ?[:=]{1,2}$"), F.lit("secret="))
+        .when(F.col("b1").rlike(_NAME + "$") & F.col("own").rlike("^[:=]"), F.lit("secret"))
+        .otherwise(F.lit(""))
+    )
+    # Every second part is a value.
+    parts = F.split(F.regexp_replace(F.concat(name, "own"), f"({VALUE})", "\0$1\0"), "\0")
+    found = found.withColumn("name", name).withColumn("parts", parts).where("size(parts) > 1")
+    found = found.select("*", F.posexplode("parts").alias("part", "value")).where("part % 2 = 1")
+    gap = F.get("parts", F.col("part") - 1)
+    first = F.concat_ws(" ", "b2", "b1", F.expr("substr(parts[0], length(name) + 1)"))
+    return found.select(
+        F.col("_id").alias(id_col), "word", "value",
+        F.when(F.col("part") == 1, first).otherwise(F.right(gap, F.lit(100))).alias("before"),
+        "after", "path",
     )
 
 
@@ -89,7 +110,7 @@ def with_features(found: DataFrame) -> DataFrame:
             "variety": F.size(F.array_distinct(F.split(value, ""))) / size,
             "coverage": 1 - uncovered / size,
             "example_path": flag("path", EXAMPLE_PATHS),
-            "credential_near": flag("before", CREDENTIAL_WORDS),
+            "credential_near": F.greatest(flag("before", CREDENTIAL_WORDS), flag("before", URL_USER)),
             "harmless_near": F.greatest(flag("before", HARMLESS_WORDS), flag("after", HARMLESS_WORDS)),
         }
     )
@@ -103,7 +124,8 @@ def label_findings(found: DataFrame) -> DataFrame:
     covered = F.length(F.regexp_replace(F.lower(value), "|".join(DICTIONARY), "")) <= F.length(value) / 2
     label = (
         F.when(value.rlike(ISSUED), 1)
-        .when(value.rlike(r"^[0-9_\-/]+$") | covered, 0)
+        .when(value.rlike(r"^[0-9._\-/]+$") | covered, 0)
+        .when((F.length(value) < 12) | ~value.rlike(r"\d"), None)
         .when(F.col("before").rlike(CREDENTIAL_WORDS[:-1] + r"""\w*["']?\s*[:=]+\s*["']?$)"""), 1)
         .when(F.col("before").rlike(HARMLESS_WORDS), 0)
     )
@@ -136,6 +158,9 @@ def judge_findings(found: DataFrame, forest: PipelineModel | None, threshold: fl
 
 def masked(text: Column | str, secrets: Column | str, mask: str = "[SECRET]") -> Column:
     """The text with every one of the values in the array ``secrets`` replaced;
-    longer values go first, so that none is cut apart by another."""
+    longer values go first, so that none is cut apart by another. Values of
+    fewer than 12 characters are replaced only where they are whole words."""
     values = F.array_sort(F.col(secrets) if isinstance(secrets, str) else secrets, lambda a, b: F.length(b) - F.length(a))
-    return F.aggregate(values, F.col(text) if isinstance(text, str) else text, lambda t, v: F.replace(t, v, F.lit(mask)))
+    whole = lambda v: F.concat(F.lit(r"(?<![A-Za-z0-9])\Q"), v, F.lit(r"\E(?![A-Za-z0-9])"))
+    replaced = lambda t, v: F.when(F.length(v) < 12, F.regexp_replace(t, whole(v), F.lit(mask))).otherwise(F.replace(t, v, F.lit(mask)))
+    return F.aggregate(values, F.col(text) if isinstance(text, str) else text, replaced)
