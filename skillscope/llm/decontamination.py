@@ -1,16 +1,11 @@
 """Benchmark passages inside documents, allowing for edits.
 
-Edit distance over words is hard to search for, Hamming distance is easy. The
-CGK embedding turns one into the other: a pointer walks over the words, each
-step writes the word under it and then moves on or stays by a random bit drawn
-for that word and step. Two texts that differ by an edit are out of step only
-briefly, because both walks draw the same bits and soon meet again. Sampling a
-few steps of the walk therefore gives equal keys for similar texts, and
-repeating this with other random bits finds nearly all of them.
-
-Windows as long as a benchmark item are cut from the documents wherever they
-share a run of words with it, which every passage within the edit limit does.
-Windows whose keys match an item's are compared with it by exact edit distance.
+An edit of a passage breaks only the few runs of words that it touches. So a
+passage within the edit limit still shares a known number of runs with its item,
+and they lie about as far apart as in the item: each inserted or deleted word
+shifts them by one. Every stretch of a document with that many runs in place is
+compared with the item by exact edit distance, so no passage is missed, however
+long the item is.
 """
 
 from __future__ import annotations
@@ -23,74 +18,47 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skillscope.llm.words import GOLDEN, mix, run_hashes, slices, word_hashes
+from skillscope.llm.words import run_hashes, slices, word_hashes
 
 #: Shortest item, in words, that can be told from an ordinary phrase.
 MIN_WORDS = 6
-#: Words in a row that a passage with up to a fifth of its words edited keeps.
+#: Words in a run. A passage with up to a fifth of its words edited keeps some runs of this size.
 SEED = 3
 
 
-def edit_distance_inside(item: np.ndarray, text: np.ndarray) -> int:
+def edits_by_end(item: np.ndarray, text: np.ndarray) -> np.ndarray:
     """Fewest word insertions, deletions and replacements that turn ``item``
-    into some stretch of ``text``."""
+    into a stretch of ``text``, for each place where the stretch can end."""
     places = np.arange(len(text) + 1)
     row = np.zeros(len(text) + 1, np.int64)
     for n, word in enumerate(item, 1):
         step = np.concatenate([[n], np.minimum(row[:-1] + (text != word), row[1:] + 1)])
         row = np.minimum.accumulate(step - places) + places
-    return int(row.min())
-
-
-def walk_keys(windows: np.ndarray, sizes: np.ndarray, repeats: int, samples: int) -> np.ndarray:
-    """Bit-sampling keys of the CGK embeddings of word windows (one per row,
-    padded with 0): a row of ``repeats`` keys for each. A window's size is part
-    of its keys."""
-    turns = mix(np.arange(1, repeats + 1, dtype=np.uint64) * GOLDEN)
-    steps = 2 * int(sizes.max())
-    seen = np.empty((steps, len(windows), repeats), np.uint64)
-    place = np.zeros((len(windows), repeats), np.int64)
-    padded = np.concatenate([windows, np.zeros((len(windows), 1), np.uint64)], axis=1)
-    rows = np.arange(len(windows))[:, None]
-    for step in range(steps):
-        word = padded[rows, place]
-        seen[step] = word
-        bit = mix(word ^ (turns + np.uint64(step))) & np.uint64(1)
-        place = np.minimum(place + bit.astype(np.int64), sizes[:, None])
-    keys = np.broadcast_to(turns, (len(windows), repeats)) + sizes[:, None].astype(np.uint64)
-    for sample in range(samples):
-        share = (mix(turns + np.uint64(sample)) >> np.uint64(11)).astype(float) / 2.0**53
-        at = (share[None, :] * 2 * sizes[:, None]).astype(np.int64)
-        keys = mix(keys * GOLDEN + seen[at, rows, np.arange(repeats)[None, :]])
-    return keys
+    return row
+
+
+def edit_distance_inside(item: np.ndarray, text: np.ndarray) -> int:
+    """Fewest edits that turn ``item`` into some stretch of ``text``."""
+    return int(edits_by_end(item, text).min())
 
 
 class ItemIndex:
-    """A bounded set of benchmark items with their word runs and walk keys."""
+    """A bounded set of benchmark items with their word runs."""
 
-    def __init__(self, ids: list, texts: list[str | None], min_words: int, repeats: int, samples: int):
+    def __init__(self, ids: list, texts: list[str | None], min_words: int):
         words, bounds, _ = word_hashes(pa.array(texts, pa.string()))
         kept = np.flatnonzero(np.diff(bounds) >= min_words)
         self.ids = [ids[i] for i in kept]
         self.words = [words[bounds[i] : bounds[i + 1]] for i in kept]
-        self.repeats, self.samples = repeats, samples
         self.sizes = np.array([len(w) for w in self.words], np.int64)
         if not len(kept):
             return
         joined, starts = np.concatenate(self.words), np.concatenate([[0], np.cumsum(self.sizes)])
         runs, first, item = run_hashes(joined, starts, SEED)
         order = np.argsort(runs, kind="stable")
-        self.runs, self.run_offset, self.run_size = runs[order], (first - starts[item])[order], self.sizes[item][order]
+        self.runs, self.run_offset, self.run_item = runs[order], (first - starts[item])[order], item[order]
         self.maybe = np.zeros(1 << 20, bool)
         self.maybe[runs >> np.uint64(44)] = True
-        keys = walk_keys(self._padded(joined, starts[:-1], self.sizes), self.sizes, repeats, samples).ravel()
-        order = np.argsort(keys, kind="stable")
-        self.keys, self.key_item = keys[order], np.repeat(np.arange(len(kept)), repeats)[order]
-
-    def _padded(self, words: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        places = starts[:, None] + np.arange(int(self.sizes.max()))
-        inside = places < (starts + sizes)[:, None]
-        return np.where(inside, words[np.minimum(places, len(words) - 1)], np.uint64(0))
 
     @staticmethod
     def _matches(table: np.ndarray, asked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -102,32 +70,45 @@ class ItemIndex:
 
     def find(self, words: np.ndarray, bounds: np.ndarray, similarity: float) -> dict[tuple[int, int], tuple[float, int]]:
         """For each text and item that match: the similarity and the place of
-        the window's first word."""
+        the passage's first word."""
         found: dict[tuple[int, int], tuple[float, int]] = {}
         runs, first, text = run_hashes(words, bounds, SEED)
         hit = np.flatnonzero(self.maybe[runs >> np.uint64(44)])
         which, entry = self._matches(self.runs, runs[hit])
         if not len(which):
             return found
-        hit, size = hit[which], self.run_size[entry]
-        begin = np.maximum(first[hit] - self.run_offset[entry], bounds[text[hit]])
-        cuts = np.unique(np.stack([begin, size, text[hit]]), axis=1)
-        for part in range(0, cuts.shape[1], 1024):
-            begin, size, owner = cuts[:, part : part + 1024]
-            inside = np.minimum(begin + size, bounds[owner + 1]) - begin
-            keys = walk_keys(self._padded(words, begin, inside), size, self.repeats, self.samples)
-            which, entry = self._matches(self.keys, keys.ravel())
-            pairs = np.unique(np.stack([which // self.repeats, self.key_item[entry]]), axis=1)
-            for window, item in pairs.T.tolist():
-                target, document = self.words[item], int(owner[window])
-                if (document, item) in found and found[document, item][0] == 1.0:
-                    continue
-                slack = int(len(target) * (1 - similarity)) + 1
-                start = max(int(begin[window]) - slack, int(bounds[document]))
-                end = min(int(begin[window]) + len(target) + slack, int(bounds[document + 1]))
-                alike = 1 - edit_distance_inside(target, words[start:end]) / len(target)
-                if alike >= similarity and alike > found.get((document, item), (0.0, 0))[0]:
-                    found[document, item] = (alike, int(begin[window] - bounds[document]))
+        hit = hit[which]
+        owner, item, offset = text[hit], self.run_item[entry], self.run_offset[entry]
+        begin = first[hit] - offset
+        order = np.lexsort((begin, item, owner))
+        owner, item, offset, begin = (x[order] for x in (owner, item, offset, begin))
+        # Enough runs must agree on where the passage begins, give or take the edits.
+        edits = np.floor(self.sizes * (1 - similarity) + 1e-9).astype(np.int64)
+        needed = np.maximum(self.sizes - SEED + 1 - SEED * edits, 1)
+        last = np.arange(len(begin)) + needed[item] - 1
+        low = np.flatnonzero(last < len(begin))
+        high = last[low]
+        fits = (owner[low] == owner[high]) & (item[low] == item[high]) & (begin[high] - begin[low] <= edits[item[low]])
+        low, high = low[fits], high[fits]
+        if not len(low):
+            return found
+        # Places that overlap are compared together.
+        apart = (owner[low[1:]] != owner[low[:-1]]) | (item[low[1:]] != item[low[:-1]]) | (begin[low[1:]] - begin[high[:-1]] > self.sizes[item[low[1:]]])
+        heads = np.concatenate([[0], np.flatnonzero(apart) + 1])
+        tails = np.append(heads[1:], len(low)) - 1
+        for i, j in zip(low[heads].tolist(), high[tails].tolist()):
+            document, number = int(owner[i]), int(item[i])
+            target, slack = self.words[number], int(edits[number])
+            start = max(int(begin[i]) - slack, int(bounds[document]))
+            end = min(int(begin[j]) + len(target) + slack, int(bounds[document + 1]))
+            distances = edits_by_end(target, words[start:end])
+            stop = int(distances.argmin())
+            alike = 1 - int(distances[stop]) / len(target)
+            if alike >= similarity and alike > found.get((document, number), (0.0, 0))[0]:
+                # The passage's earliest run tells best where it begins.
+                away = np.abs(begin[i : j + 1] + len(target) - start - stop)
+                place = int(begin[i + np.where(away <= 2 * slack, offset[i : j + 1], len(target) + away).argmin()])
+                found[document, number] = (alike, max(place - int(bounds[document]), 0))
         return found
 
 
@@ -140,8 +121,6 @@ def benchmark_passages(
     item_col: str = "item_id",
     item_text_col: str = "text",
     min_words: int = MIN_WORDS,
-    repeats: int = 24,
-    samples: int = 4,
     items_per_pass: int = 50_000,
 ) -> DataFrame:
     """Documents that hold a benchmark item, whole or with edits: ``id_col,
@@ -163,7 +142,7 @@ def benchmark_passages(
     for number in range(passes):
         part = items if passes == 1 else items.where(F.pmod(F.xxhash64("id", "text"), F.lit(passes)) == number)
         taken: pd.DataFrame = part.toPandas()
-        shared = spark.sparkContext.broadcast(ItemIndex(list(taken["id"]), list(taken["text"]), min_words, repeats, samples))
+        shared = spark.sparkContext.broadcast(ItemIndex(list(taken["id"]), list(taken["text"]), min_words))
 
         def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             index: ItemIndex = shared.value
