@@ -74,7 +74,8 @@ def place_rows(docs: DataFrame, capacities: list[float], size: str, block_rows:
     n-th old file by name counts as the old state of shard n.
 
     A few rows too large to cut evenly, at most ``len(capacities) / LARGE``,
-    are placed first; all others follow the cheapest flow.
+    are placed first, in their old file's own shard while it has room and else
+    in the emptiest; all others follow the cheapest flow.
     """
     rows = stored(
         docs.select(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"), F.expr(size).cast("long").alias("size")), "sizes"
@@ -85,7 +86,8 @@ def place_rows(docs: DataFrame, capacities: list[float], size: str, block_rows:
     limit = max(1, int(total * LARGE / len(capacities)))
     single = []
     for r in sorted(rows.where(F.col("size") > limit).collect(), key=lambda r: (-r["size"], r["file"], r["row"])):
-        shard = int(room.argmax())
+        own = names.index(r["file"])
+        shard = own if own < len(room) and room[own] >= r["size"] else int(room.argmax())
         room[shard] -= r["size"]
         files[r["file"]] -= r["size"]
         single.append((r["file"], r["row"], r["row"] + 1, shard))
