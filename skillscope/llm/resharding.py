@@ -77,8 +77,10 @@ def place_rows(docs: DataFrame, capacities: list[float], size: str, block_rows:
     are placed first, in their old file's own shard while it has room and else
     in the emptiest; all others follow the cheapest flow.
     """
+    # Every row needs a size, or it would be in no range.
+    planned = F.greatest(F.coalesce(F.expr(size).cast("long"), F.lit(1)), F.lit(1)).cast("long")
     rows = stored(
-        docs.select(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"), F.expr(size).cast("long").alias("size")), "sizes"
+        docs.select(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"), planned.alias("size")), "sizes"
     )
     files = {r["file"]: r["size"] for r in rows.groupBy("file").agg(F.sum("size").alias("size")).collect()}
     names, total = sorted(files), sum(files.values())
