@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skillscope.llm import (
-    decontamination, near_duplicates, packing, resharding, secret_scan, token_counts, toxicity, url_filter, vector_search, warc,
+    decontamination, near_duplicates, packing, periodic_runs, resharding, secret_scan, source_mixing, spelling_variants, token_counts, toxicity,
+    url_filter, vector_search, warc,
 )
 from skillscope.llm.tables import read_corpus, stored
 
@@ -97,3 +98,31 @@ def balanced_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def word_forms(docs: DataFrame) -> DataFrame:
+    """Spelling variants among the longer words of the documents."""
+    return spelling_variants.spelling_groups(stored(spelling_variants.count_words(docs), "words"))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Repetitive stretches of every document: their number, the one with the most
+    periods, and digests of all of them and of the text without them."""
+    found = periodic_runs.periodic_runs(docs)
+    more = lambda a, b: F.when(b["length"] * a["period"] > a["length"] * b["period"], b).otherwise(a)
+    line = lambda r: F.concat_ws(",", r["start"], r["length"], r["period"])
+    lines = F.concat_ws("", F.transform("runs", lambda r: F.concat(line(r), F.lit("\n"))))
+    return found.withColumn("most", F.aggregate("runs", F.get("runs", F.lit(0)), more)).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "most.*",
+        F.floor(1000 * F.col("most.length") / F.col("most.period")).alias("exponent_milli"),
+        F.sha2(lines.cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"),
+    )
+
+
+def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often a training mix repeats each document, so that sources have their
+    share of the words."""
+    return source_mixing.mix_sources(read_corpus(spark, tables_dir, "documents")).select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
