@@ -14,15 +14,18 @@ agree in a register with a probability equal to the similarity.
 Banding the registers finds candidates. Texts with equal shingles are merged
 first. The members of a bucket are then compared with a few pivots, which every
 bucket draws anew; this joins most copies of a text at little cost. Members that
-are still in different classes are compared with each other, in blocks that keep
-a large bucket from landing in one task. So every two texts that share a bucket
-are either compared or already in one class. Candidates that the sketches do not
-rule out are verified exactly on all their shingles.
+are still in different classes meet in blocks of bounded size, which take the
+shingles along. A block compares its texts on the spot, merges their classes as it
+goes and returns only the links that joined two of them, fewer than it has members.
+So every two texts that share a bucket are either compared or already in one class.
+Candidates that the sketches do not rule out are verified exactly on all their
+shingles.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -68,20 +71,30 @@ def sketch(hashes: np.ndarray, owner: np.ndarray, weights: np.ndarray, texts: in
     return first_shingle.reshape(texts, registers)
 
 
-def probability_jaccard(a: np.ndarray, wa: np.ndarray, b: np.ndarray, wb: np.ndarray) -> float:
-    """Exact probability Jaccard index of two weighted sets given as sorted
-    distinct keys and weights: the sum, over shared keys d, of
+def similarities(keys: np.ndarray, weights: np.ndarray, others: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """Exact probability Jaccard index of one weighted set with each of several,
+    all given as sorted distinct keys and weights: the sum, over shared keys d, of
     1 / sum over all keys e of max(a[e] / a[d], b[e] / b[d])."""
-    _, ia, ib = np.intersect1d(a, b, assume_unique=True, return_indices=True)
-    if not len(ia):
-        return 0.0
-    x, y = wa[ia].astype(float), wb[ib].astype(float)
-    order = np.argsort(x / y, kind="stable")
-    x, y = x[order], y[order]
+    theirs, their_weights = (np.concatenate(x) for x in zip(*others, strict=True))
+    owner = np.repeat(np.arange(len(others)), [len(k) for k, _ in others])
+    at = np.minimum(np.searchsorted(keys, theirs), len(keys) - 1)
+    shared = np.flatnonzero(keys[at] == theirs)
+    x, y, owner_of = weights[at[shared]], their_weights[shared], owner[shared]
+    order = np.lexsort((x / y, owner_of))
+    x, y, owner_of = x[order], y[order], owner_of[order]
+    summed = lambda values, groups: np.bincount(groups, values, len(others))
+    upto = lambda values, totals: np.cumsum(values) - (np.cumsum(totals) - totals)[owner_of]
     # Keys with a larger ratio count by their weight in a, the others by that in b.
-    from_a = (wa.sum() - x.sum()) + np.cumsum(x[::-1])[::-1]
-    from_b = (wb.sum() - y.sum()) + np.cumsum(y) - y
-    return float((1.0 / (from_a / x + from_b / y)).sum())
+    in_a, in_b = summed(x, owner_of), summed(y, owner_of)
+    from_a = weights.sum() - upto(x, in_a) + x
+    from_b = (summed(their_weights, owner) - in_b)[owner_of] + upto(y, in_b) - y
+    return summed(1.0 / (from_a / x + from_b / y), owner_of)
+
+
+def weighted_set(shingles: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct shingles of a text and their weights."""
+    keys, counts = np.unique(np.frombuffer(shingles, np.uint32), return_counts=True)
+    return keys, 1 + np.log(counts)
 
 
 def _sketches(shingle: int, registers: int, band: int):
@@ -104,6 +117,7 @@ def _sketches(shingle: int, registers: int, band: int):
                 yield pa.record_batch(
                     {
                         "id": part.column(0).take(pa.array(kept)),
+                        "digest": part.column(2).take(pa.array(kept)),
                         "same_a": same[0].view(np.int64),
                         "same_b": same[1].view(np.int64),
                         "bands": pa.ListArray.from_arrays(
@@ -116,19 +130,6 @@ def _sketches(shingle: int, registers: int, band: int):
     return run
 
 
-def _verified(threshold: float):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            linked = []
-            for left, right in zip(batch["left"], batch["right"], strict=True):
-                a, na = np.unique(np.frombuffer(left, np.uint32), return_counts=True)
-                b, nb = np.unique(np.frombuffer(right, np.uint32), return_counts=True)
-                linked.append(probability_jaccard(a, 1 + np.log(na), b, 1 + np.log(nb)) >= threshold)
-            yield batch.loc[linked, ["a", "b"]]
-
-    return run
-
-
 def _shingle_lists(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -139,7 +140,7 @@ def _shingle_lists(size: int):
                 hashes = (hashes[np.argsort(owner, kind="stable")] >> np.uint64(32)).astype(np.uint32)
                 cuts = np.concatenate([[0], np.cumsum(np.bincount(owner, minlength=len(part)))])
                 lists = [hashes[i:j].tobytes() for i, j in zip(cuts, cuts[1:])]
-                yield pa.record_batch({"id": part.column(0), "shingles": pa.array(lists, pa.binary())})
+                yield pa.record_batch({"unit": part.column(0), "shingles": pa.array(lists, pa.binary())})
 
     return run
 
@@ -150,39 +151,55 @@ def _agreement(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series([float((np.frombuffer(x, np.uint16) == np.frombuffer(y, np.uint16)).mean()) for x, y in zip(a, b, strict=True)])
 
 
-def _unlike_classes(likely: float):
-    """Pairs of each meeting that are in different classes and whose sketches
-    agree in a share of at least ``likely``. Rows come sorted by meeting."""
-
-    def pairs(table: pa.Table) -> Iterator[pa.RecordBatch]:
-        meeting, ids, label, block, own = (table.column(c).to_numpy() for c in ("meeting", "id", "label", "block", "own"))
-        bits = np.frombuffer(b"".join(table.column("bits").to_pylist()), np.uint16).reshape(len(ids), -1)
-        order = np.lexsort((label, meeting))
-        meeting, ids, label, block, own, bits = (x[order] for x in (meeting, ids, label, block, own, bits))
-        cuts = np.flatnonzero(np.diff(meeting, prepend=meeting[0] - 1, append=meeting[-1] - 1))
-        ends = np.repeat(cuts[1:], np.diff(cuts))
-        runs = np.flatnonzero(np.append((np.diff(meeting) != 0) | (np.diff(label) != 0), True)) + 1
-        others = runs[np.searchsorted(runs, np.arange(len(ids)), "right")]
-        for row in np.flatnonzero(others < ends):
-            rest = slice(others[row], ends[row])
-            agreed = (bits[rest] == bits[row]).mean(axis=1) >= likely
-            met = ids[rest][agreed & (own[row] | (block[rest] != block[row]))]
-            if len(met):
-                yield pa.record_batch({"a": np.minimum(met, ids[row]), "b": np.maximum(met, ids[row])})
+def _joined_classes(likely: float, threshold: float):
+    """Links between the classes that meet: for each meeting, ``a, b`` for any two
+    classes that a pair of similar texts joins, at most one fewer than there are
+    classes. Rows come sorted by meeting."""
+
+    def links(table: pa.Table) -> Iterator[tuple[int, int]]:
+        column = lambda name: table.column(name).to_numpy()
+        matrix = lambda name: np.frombuffer(b"".join(table.column(name).to_pylist()), np.uint16).reshape(len(table), -1)
+        bucket, label, block, own = (column(c) for c in ("bucket", "label", "block", "own"))
+        bits, shingles = matrix("bits"), table.column("shingles")
+        bands = table.column("bands").combine_chunks().flatten().to_numpy().reshape(len(table), -1)
+        sets = lru_cache(maxsize=None)(lambda i: weighted_set(shingles[i].as_py()))
+        group = label.copy()
+        for row in range(len(table) - 1):
+            rest = row + 1 + np.flatnonzero((group[row + 1 :] != group[row]) & (own[row] | (block[row + 1 :] != block[row])))
+            agreed = (bits[rest] == bits[row]).mean(axis=1)
+            rest, agreed = rest[agreed >= likely], agreed[agreed >= likely]
+            # Texts that share several buckets are compared in the first of them.
+            same = bands[rest] == bands[row]
+            here = bands[row][same.argmax(axis=1)] == bucket[row] if len(rest) else np.zeros(0, bool)
+            rest, few = rest[here][np.argsort(-agreed[here], kind="stable")], 4
+            while len(rest):
+                alike = similarities(*sets(row), [sets(int(i)) for i in rest[:few]]) >= threshold
+                for other in rest[:few][alike].tolist():
+                    if group[other] != group[row]:
+                        yield label[row], label[other]
+                        group[group == group[other]] = group[row]
+                rest, few = rest[few:], few * 4
+                rest = rest[group[rest] != group[row]]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
+
+        def settle() -> Iterator[pa.RecordBatch]:
+            table = pa.Table.from_batches(held)
+            held.clear()
+            found = np.array(list(links(table)), np.int64).reshape(-1, 2)
+            yield pa.record_batch({"a": found.min(axis=1), "b": found.max(axis=1)})
+
         for batch in batches:
-            if not len(batch):
-                continue
-            meeting = batch.column(0).to_numpy()
-            last = int(np.searchsorted(meeting, meeting[-1]))
-            if last or (held and held[-1].column(0)[-1].as_py() != meeting[0]):
-                yield from pairs(pa.Table.from_batches([*held, batch.slice(0, last)]))
-                held = []
-            held.append(batch.slice(last))
+            while len(batch):
+                meeting = batch.column(0).to_numpy()
+                if held and held[0].column(0)[0].as_py() != meeting[0]:
+                    yield from settle()
+                end = int(np.searchsorted(meeting, meeting[0], "right"))
+                held.append(batch.slice(0, end))
+                batch = batch.slice(end)
         if held:
-            yield from pairs(pa.Table.from_batches(held))
+            yield from settle()
 
     return run
 
@@ -207,20 +224,14 @@ def connected(links: DataFrame) -> DataFrame:
     return edges.select(F.col("a").alias("id"), F.col("b").alias("label")) if labels is None else stored(labels, "components")
 
 
-def _verified_links(rows: DataFrame, pairs: DataFrame, shingle: int, threshold: float) -> DataFrame:
-    """Those of the stored ``pairs`` whose texts are similar enough."""
-    wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "wanted")
-    lists = stored(
-        rows.join(wanted, "id", "left_semi").mapInArrow(_shingle_lists(shingle), "id long, shingles binary")
-        .groupBy("id").agg(F.max("shingles").alias("shingles")),
-        "shingles",
-    )
-    return (
-        pairs.join(lists.select(F.col("id").alias("a"), F.col("shingles").alias("left")), "a")
-        .join(lists.select(F.col("id").alias("b"), F.col("shingles").alias("right")), "b")
-        .select("left", "right", "a", "b")
-        .mapInPandas(_verified(threshold), "a long, b long")
-    )
+def _similar(threshold: float):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            pairs = zip(batch.column("left"), batch.column("right"), strict=True)
+            alike = [similarities(*weighted_set(a.as_py()), [weighted_set(b.as_py())])[0] >= threshold for a, b in pairs]
+            yield batch.select(["a", "b"]).filter(pa.array(alike, pa.bool_()))
+
+    return run
 
 
 def near_duplicate_classes(
@@ -232,78 +243,83 @@ def near_duplicate_classes(
     registers: int = 64,
     band: int = 4,
     pivots: int = 4,
-    block_rows: int = 1024,
+    block_bytes: int = 4 << 20,
 ) -> DataFrame:
     """Group documents whose probability Jaccard similarity is at least
     ``threshold``, directly or through others.
 
-    Returns one row per id: ``id_col``, ``class_id`` (the smallest id of the
-    class) and ``class_size``. With 64 registers in bands of 4, a pair at the
-    threshold shares a bucket with a probability of 0.9998.
+    Returns one row per id: ``id_col, class_id`` (the smallest id of the class)
+    and ``class_size``. With 64 registers in bands of 4, a pair at the threshold
+    shares a bucket with a probability of 0.9998.
 
     Null and empty texts, and texts without any word, are classes of their
     own. A repeated id counts as one document holding all its texts. Rows with
-    a null id are left out. Other columns are ignored.
+    a null id are left out. Other columns are ignored. An empty table gives an
+    empty result.
     """
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id is not null")
+    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id is not null").withColumn("digest", F.xxhash64("text"))
     sketches = stored(
-        rows.mapInArrow(_sketches(shingle, registers, band), "id long, same_a long, same_b long, bands array<long>, bits binary"),
-        "sketches",
+        rows.mapInArrow(_sketches(shingle, registers, band), "id long, digest long, same_a long, same_b long, bands array<long>, bits binary"), "sketches"
     )
     # Equal shingles and counts: one text stands for all its copies.
-    texts = stored(
-        sketches.groupBy("same_a", "same_b").agg(F.min(F.struct("id", "bands", "bits")).alias("one")).select("same_a", "same_b", "one.*"),
-        "texts",
-    )
-    copies = (
-        sketches.select("same_a", "same_b", F.col("id").alias("a"))
-        .join(texts.select("same_a", "same_b", F.col("id").alias("b")), ["same_a", "same_b"])
-        .select("a", "b")
-        .where("a <> b")
-    )
-    members = texts.select("id", F.explode("bands").alias("bucket"))
-    chosen = [F.min(F.struct(F.xxhash64("bucket", "id", F.lit(k)).alias("h"), "id")).alias(f"p{k}") for k in range(pivots)]
-    crowded = members.groupBy("bucket").agg(F.count("*").alias("n"), *chosen).where("n > 1")
-    crowded = crowded.select("bucket", "n", F.array_distinct(F.array(*[f"p{k}.id" for k in range(pivots)])).alias("pivots"))
-    shared = stored(members.join(crowded, "bucket"), "shared")
-    met = shared.select("id", F.explode("pivots").alias("pivot")).where("id <> pivot")
-    met = met.select(F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b")).distinct()
+    texts = sketches.groupBy("same_a", "same_b").agg(F.min(F.struct("id", "digest", "bands", "bits")).alias("one"))
+    texts = stored(texts.select("same_a", "same_b", "one.*", F.monotonically_increasing_id().alias("unit")), "texts")
+    members = stored(sketches.join(texts.select("same_a", "same_b", "unit"), ["same_a", "same_b"]).select("id", "unit"), "members")
+    firsts = members.groupBy("id").agg(F.min("unit").alias("unit"), F.max("unit").alias("last"))
+    several = firsts.where("unit <> last").select("id", F.col("unit").alias("a"))
+    same_id = members.join(several, "id").where("a <> unit").select("a", F.col("unit").alias("b"))
+
+    def shingles_of(units: DataFrame) -> DataFrame:
+        """The shingles of some texts."""
+        wanted = stored(units.join(texts, "unit").select("id", "digest", "unit"), "wanted")
+        found = rows.join(wanted, ["id", "digest"]).select("unit", "text").mapInArrow(_shingle_lists(shingle), "unit long, shingles binary")
+        return stored(found.groupBy("unit").agg(F.first("shingles").alias("shingles")), "shingles")
+
+    buckets = texts.select("unit", F.explode("bands").alias("bucket"))
+    chosen = [F.min(F.struct(F.xxhash64("bucket", "unit", F.lit(k)).alias("h"), "unit")).alias(f"p{k}") for k in range(pivots)]
+    crowded = buckets.groupBy("bucket").agg(F.count("*").alias("n"), *chosen).where("n > 1")
+    crowded = crowded.select("bucket", "n", F.array_distinct(F.array(*[f"p{k}.unit" for k in range(pivots)])).alias("pivots"))
+    shared = stored(buckets.join(crowded, "bucket"), "shared")
+    met = shared.select("unit", F.explode("pivots").alias("pivot")).where("unit <> pivot")
+    met = met.select(F.least("unit", "pivot").alias("a"), F.greatest("unit", "pivot").alias("b")).distinct()
     likely = threshold - 4 * (threshold * (1 - threshold) / registers) ** 0.5
-    pairs = (
-        met.join(texts.select(F.col("id").alias("a"), F.col("bits").alias("bits_a")), "a")
-        .join(texts.select(F.col("id").alias("b"), F.col("bits").alias("bits_b")), "b")
-        .where(_agreement("bits_a", "bits_b") >= likely)
-        .select("a", "b")
-    )
-    classes = connected(copies.unionByName(_verified_links(rows, stored(pairs, "pairs"), shingle, threshold)))
+    side = lambda df, name, value, new: df.select(F.col("unit").alias(name), F.col(value).alias(new))
+    pairs = met.join(side(texts, "a", "bits", "bits_a"), "a").join(side(texts, "b", "bits", "bits_b"), "b")
+    pairs = stored(pairs.where(_agreement("bits_a", "bits_b") >= likely).select("a", "b"), "pairs")
+    lists = shingles_of(pairs.select(F.explode(F.array("a", "b")).alias("unit")).distinct())
+    checked = pairs.join(side(lists, "a", "shingles", "left"), "a").join(side(lists, "b", "shingles", "right"), "b")
+    classes = connected(same_id.unionByName(checked.select("left", "right", "a", "b").mapInArrow(_similar(threshold), "a long, b long")))
 
     # All pairs with a pivot are settled; the other members may still belong together.
-    others = shared.where("n > size(pivots) + 1 and not array_contains(pivots, id)").select("bucket", "id")
-    others = stored(others.join(classes, "id", "left").select("bucket", "id", F.coalesce("label", "id").alias("label")), "others")
-    apart = others.groupBy("bucket").agg(F.ceil(F.count("*") / block_rows).alias("blocks"), F.min("label").alias("low"), F.max("label").alias("high"))
-    placed = others.join(apart.where("low <> high"), "bucket").withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
-    meetings = placed.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).select(
-        F.xxhash64("bucket", F.least("block", "other"), F.greatest("block", "other")).alias("meeting"),
-        "id", "label", "block", (F.col("block") == F.col("other")).alias("own"),
-    )
-    pairs = stored(
-        meetings.join(texts.select("id", "bits"), "id").select("meeting", "id", "label", "block", "own", "bits")
-        .repartition("meeting").sortWithinPartitions("meeting")
-        .mapInArrow(_unlike_classes(likely), "a long, b long").distinct(),
-        "pairs",
-    )
-    if not pairs.isEmpty():
-        label = lambda side: classes.select(F.col("id").alias(side), F.col("label").alias(f"label_{side}"))
-        links = _verified_links(rows, pairs, shingle, threshold).join(label("a"), "a", "left").join(label("b"), "b", "left")
-        links = stored(links.select(F.coalesce("label_a", "a").alias("a"), F.coalesce("label_b", "b").alias("b")).distinct(), "joined")
-        joined = connected(links).withColumnsRenamed({"id": "old", "label": "new"})
+    others = shared.where("n > size(pivots) + 1 and not array_contains(pivots, unit)").select("bucket", "unit")
+    others = stored(others.join(classes.withColumnRenamed("id", "unit"), "unit", "left").select("bucket", "unit", F.coalesce("label", "unit").alias("label")), "others")
+    apart = others.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.min_by("label", F.xxhash64("unit", "bucket")).alias("usual"))
+    apart = stored(others.join(apart.where("low <> high").select("bucket", "usual"), "bucket"), "apart")
+    if not apart.isEmpty():
+        lists = shingles_of(apart.select("unit").distinct())
+        # Blocks of bounded size meet in pairs. Those of the bucket's usual class need not meet each other.
+        sized = apart.join(lists.select("unit", (F.octet_length("shingles") + 300).alias("bytes")), "unit").withColumn("common", F.col("label") == F.col("usual"))
+        blocks = lambda common: F.ceil(F.sum(F.when(F.col("common") == common, F.col("bytes")).otherwise(0)) / block_bytes).cast("int")
+        counts = sized.groupBy("bucket").agg(blocks(True).alias("usual_blocks"), blocks(False).alias("other_blocks"))
+        place = lambda n: F.pmod(F.xxhash64("unit"), F.col(n)).cast("int")
+        placed = sized.join(counts, "bucket").withColumn("block", F.when(F.col("common"), place("usual_blocks") + F.col("other_blocks")).otherwise(place("other_blocks")))
+        last = F.when(F.col("common"), F.col("other_blocks") - 1).otherwise(F.col("usual_blocks") + F.col("other_blocks") - 1)
+        meetings = placed.withColumn("other", F.explode(F.sequence(F.lit(0), last))).select(
+            F.xxhash64("bucket", F.least("block", "other"), F.greatest("block", "other")).alias("meeting"),
+            "bucket", "unit", "label", "block", (F.col("block") == F.col("other")).alias("own"),
+        )
+        meetings = meetings.join(texts.select("unit", "bits", "bands"), "unit").join(lists, "unit").select("meeting", "bucket", "label", "block", "own", "bits", "bands", "shingles")
+        links = meetings.repartition("meeting").sortWithinPartitions("meeting", "bucket").mapInArrow(_joined_classes(likely, threshold), "a long, b long")
+        joined = connected(links)
         # A text without a class so far is a class of its own.
-        alone = links.select(F.explode(F.array("a", "b")).alias("id")).distinct().join(classes, "id", "left_anti")
-        classes = classes.unionByName(alone.withColumn("label", F.col("id")))
-        classes = stored(classes.join(joined, classes["label"] == joined["old"], "left").select("id", F.coalesce("new", "label").alias("label")), "classes")
-    sizes = classes.groupBy("label").agg(F.count("*").alias("class_size"))
-    grouped = classes.join(sizes, "label")
+        known = classes.select(F.col("id").alias("unit"), "label")
+        alone = joined.select(F.col("id").alias("unit")).join(known, "unit", "left_anti").withColumn("label", F.col("unit"))
+        moved = joined.select(F.col("id").alias("label"), F.col("label").alias("new"))
+        classes = stored(known.unionByName(alone).join(moved, "label", "left").select(F.col("unit").alias("id"), F.coalesce("new", "label").alias("label")), "classes")
+    grouped = firsts.select("id", "unit").join(classes.withColumnRenamed("id", "unit"), "unit", "left").select("id", F.coalesce("label", "unit").alias("label"))
+    grouped = stored(grouped, "grouped")
+    sizes = grouped.groupBy("label").agg(F.min("id").alias("class_id"), F.count("*").alias("class_size")).where("class_size > 1")
     return (
-        rows.select("id").distinct().join(grouped, "id", "left")
-        .select(F.col("id").alias(id_col), F.coalesce("label", "id").alias("class_id"), F.coalesce("class_size", F.lit(1)).alias("class_size"))
+        rows.select("id").distinct().join(grouped.join(sizes, "label"), "id", "left")
+        .select(F.col("id").alias(id_col), F.coalesce("class_id", "id").alias("class_id"), F.coalesce("class_size", F.lit(1)).alias("class_size"))
     )

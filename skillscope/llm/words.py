@@ -1,13 +1,15 @@
 """Words and word shingles of many texts at once, as 64-bit hashes.
 
-A word is a run of letters, digits and non-ASCII characters, in lower case;
-ASCII punctuation and white space separate words. Hashes are computed with
-numpy over the UTF-8 bytes of a whole Arrow column, so no Python code runs per
-word or per text. Arithmetic is modulo 2**64.
+A word is a run of letters, digits and marks, in lower case. White space,
+punctuation and symbols of any script separate words, and in scripts that write no
+spaces every character is a word. Hashes are computed with numpy over the UTF-8
+bytes of a whole Arrow column, so no Python code runs per word or per text.
+Arithmetic is modulo 2**64.
 """
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterator
 
 import numpy as np
@@ -48,6 +50,31 @@ def piece_hashes(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
 _IS_WORD = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
 _BYTE = np.where(_IS_WORD, mix(np.arange(1, 257, dtype=np.uint64) * GOLDEN), np.uint64(0))
 
+#: Of the characters with codes below 2**16: those that separate words, and those of scripts without spaces
+#: (Thai and Lao, Burmese, Khmer, Japanese and Chinese).
+_SEPARATES = np.array([unicodedata.category(chr(c))[0] in "PSZ" for c in range(1 << 16)])
+_UNSPACED = np.zeros(1 << 16, bool)
+for _low, _high in ((0x0E00, 0x0EFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x3040, 0x30FF), (0x31F0, 0x31FF), (0x3400, 0x9FFF), (0xF900, 0xFAFF), (0xFF66, 0xFF9F)):
+    _UNSPACED[_low : _high + 1] = True
+#: First bytes of the characters from U+0080 to U+00BF and from U+0800 to U+FFFF.
+_LEADS = np.isin(np.arange(256), [0xC2, *range(0xE0, 0xF0)])
+
+
+def _split_scripts(raw: np.ndarray, inside: np.ndarray) -> np.ndarray:
+    """Take separators beyond ASCII out of ``inside``, the bytes that belong to
+    words, and return where the characters of scripts without spaces begin and
+    end."""
+    at = np.flatnonzero(_LEADS[raw])
+    if not len(at):
+        return at
+    size = np.where(raw[at] == 0xC2, 2, 3)
+    code = np.where(size == 2, raw[at + 1], ((raw[at] & 15).astype(np.int64) << 12) | ((raw[at + 1] & 63).astype(np.int64) << 6) | (raw[at + size - 1] & 63))
+    apart = _SEPARATES[code]
+    for k in range(3):
+        inside[at[apart & (size > k)] + k] = False
+    alone = at[_UNSPACED[code] & ~apart]
+    return np.union1d(alone, alone + 3)
+
 
 def slices(texts: pa.Array | pa.ChunkedArray, max_bytes: int = 1 << 17, max_rows: int = 2000) -> Iterator[tuple[int, int]]:
     """Row ranges of a string column holding about ``max_bytes`` each, so that
@@ -79,9 +106,11 @@ def word_hashes(texts: pa.Array, stem: int = 0) -> tuple[np.ndarray, np.ndarray,
     raw = np.frombuffer(data, np.uint8, last)[first:]
     at = at - first
     inside = _IS_WORD[raw]
+    cuts = _split_scripts(raw, inside)
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
-    heads = at[:-1][at[:-1] < len(raw)]
+    heads = np.concatenate([at[:-1], cuts])
+    heads = heads[heads < len(raw)]
     begins[heads] = inside[heads]
     starts = np.flatnonzero(begins)
     if not len(starts):
@@ -91,7 +120,7 @@ def word_hashes(texts: pa.Array, stem: int = 0) -> tuple[np.ndarray, np.ndarray,
     # where it would stand if its word came first.
     powers, back = _place_values(len(raw))
     terms = np.zeros(len(raw) + 1, np.uint64)
-    np.multiply(_BYTE[raw], powers[: len(raw)], out=terms[:-1])
+    np.multiply(_BYTE[raw] * inside, powers[: len(raw)], out=terms[:-1])
     back = back[starts]
     bounds = np.searchsorted(starts, at)
     whole = mix(np.add.reduceat(terms, starts) * back)
