@@ -5,7 +5,9 @@ passage within the edit limit still shares a known number of runs with its item,
 and they lie about as far apart as in the item: each inserted or deleted word
 shifts them by one. Every stretch of a document with that many runs in place is
 compared with the item by exact edit distance, so no passage is missed, however
-long the item is.
+long the item is. Items that repeat the same few words share too many runs with
+texts of that kind; they are compared with all of a text that holds one of their
+runs.
 """
 
 from __future__ import annotations
@@ -20,10 +22,12 @@ from pyspark.sql import functions as F
 
 from skillscope.llm.words import run_hashes, slices, word_hashes
 
-#: Shortest item, in words, that can be told from an ordinary phrase.
-MIN_WORDS = 6
 #: Words in a run. A passage with up to a fifth of its words edited keeps some runs of this size.
 SEED = 3
+#: Shortest item, in words, that edits leave recognisable. Shorter ones must be found word for word.
+EDITED_WORDS = 6
+#: How often an item may hold the same run before it is compared with whole texts.
+REPEATS = 4
 
 
 def edits_by_end(item: np.ndarray, text: np.ndarray) -> np.ndarray:
@@ -55,6 +59,13 @@ class ItemIndex:
             return
         joined, starts = np.concatenate(self.words), np.concatenate([[0], np.cumsum(self.sizes)])
         runs, first, item = run_hashes(joined, starts, SEED)
+        # Of a repetitive item, each run is kept once, to tell which texts may hold it.
+        _, each, count = np.unique(np.stack([item.astype(np.uint64), runs]), axis=1, return_index=True, return_counts=True)
+        self.repetitive = np.zeros(len(kept), bool)
+        self.repetitive[item[each[count > REPEATS]]] = True
+        kept_runs = ~self.repetitive[item]
+        kept_runs[each] = True
+        runs, first, item = runs[kept_runs], first[kept_runs], item[kept_runs]
         order = np.argsort(runs, kind="stable")
         self.runs, self.run_offset, self.run_item = runs[order], (first - starts[item])[order], item[order]
         self.maybe = np.zeros(1 << 20, bool)
@@ -79,11 +90,23 @@ class ItemIndex:
             return found
         hit = hit[which]
         owner, item, offset = text[hit], self.run_item[entry], self.run_offset[entry]
+        whole = self.repetitive[item]
+        for document, number in np.unique(np.stack([owner[whole], item[whole]], axis=1), axis=0).tolist():
+            target, content = self.words[number], words[bounds[document] : bounds[document + 1]]
+            distances = edits_by_end(target, content)
+            stop = int(distances.argmin())
+            if (alike := 1 - int(distances[stop]) / len(target)) >= similarity:
+                start = max(stop - 2 * len(target), 0)
+                length = int(edits_by_end(target[::-1], content[start:stop][::-1])[::-1].argmin())
+                found[document, number] = (alike, start + length)
+        owner, item, offset, hit = owner[~whole], item[~whole], offset[~whole], hit[~whole]
+        if not len(hit):
+            return found
         begin = first[hit] - offset
         order = np.lexsort((begin, item, owner))
         owner, item, offset, begin = (x[order] for x in (owner, item, offset, begin))
         # Enough runs must agree on where the passage begins, give or take the edits.
-        edits = np.floor(self.sizes * (1 - similarity) + 1e-9).astype(np.int64)
+        edits = np.floor(self.sizes * (1 - similarity) + 1e-9).astype(np.int64) * (self.sizes >= EDITED_WORDS)
         needed = np.maximum(self.sizes - SEED + 1 - SEED * edits, 1)
         last = np.arange(len(begin)) + needed[item] - 1
         low = np.flatnonzero(last < len(begin))
@@ -104,7 +127,7 @@ class ItemIndex:
             distances = edits_by_end(target, words[start:end])
             stop = int(distances.argmin())
             alike = 1 - int(distances[stop]) / len(target)
-            if alike >= similarity and alike > found.get((document, number), (0.0, 0))[0]:
+            if distances[stop] <= slack and alike > found.get((document, number), (0.0, 0))[0]:
                 # The passage's earliest run tells best where it begins.
                 away = np.abs(begin[i : j + 1] + len(target) - start - stop)
                 place = int(begin[i + np.where(away <= 2 * slack, offset[i : j + 1], len(target) + away).argmin()])
@@ -120,16 +143,18 @@ def benchmark_passages(
     text_col: str = "text",
     item_col: str = "item_id",
     item_text_col: str = "text",
-    min_words: int = MIN_WORDS,
+    min_words: int = SEED,
     items_per_pass: int = 50_000,
 ) -> DataFrame:
     """Documents that hold a benchmark item, whole or with edits: ``id_col,
     item_col, similarity, first_word``, one row per document row and item.
 
     Similarity is one minus the edit distance over words divided by the item's
-    length. Case and punctuation don't count. Items of fewer than ``min_words``
-    words, null and empty ones match nothing, and neither do null and empty
-    documents. Equal items are each reported. The documents are read once for
+    length. Case and punctuation don't count. Items of fewer than
+    :data:`EDITED_WORDS` words must be found word for word; those of fewer than
+    ``min_words``, null and empty ones match nothing, and neither do null and empty
+    documents. Other columns are ignored, and an empty table on either side gives an
+    empty result. Equal items are each reported. The documents are read once for
     every ``items_per_pass`` items, which bounds what a task holds.
     """
     spark = docs.sparkSession

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -22,6 +23,8 @@ from pyspark.sql import functions as F
 
 #: How the vocabulary splits text before merging bytes.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+#: Runs of white space that are too long for the pattern, up to what it would take as one piece.
+_LONG_BLANK = re.compile(r"\s{100000,}(?=\s\S|\Z)")
 #: Lengths summed by one window group.
 _STRIDE = 4096
 
@@ -34,6 +37,15 @@ def rank_encoding(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
 
+def encoded_length(encoding: tiktoken.Encoding, text: str) -> int:
+    """Number of tokens of a text."""
+    total = start = 0
+    for blank in _LONG_BLANK.finditer(text) if len(text) >= 100_000 else ():
+        total += len(encoding.encode_ordinary(text[start : blank.start()])) + len(encoding._encode_single_piece(blank[0]))
+        start = blank.end()
+    return total + len(encoding.encode_ordinary(text[start:]))
+
+
 def length_histogram(docs: DataFrame, vocabulary: str | None = None, text_col: str = "text") -> DataFrame:
     """How many documents have each encoded length: ``tokens, documents``.
 
@@ -46,7 +58,7 @@ def length_histogram(docs: DataFrame, vocabulary: str | None = None, text_col: s
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = rank_encoding(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
         for batch in batches:
-            lengths = [len(encoding.encode_ordinary(text.as_py() or "")) for text in batch.column(0)]
+            lengths = [encoded_length(encoding, text.as_py() or "") for text in batch.column(0)]
             tokens, documents = np.unique(np.array(lengths, np.int64), return_counts=True)
             yield pa.record_batch({"tokens": tokens, "documents": documents.astype(np.int64)})
 
