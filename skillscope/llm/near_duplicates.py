@@ -34,7 +34,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from skillscope.llm.tables import stored
+from skillscope.llm.tables import sent_if_small, stored
 from skillscope.llm.words import GOLDEN, mix, shingle_hashes, slices, word_hashes
 
 
@@ -272,7 +272,7 @@ def near_duplicate_classes(
     def shingles_of(units: DataFrame) -> DataFrame:
         """The shingles of some texts."""
         wanted = stored(units.join(texts, "unit").select("id", "digest", "unit"), "wanted")
-        found = rows.join(wanted, ["id", "digest"]).select("unit", "text").mapInArrow(_shingle_lists(shingle), "unit long, shingles binary")
+        found = rows.join(sent_if_small(wanted), ["id", "digest"]).select("unit", "text").mapInArrow(_shingle_lists(shingle), "unit long, shingles binary")
         return stored(found.groupBy("unit").agg(F.first("shingles").alias("shingles")), "shingles")
 
     buckets = texts.select("unit", F.explode("bands").alias("bucket"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skillscope.sources.versioned import job_dir
 
@@ -19,3 +20,10 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = job_dir(df.sparkSession, "llm", name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def sent_if_small(table: DataFrame, most_rows: int = 1_000_000) -> DataFrame:
+    """Let joins copy a stored table of a few numbers a row to every executor while
+    it has at most ``most_rows``. Counting reads only the files' footers. A larger
+    table is joined by shuffling both sides."""
+    return F.broadcast(table) if table.count() <= most_rows else table
