@@ -18,14 +18,19 @@ from skillscope.operators import (
     crawl,
     deadlines,
     employers,
+    forecast,
     graph,
     leaderboard,
     learning,
     mentions,
     mining,
+    rivals,
     search,
+    similar_skills,
     similarity,
     sketches,
+    survival,
+    titles,
     trends,
 )
 from skillscope.operators import current as versions
@@ -33,7 +38,7 @@ from skillscope.plans import accounts as account_jobs
 from skillscope.plans import postings as posting_jobs
 from skillscope.plans import profile
 from skillscope.sources.tables import read_table, table_path
-from skillscope.sources.versioned import VersionedTable, job_dir
+from skillscope.sources.versioned import VersionedTable, job_dir, work_dir
 
 AS_OF = "2024-06-15 12:00:00"
 AS_OF_DAY = "2024-06-15"
@@ -317,3 +322,38 @@ def hard_to_fill_skills(spark: SparkSession, tables_dir: str) -> DataFrame:
 def company_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Skill mix and closing-date habits of every company."""
     return employers.company_profiles(current(spark, tables_dir))
+
+
+def missing_title_skills(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Skills that titles name but skill lists lack."""
+    work_dir(spark)
+    return titles.missing_title_skills(current(spark, tables_dir).select("posting_id", "job_title", "skill_stacks").checkpoint())
+
+
+def similar_companies(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """For every company, those that ask for the most similar skills."""
+    work_dir(spark)
+    return rivals.similar_companies(current(spark, tables_dir), k)
+
+
+def skill_demand_forecast(spark: SparkSession, tables_dir: str, as_of: str = "2024-10-01", months: int = 3) -> DataFrame:
+    """Write the forecast of every skill's demand, and the errors that its methods
+    made on the months before, and return the forecast."""
+    records = postings(spark, tables_dir)
+    errors = publish(spark, "skill_demand_forecast_errors", forecast.held_out_errors(records, as_of, months))
+    return publish(spark, "skill_demand_forecast", forecast.skill_demand_forecast(records, errors, as_of, months))
+
+
+def skill_similarity_search(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """Write skill vectors with their nearest neighbours, and a check of the vectors
+    on held-out postings, and return the neighbours."""
+    work_dir(spark)
+    stacks = current(spark, tables_dir).select("posting_id", "skill_stacks").checkpoint()
+    publish(spark, "skill_vector_check", similar_skills.held_out_cosines(stacks))
+    vectors = publish(spark, "skill_vectors", similar_skills.skill_vectors(stacks))
+    return publish(spark, "skill_neighbours", similar_skills.similar_skills(vectors, k))
+
+
+def posting_survival(spark: SparkSession, tables_dir: str, as_of: str = AS_OF_DAY) -> DataFrame:
+    """Per skill, the share of postings still open after each number of days."""
+    return survival.posting_survival(current(spark, tables_dir), as_of)
