@@ -1,6 +1,9 @@
 """Training sequences packed from documents that resemble each other.
 
-Documents are dealt into shards of bounded size. Each shard builds a BM25
+Documents are dealt into shards of bounded size, those that share rare words into
+the same one. To that end, every document names a few of its words, chosen by their
+hash, and goes where the rarest of them goes that some other documents name as well. So
+related documents meet however large the corpus is. Each shard builds a BM25
 inverted index over the words of its documents. A sequence starts with an
 unused document, which asks the index for its nearest unused neighbours, and
 these fill the sequence one after another. What does not fit starts the next
@@ -21,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from skillscope.llm.tables import sent_if_small, stored
 from skillscope.llm.words import GOLDEN, mix, piece_hashes, slices, word_hashes
 
 
@@ -231,6 +235,51 @@ def fill_sequences(lengths: list[int], index: LexicalIndex, window: int) -> Iter
             queue = near[np.argsort(scores[near], kind="stable")].tolist()
 
 
+#: Documents that make a group worth its own place.
+FEW = 4
+
+
+def _named_words(count: int):
+    """The ``count`` words of each text with the smallest hashes."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, end in slices(batch.column(0)):
+                part = batch.slice(start, end - start)
+                words, bounds, _ = word_hashes(part.column(0))
+                sizes = np.diff(bounds)
+                owner = np.repeat(np.arange(len(part)), sizes)
+                # The smallest are among those below a limit that leaves several times as many.
+                low = np.flatnonzero(words / 2.0**64 * sizes[owner] <= 8 * count)
+                order = low[np.lexsort((words[low], owner[low]))]
+                new = np.ones(len(order), bool)
+                new[1:] = (np.diff(owner[order]) != 0) | (words[order][1:] != words[order][:-1])
+                order = order[new]
+                first = np.searchsorted(owner[order], owner[order])
+                order = order[np.arange(len(order)) - first < count]
+                rows = pa.array(owner[order])
+                yield pa.record_batch([*(c.take(rows) for c in part.columns[1:]), pa.array(words[order].view(np.int64))], [*part.schema.names[1:], "word"])
+
+    return run
+
+
+def related_documents(rows: DataFrame, part_bytes: int, words: int = 16) -> DataFrame:
+    """Group rows of ``id, digest, text`` by the rarest named word that they share
+    with others: ``id, digest, word, parts``. Words whose documents hold
+    more than ``part_bytes`` are spread over several parts."""
+    kind = rows.schema["id"].dataType.simpleString()
+    named = rows.select("text", "id", "digest", F.octet_length("text").alias("bytes"))
+    named = stored(named.mapInArrow(_named_words(words), f"id {kind}, digest long, bytes int, word long"), "named")
+    common = named.groupBy("word").agg(F.count("*").alias("n")).where("n > 1")
+    size = F.sum("bytes") / F.size(F.collect_set("word"))  # of all rows of this id and text
+    # The rarest of those that enough documents name, or else the most common one.
+    order = F.struct(F.when(F.col("n") >= FEW, F.col("n")).otherwise(2**62 - F.col("n")), "word")
+    chosen = named.join(common, "word").groupBy("id", "digest").agg(F.min(order)["word"].alias("word"), size.alias("bytes"))
+    chosen = stored(chosen, "chosen")
+    parts = chosen.groupBy("word").agg(F.ceil(F.sum("bytes") / part_bytes).cast("int").alias("parts"))
+    return stored(chosen.join(parts, "word").select("id", "digest", "word", "parts"), "places")
+
+
 def pack_documents(
     docs: DataFrame,
     window: int = 2048,
@@ -238,7 +287,7 @@ def pack_documents(
     vocabulary: str | None = None,
     id_col: str = "doc_id",
     text_col: str = "text",
-    shard_bytes: int = 8 << 20,
+    shard_bytes: int = 6 << 20,
 ) -> DataFrame:
     """Pack every document into sequences of at most ``window`` tokens, one row
     per piece: ``id_col``, ``start`` (the document's tokens before it),
@@ -248,10 +297,11 @@ def pack_documents(
     A document is encoded without special tokens and ends with ``end_id``; null
     and empty texts consist of that token alone. ``vocabulary`` is a tokenizer
     file that every worker can open, by default ``word_bpe_49k.json`` in the
-    folder ``TOKENIZER_DIR``. Repeated rows are each packed. Shards hold about
+    folder ``TOKENIZER_DIR``. Repeated rows are each packed. Other columns are
+    ignored, and an empty table gives an empty result. Shards hold about
     ``shard_bytes`` of text, and word statistics are those of the shard.
     """
-    rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text")).withColumn("digest", F.xxhash64("text"))
     size = rows.agg(F.sum(F.octet_length("text") + 64)).first()[0] or 0
     shards = max(1, -(-size // shard_bytes))
     kind = rows.schema["id"].dataType.simpleString()
@@ -277,6 +327,11 @@ def pack_documents(
             }
         )
 
-    dealt = rows.withColumn("shard", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(shards)))
+    places = related_documents(rows, shard_bytes // 8).withColumnsRenamed({"id": "id_of", "digest": "digest_of"})
+    row = F.xxhash64(F.monotonically_increasing_id())
+    met = rows.withColumn("row", row).join(sent_if_small(places), F.col("id").eqNullSafe(F.col("id_of")) & (F.col("digest") == F.col("digest_of")), "left")
+    # A document that shares no word goes anywhere.
+    place = F.when(F.col("word").isNull(), F.col("row")).otherwise(F.xxhash64("word", F.pmod("row", "parts")))
+    dealt = met.select("id", "text", F.pmod(place, F.lit(shards)).alias("shard"))
     schema = f"id {kind}, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
     return dealt.groupBy("shard").applyInArrow(pack, schema).withColumnRenamed("id", id_col)
