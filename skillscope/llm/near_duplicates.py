@@ -12,8 +12,9 @@ their next arrival is later than everything the registers hold. Two sketches
 agree in a register with a probability equal to the similarity.
 
 Banding the registers finds candidates. Texts with equal shingles are merged
-first. The members of a bucket are then compared with a few pivots, which every
-bucket draws anew; this joins most copies of a text at little cost. Members that
+first. The members of a bucket are then compared with a few pivots. Buckets with the
+same members draw the same ones, so a pair is met once; this joins most copies of a
+text at little cost. Members that
 are still in different classes meet in blocks of bounded size, which take the
 shingles along. A block compares its texts on the spot, merges their classes as it
 goes and returns only the links that joined two of them, fewer than it has members.
@@ -276,7 +277,7 @@ def near_duplicate_classes(
         return stored(found.groupBy("unit").agg(F.first("shingles").alias("shingles")), "shingles")
 
     buckets = texts.select("unit", F.explode("bands").alias("bucket"))
-    chosen = [F.min(F.struct(F.xxhash64("bucket", "unit", F.lit(k)).alias("h"), "unit")).alias(f"p{k}") for k in range(pivots)]
+    chosen = [F.min(F.struct(F.xxhash64("unit", F.lit(k)).alias("h"), "unit")).alias(f"p{k}") for k in range(pivots)]
     crowded = buckets.groupBy("bucket").agg(F.count("*").alias("n"), *chosen).where("n > 1")
     crowded = crowded.select("bucket", "n", F.array_distinct(F.array(*[f"p{k}.unit" for k in range(pivots)])).alias("pivots"))
     shared = stored(buckets.join(crowded, "bucket"), "shared")
