@@ -93,6 +93,14 @@ def deadline_counts(current: DataFrame) -> DataFrame:
     )
 
 
+def closing_date_report(current: DataFrame) -> DataFrame:
+    """:func:`deadline_counts` in reading order: the always-open row, then the
+    closing dates from newest to oldest, then missing and invalid texts."""
+    return deadline_counts(current).orderBy(
+        F.desc(F.col("deadline_kind") == ALWAYS_OPEN), F.desc_nulls_last("deadline"), F.desc("deadline_kind")
+    )
+
+
 def deadline_kind_counts(current: DataFrame) -> DataFrame:
     """Exactly four rows: postings per closing-date kind, 0 when none. One
     global aggregation (partial per task), unpivoted into rows."""

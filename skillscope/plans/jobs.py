@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from skillscope.operators import accounts as acc
 from skillscope.operators import (
     affinity,
+    change_points,
     crawl,
     deadlines,
     employers,
@@ -32,6 +33,7 @@ from skillscope.operators import (
     survival,
     titles,
     trends,
+    visits,
 )
 from skillscope.operators import current as versions
 from skillscope.plans import accounts as account_jobs
@@ -357,3 +359,27 @@ def skill_similarity_search(spark: SparkSession, tables_dir: str, k: int = 10) -
 def posting_survival(spark: SparkSession, tables_dir: str, as_of: str = AS_OF_DAY) -> DataFrame:
     """Per skill, the share of postings still open after each number of days."""
     return survival.posting_survival(current(spark, tables_dir), as_of)
+
+
+def demand_change_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Months in which the demand for a skill moved to a lasting new level."""
+    work_dir(spark)
+    return change_points.demand_change_points(current(spark, tables_dir))
+
+
+def profile_view_sessions(spark: SparkSession, tables_dir: str, pause: str = "30 minutes") -> DataFrame:
+    """Visits of people who browse profiles, split at longer pauses."""
+    return visits.profile_view_sessions(read_table(spark, tables_dir, "profile_views"), pause)
+
+
+def profiles_as_viewed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Username and email of a profile at the moment of each view."""
+    accounts = read_table(spark, tables_dir, "accounts")
+    edits = read_table(spark, tables_dir, "account_updates").where("action = 'edit'")
+    valid, _ = account_jobs.valid_updates(edits, accounts)
+    return visits.profiles_as_viewed(read_table(spark, tables_dir, "profile_views"), accounts, valid)
+
+
+def closing_date_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Postings per closing date in reading order: always open, then newest first."""
+    return deadlines.closing_date_report(current(spark, tables_dir))

@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 
 from skillscope.functions.deadlines import deadline_date, deadline_kind, midnight_within
+from skillscope.operators.deadlines import closing_date_report
+from tests.fixtures import golden
 
 CASES = [
     ("2022.1.5", dt.date(2022, 1, 5), "dated"),
@@ -39,3 +41,11 @@ def test_window_is_inclusive_of_midnight_bounds(spark):
     midnight = df.where(midnight_within("d", "2022-12-01 00:00:00", 60, 30)).collect()
     assert [r.d for r in noon] == [dt.date(2022, 10, 3), dt.date(2022, 12, 31)]
     assert [r.d for r in midnight] == [dt.date(2022, 10, 2), dt.date(2022, 10, 3), dt.date(2022, 12, 31)]
+
+
+def test_closing_date_report_reads_always_open_first_then_newest(spark):
+    rows = [tuple(r) for r in closing_date_report(golden(spark)).collect()]
+    assert [r[0] for r in rows[:1]] == ["always_open"] and rows[0][2] == 2
+    dated = [r[1] for r in rows[1:] if r[1] is not None]
+    assert len(dated) == 6 and dated == sorted(dated, reverse=True)
+    assert [r[1] for r in rows[7:]] == [None] * len(rows[7:])
