@@ -11,7 +11,7 @@ postings there are.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skillscope.operators.affinity import skill_pair_counts
@@ -77,18 +77,8 @@ def skill_pagerank(
     """
     spark = current.sparkSession
     work_dir(spark)
-    pairs = skill_pair_counts(current)
+    pairs = skill_pair_counts(current).checkpoint()
     out_weight = pairs.groupBy("skill").agg(F.sum("posting_count").alias("out_weight"))
-    vertices = (
-        cohort_sizes(current)
-        .select("skill")
-        .join(out_weight.select("skill", F.lit(True).alias("linked")), "skill", "left")
-        .select("skill", F.coalesce("linked", F.lit(False)).alias("linked"))
-        .checkpoint()
-    )
-    # Flows of one round: a linked skill sends its score along its edges in
-    # proportion to the weights; a skill without neighbours sends all of it
-    # to a null target, whose total is then spread over every skill.
     flows = (
         pairs.join(out_weight, "skill")
         .select(
@@ -96,33 +86,32 @@ def skill_pagerank(
             F.col("related_skill").alias("dst"),
             (F.col("posting_count") / F.col("out_weight")).alias("share"),
         )
-        .unionByName(
-            vertices.where(~F.col("linked")).select(
-                F.col("skill").alias("src"), F.lit(None).cast("string").alias("dst"), F.lit(1.0).alias("share")
-            )
-        )
         .checkpoint()
     )
+    vertices = cohort_sizes(current).select("skill").checkpoint()
     n = vertices.count()
     if n == 0:
         return vertices.select("skill", F.lit(0.0).alias("score"), F.lit(0).cast("long").alias("rank"))
     base = (1.0 - damping) / n
     target = tolerance * base * (1.0 - damping) / damping
-    everything = Window.partitionBy()
+    # Skills without neighbours receive the same in every round, so they all have
+    # one score, and what they spread needs no pass over the data.
+    alone = n - out_weight.count()
+    alone_score = 1.0 / n
 
     def step(scores: DataFrame) -> DataFrame:
+        nonlocal alone_score
         received = (
             scores.select(F.col("skill").alias("src"), "score")
             .join(flows, "src")
-            .groupBy("dst")
+            .groupBy(F.col("dst").alias("skill"))
             .agg(F.sum(F.col("score") * F.col("share")).alias("received"))
         )
-        joined = vertices.select("skill").join(received, vertices["skill"] == received["dst"], "full")
-        spread = F.coalesce(F.max(F.when(F.col("skill").isNull(), F.col("received"))).over(everything), F.lit(0.0))
-        return joined.select(
-            "skill",
-            (F.lit(base) + F.lit(damping) * (F.coalesce("received", F.lit(0.0)) + spread / F.lit(n))).alias("score"),
-        ).where(F.col("skill").isNotNull())
+        everyone = base + damping * alone * alone_score / n
+        alone_score = everyone
+        return vertices.join(received, "skill", "left").select(
+            "skill", (F.lit(everyone) + F.lit(damping) * F.coalesce("received", F.lit(0.0))).alias("score")
+        )
 
     scores = vertices.select("skill", F.lit(1.0 / n).alias("score")).checkpoint()
     change = float("inf")

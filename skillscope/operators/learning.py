@@ -11,7 +11,7 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import HashingTF, Normalizer, StringIndexer, Word2Vec
+from pyspark.ml.feature import HashingTF, Normalizer, Word2Vec
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
@@ -110,10 +110,10 @@ def company_skill_recommendations(
         .groupBy("company_name", "skill")
         .agg(F.count("*").cast("float").alias("mentions"))
     )
-    skill_ids = StringIndexer(inputCol="skill", outputCol="_skill_id", stringOrderType="alphabetAsc").fit(demand)
     companies = _dense_ids(demand, "company_name", "company_id")
-    rated = skill_ids.transform(demand.join(companies, "company_name")).select(
-        "company_id", F.col("_skill_id").cast("int").alias("skill_id"), "skill", "company_name", "mentions"
+    skills = _dense_ids(demand, "skill", "skill_id")
+    rated = demand.join(companies, "company_name").join(skills, "skill").select(
+        "company_id", "skill_id", "skill", "company_name", "mentions"
     )
     als = ALS(
         userCol="company_id",
@@ -137,7 +137,6 @@ def company_skill_recommendations(
         return rated.select("company_name", F.lit(0).cast("long").alias("rank"), "skill", F.lit(0.0).alias("score"))
     recs = reduce(DataFrame.unionByName, parts).select("company_id", F.explode("recommendations").alias("r")).select("company_id", F.col("r.skill_id").alias("skill_id"), F.col("r.rating").cast("double").alias("score"))
     unseen = recs.join(known, ["company_id", "skill_id"], "left_anti")
-    skills = rated.select("skill_id", "skill").distinct()
     top = top_rows_per_group(unseen, ["company_id"], [F.desc("score"), F.asc("skill_id")], k)
     return (
         top.join(companies, "company_id")

@@ -30,6 +30,7 @@ from skillscope.operators import (
     similar_skills,
     similarity,
     sketches,
+    spellings,
     survival,
     titles,
     trends,
@@ -383,3 +384,12 @@ def profiles_as_viewed(spark: SparkSession, tables_dir: str) -> DataFrame:
 def closing_date_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Postings per closing date in reading order: always open, then newest first."""
     return deadlines.closing_date_report(current(spark, tables_dir))
+
+
+def standardize_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the current postings with one spelling for every company and skill,
+    and the mapping from stored to standard spellings, and return the postings."""
+    work_dir(spark)
+    cur = current(spark, tables_dir).checkpoint()
+    mapping = publish(spark, "standard_spellings", spellings.standard_spellings(spellings.posting_names(cur)))
+    return publish(spark, "standardized_postings", spellings.with_standard_names(cur, mapping))
