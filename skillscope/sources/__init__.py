@@ -5,7 +5,6 @@ from skillscope.sources.tables import (
     read_postings_json,
     read_table,
     table_path,
-    write_table,
 )
 
-__all__ = ["read_postings", "read_postings_json", "read_table", "table_path", "write_table"]
+__all__ = ["read_postings", "read_postings_json", "read_table", "table_path"]

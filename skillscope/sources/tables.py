@@ -1,4 +1,4 @@
-"""Scans and sinks.
+"""Scans.
 
 Every scan uses a declared schema, never inference, so a bad file cannot change
 column types and Parquet can push filters and column pruning down to the scan.
@@ -70,19 +70,3 @@ def read_postings_json(spark: SparkSession, path: str) -> tuple[DataFrame, DataF
     good = parsed.where(~malformed).select(*[F.col(f"r.{c}").alias(c) for c in POSTINGS_COLUMNS])
     bad = parsed.where(malformed).select(F.col("value").alias("line"))
     return good, bad
-
-
-def write_table(
-    df: DataFrame,
-    path: str,
-    format: str = "parquet",
-    mode: str = "errorifexists",
-    partition_by: list[str] | None = None,
-) -> None:
-    """Write a result table to a new path. The default refuses an existing
-    path rather than replacing it; jobs that rewrite tables use
-    :mod:`skillscope.sources.versioned` instead."""
-    writer = df.write.format(format).mode(mode)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.save(path)
