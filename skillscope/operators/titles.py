@@ -29,7 +29,9 @@ def names_in_titles(titles: DataFrame, names: DataFrame) -> DataFrame:
     heads = places.select("title", "start", step.alias("step")).withColumn("head", F.substring("title", F.col("start"), first("step")))
     known = names.select("name", log(F.length("name")).alias("step")).withColumn("head", F.substring("name", F.lit(1), first("step")))
     end = F.col("start") + F.length("name")
-    met = heads.join(known, ["step", "head"]).where((F.substring("title", F.col("start"), F.length("name")) == F.col("name")) & ~letter(end))
+    # Places are many times as large as the titles that Spark estimates them by, so
+    # neither side is sent to every task whole.
+    met = heads.join(known.hint("merge"), ["step", "head"]).where((F.substring("title", F.col("start"), F.length("name")) == F.col("name")) & ~letter(end))
     found = met.groupBy("title").agg(F.collect_list(F.struct("start", end.alias("end"), "name")).alias("found"))
     inside = lambda x, y: (y["start"] <= x["start"]) & (y["end"] >= x["end"]) & (F.length(y["name"]) > F.length(x["name"]))
     outermost = F.filter("found", lambda x: ~F.exists("found", lambda y: inside(x, y)))
@@ -44,4 +46,4 @@ def missing_title_skills(current: DataFrame) -> DataFrame:
     titled = current.select("posting_id", F.lower("job_title").alias("title"), "skill_stacks").where("title is not null")
     found = names_in_titles(titled.select("title").distinct(), names)
     own = F.coalesce(_folded(F.col("skill_stacks")), F.array().cast("array<string>"))
-    return titled.join(found, "title").select("posting_id", F.explode(F.array_except("names", own)).alias("skill"))
+    return titled.join(found.hint("merge"), "title").select("posting_id", F.explode(F.array_except("names", own)).alias("skill"))

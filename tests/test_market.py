@@ -153,3 +153,11 @@ def test_jobs_store_their_checks(spark, sf0001):
     assert jobs.skill_similarity_search(spark, sf0001).columns == ["skill", "vector", "neighbours", "similarities"]
     assert jobs.missing_title_skills(spark, sf0001).columns == ["posting_id", "skill"]
     assert jobs.similar_companies(spark, sf0001).columns == ["company_name", "similar_company", "similarity"]
+
+
+def test_title_search_sends_no_table_whole(spark):
+    """Places in titles, and postings, are shuffled however small Spark thinks they are."""
+    current = postings_frame(spark, [(1, "a", "Java developer", ["SQL"], ""), (2, "a", "Tester", ["Java"], "")])
+    plan = titles.missing_title_skills(current)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("SortMergeJoin") == 2
+    assert "Broadcast" not in plan
