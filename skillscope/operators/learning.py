@@ -19,6 +19,13 @@ from pyspark.sql import functions as F
 
 from skillscope.operators.mentions import listed_skills, skill_mentions, skill_set
 from skillscope.operators.ranking import rank_rows_split, top_rows_per_group
+from skillscope.sources.versioned import work_dir
+
+
+def extra_passes(tasks: int, postings: int) -> int:
+    """Passes that make up for averaging the models of ``tasks`` tasks. Tasks with
+    more than 20,000 postings learn more in each pass and need fewer."""
+    return round((tasks**0.5 - 1) * min(1.0, 20_000 * tasks / max(postings, 1)))
 
 
 def skill_embeddings(
@@ -34,17 +41,20 @@ def skill_embeddings(
     vectors. Every skill gets one, however rarely it is listed.
 
     Training runs in ``partitions`` tasks, by default one for every 20,000
-    postings. Their models are averaged after each pass, so the number of
-    passes grows with them. Columns: ``skill, vector`` (array<double> of
-    ``dimensions``)."""
-    sentences = current.select(listed_skills("skill_stacks").alias("skills")).where(F.size("skills") >= 1)
-    tasks = partitions or max(1, round(sentences.count() / 20_000))
+    postings and at most 64. Their models are averaged after each pass, which
+    takes ``iterations`` passes and some more where a task has few postings, so
+    the work grows no faster than the postings. Columns: ``skill, vector``
+    (array<double> of ``dimensions``)."""
+    work_dir(current.sparkSession)
+    sentences = current.select(listed_skills("skill_stacks").alias("skills")).where(F.size("skills") >= 1).checkpoint()
+    total = sentences.count()
+    tasks = partitions or min(64, max(1, round(total / 20_000)))
     model = Word2Vec(
         vectorSize=dimensions,
         windowSize=window,
         minCount=1,
         numPartitions=tasks,
-        maxIter=iterations + round(tasks**0.5) - 1,
+        maxIter=iterations + extra_passes(tasks, total),
         seed=seed,
         inputCol="skills",
         outputCol="_vec",

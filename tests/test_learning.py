@@ -119,3 +119,9 @@ def test_company_ids_are_stable(family_postings):
         {tuple(r) for r in learning._dense_ids(df.repartition(n), "company_name", "company_id").collect()} for n in (3, 7)
     ]
     assert first == second and sorted(i for _, i in first) == list(range(len(first)))
+
+
+def test_passes_over_postings_stay_bounded():
+    """A training run over very many postings takes no more passes than asked for."""
+    assert learning.extra_passes(13, 260_000) == 3
+    assert learning.extra_passes(64, 26_000_000) == 0
