@@ -58,7 +58,8 @@ def rank_rows_split(
     per_part = numbered.groupBy(group, "_part").agg(F.count("*").alias("_n"), F.min("_pos").alias("_first"))
     earlier = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_part.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
-    ranked = numbered.join(offsets.select(group, "_part", "_first", "_before"), [group, "_part"])
+    # The offsets are few, so they are sent to the rows, which stay where they are.
+    ranked = numbered.join(F.broadcast(offsets.select(group, "_part", "_first", "_before")), [group, "_part"])
     return ranked.withColumn(
         name, (F.col("_before") + F.col("_pos") - F.col("_first") + F.lit(1)).cast("long")
     ).drop("_pos", "_part", "_first", "_before")

@@ -9,6 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from skillscope.operators.ranking import rank_rows_split
+from tests.test_plans import plan_text
 
 
 def test_split_rank_equals_window_rank(spark):
@@ -21,3 +22,13 @@ def test_split_rank_equals_window_rank(spark):
     assert sorted(map(tuple, split.select("g", "n", "s", "rank").collect())) == sorted(
         map(tuple, window.select("g", "n", "s", "rank").collect())
     )
+
+
+def test_split_rank_does_not_shuffle_the_sorted_rows(spark):
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        split = rank_rows_split(spark.range(100).selectExpr("id % 3 AS g", "id AS n"), "g", [F.asc("n")], partitions=4)
+        assert "BroadcastHashJoin" in plan_text(split)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
