@@ -40,9 +40,10 @@ def posting_history(postings: DataFrame) -> DataFrame:
 
     ``valid_to`` is the next greater ``crawled_at`` of the posting (null for the
     newest) and ``version`` counts 1.. by ``crawled_at``. Exact repeats count
-    once.
+    once. Records are dealt by posting once, for both the search for repeats and
+    the periods.
     """
-    keyed = postings.where(F.col("posting_id").isNotNull() & F.col("crawled_at").isNotNull())
+    keyed = postings.where(F.col("posting_id").isNotNull() & F.col("crawled_at").isNotNull()).repartition("posting_id")
     distinct = keyed.dropDuplicates(["posting_id", "crawled_at"])
     w = Window.partitionBy("posting_id").orderBy("crawled_at")
     return distinct.select(
@@ -60,22 +61,16 @@ def merge_history(history: DataFrame, batch: DataFrame) -> DataFrame:
     """Merge new crawl records into a stored history: records already present
     (same ``posting_id`` and ``crawled_at``) are ignored, and every posting the
     batch touches has its versions renumbered and its previous current row
-    closed. Postings the batch does not touch keep their rows unchanged."""
-    new_records = (
-        batch.where(F.col("posting_id").isNotNull() & F.col("crawled_at").isNotNull())
-        .dropDuplicates(["posting_id", "crawled_at"])
-        .select("posting_id", "job_posting_date", "skill_stacks", F.col("crawled_at").alias("valid_from"))
-        .join(history.select("posting_id", "valid_from"), ["posting_id", "valid_from"], "left_anti")
-    )
-    touched = new_records.select("posting_id").distinct()
-    untouched = history.join(touched, "posting_id", "left_anti")
-    affected = (
-        history.join(touched, "posting_id", "left_semi")
-        .select("posting_id", "job_posting_date", "skill_stacks", "valid_from")
-        .unionByName(new_records)
-    )
-    w = Window.partitionBy("posting_id").orderBy("valid_from")
-    rebuilt = affected.select(
+    closed. Postings the batch does not touch come out as they were.
+
+    Stored and new records are dealt by posting once and sorted once, stored
+    ones first among equals, which finds repeats and periods alike."""
+    columns = ["posting_id", "job_posting_date", "skill_stacks", "valid_from"]
+    incoming = batch.withColumn("valid_from", F.col("crawled_at")).where("posting_id is not null and valid_from is not null")
+    records = history.select(*columns, F.lit(0).alias("_new")).unionByName(incoming.select(*columns, F.lit(1).alias("_new")))
+    w = Window.partitionBy("posting_id").orderBy("valid_from", "_new")
+    repeated = F.coalesce(F.lag("valid_from").over(w) == F.col("valid_from"), F.lit(False))
+    return records.withColumn("_repeated", repeated).where("not _repeated").select(
         "posting_id",
         F.row_number().over(w).cast("long").alias("version"),
         "job_posting_date",
@@ -84,7 +79,6 @@ def merge_history(history: DataFrame, batch: DataFrame) -> DataFrame:
         F.lead("valid_from").over(w).alias("valid_to"),
         F.lead("valid_from").over(w).isNull().alias("is_current"),
     )
-    return untouched.unionByName(rebuilt)
 
 
 def merge_current(target: DataFrame, batch: DataFrame) -> DataFrame:

@@ -5,8 +5,9 @@ from __future__ import annotations
 
 import pytest
 
-from skillscope.operators import leaderboard
+from skillscope.operators import current, leaderboard
 from skillscope.plans import jobs
+from tests.generated import random_postings
 
 
 def plan_text(df) -> str:
@@ -72,3 +73,10 @@ def test_closing_dates_are_parsed_below_the_explode(spark, sf0001, name):
 
 def test_category_demand_multiplies_no_rows(spark, sf0001):
     assert "Expand" not in plan_text(jobs.category_demand(spark, sf0001))
+
+
+def test_history_deals_records_once(spark):
+    records = random_postings(spark, seed=6, n=50)
+    history = current.posting_history(records)
+    assert plan_text(history).count("Exchange") == 1
+    assert plan_text(current.merge_history(history.localCheckpoint(), records)).count("Exchange") == 1
