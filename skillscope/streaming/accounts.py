@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from skillscope.operators import accounts as acc
 from skillscope.schema import REGISTRATIONS_SCHEMA
-from skillscope.sources.versioned import VersionedTable
+from skillscope.sources.versioned import VersionedTable, work_dir
 
 
 def competing_requests(requests: DataFrame, chosen: DataFrame) -> DataFrame:
@@ -35,6 +35,7 @@ class RegistrationStreamState:
     they stay short."""
 
     def __init__(self, spark: SparkSession, location: str, accounts: DataFrame, compact_every: int = 20):
+        work_dir(spark)
         self.spark = spark
         self.accounts = accounts
         self.compact_every = compact_every
@@ -51,11 +52,14 @@ class RegistrationStreamState:
         new = acc.distinct_requests(batch.select(*REGISTRATIONS_SCHEMA.names)).join(known, "request_id", "left_anti")
         self.requests.commit(before.unionByName(new) if compact else new, version, base=compact)
 
-        new = self.requests.read_version(version, REGISTRATIONS_SCHEMA).join(known, "request_id", "left_anti")
+        new = self.requests.read_version(version, REGISTRATIONS_SCHEMA)
+        if compact:
+            new = new.join(known, "request_id", "left_anti")
         received = before.unionByName(new)
-        touched = competing_requests(received, new)
+        # Both steps name their input several times, so each is computed once and kept.
+        touched = competing_requests(received, new).checkpoint()
         # Their competitors decide about them, but keep their own decisions.
-        screened = acc.screen_registrations(competing_requests(received, touched), self.accounts)
+        screened = acc.screen_registrations(competing_requests(received, touched).checkpoint(), self.accounts)
         decided = screened.join(touched.select("request_id"), "request_id", "left_semi").withColumn("version", F.lit(version))
         earlier = self.decisions.read_union(before=version) if compact else None
         self.decisions.commit(decided if earlier is None else newest_decisions(earlier.unionByName(decided)), version, base=compact)

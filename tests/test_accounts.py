@@ -12,6 +12,7 @@ from skillscope.operators import accounts as acc
 from skillscope.plans import accounts as account_jobs
 from skillscope.schema import ACCOUNTS_SCHEMA, ACCOUNT_UPDATES_SCHEMA, LOGIN_PROBES_SCHEMA, REGISTRATIONS_SCHEMA
 from skillscope.sources.versioned import VersionedTable
+from tests.test_plans import plan_text
 
 T0 = dt.datetime(2024, 1, 1)
 AS_OF = "2024-06-15 12:00:00"
@@ -229,6 +230,24 @@ def test_registration_stream_equals_screening_all_at_once(spark, accounts, tmp_p
     assert {r.request_id: r.reasons for r in state.rejected_requests().collect()} == {r.request_id: r.reasons for r in screened if not r.accepted}
 
 
+def test_registration_stream_reads_requests_once(spark, accounts, tmp_path, monkeypatch):
+    """Decisions come from steps that were computed and kept, not from the logs again."""
+    from skillscope.streaming.accounts import RegistrationStreamState
+
+    plans, commit = [], VersionedTable.commit
+
+    def noted(self, df, *args, **options):
+        if self.location.endswith("decisions"):
+            plans.append(plan_text(df))
+        return commit(self, df, *args, **options)
+
+    monkeypatch.setattr(VersionedTable, "commit", noted)
+    state = RegistrationStreamState(spark, str(tmp_path / "tables"), accounts)
+    for n in range(2):  # made-up requests
+        state.apply(spark.createDataFrame([(n, f"new{n}@x.io", "new", False, T0)], REGISTRATIONS_SCHEMA), n)
+    assert len(plans) == 2 and not any("FileScan" in plan for plan in plans)
+
+
 def test_register_job_on_a_new_accounts_table(spark, tmp_path):
     regs = spark.createDataFrame([(1, "a@x.io", "a", False, T0), (2, "b@x.io", "b", True, T0)], REGISTRATIONS_SCHEMA)
     created = account_jobs.register_accounts(
