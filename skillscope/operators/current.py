@@ -9,11 +9,27 @@ with the greatest ``crawled_at``.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skillscope.schema import POSTINGS_COLUMNS
 
+#: Crawl records that a task sorts, on average, at most.
+TASK_RECORDS = 500_000
+
+
+def dealt_by_posting(records: DataFrame, small: bool = True) -> DataFrame:
+    """Crawl records with all of a posting in one partition. A large table gets
+    more partitions than usual, so a task's memory does not grow with it. With
+    ``small`` false, a table that needs no more than usual stays as it is. The
+    records are counted first, which for Parquet files reads no column."""
+    tasks = math.ceil(records.count() / TASK_RECORDS)
+    if tasks > int(records.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        return records.repartition(tasks, "posting_id")
+    return records.repartition("posting_id") if small else records
+
 
 def current_postings(postings: DataFrame) -> DataFrame:
     """Newest record per non-null ``posting_id``.

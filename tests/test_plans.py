@@ -80,3 +80,13 @@ def test_history_deals_records_once(spark):
     history = current.posting_history(records)
     assert plan_text(history).count("Exchange") == 1
     assert plan_text(current.merge_history(history.localCheckpoint(), records)).count("Exchange") == 1
+
+
+def test_large_tables_get_more_partitions(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(current, "TASK_RECORDS", 10)
+    random_postings(spark, seed=6, n=200).write.parquet(str(tmp_path / "postings.parquet"))
+    records = jobs.postings(spark, str(tmp_path))
+    tasks = -(-records.count() // 10)
+    assert tasks > 8
+    for df in (jobs.current(spark, str(tmp_path)),):
+        assert f", {tasks})" in plan_text(df)
