@@ -49,7 +49,7 @@ def load_postings(
     leaves the committed tables as they are; a new version rewrites them
     from the source."""
     raw = read_postings(spark, source, format, **options)
-    good, bad = conform_postings(raw)
+    good, bad = conform_postings(versions.dealt_by_posting(raw, small=False))
     conformed = VersionedTable(spark, target)
     quarantined = VersionedTable(spark, quarantine)
     quarantined.commit(bad, version)

@@ -90,3 +90,4 @@ def test_large_tables_get_more_partitions(spark, tmp_path, monkeypatch):
     assert tasks > 8
     for df in (jobs.current(spark, str(tmp_path)),):
         assert f", {tasks})" in plan_text(df)
+    assert len(jobs.load_postings(spark, str(tmp_path)).inputFiles()) > 8
