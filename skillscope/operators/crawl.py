@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skillscope.functions.deadlines import INVALID, deadline_date, deadline_kind
+from skillscope.operators.current import dealt_by_posting
 from skillscope.operators.mentions import listed_skills, skill_set
 from skillscope.schema import ALWAYS_OPEN_TEXT
 
@@ -21,13 +22,13 @@ def crawl_quality(postings: DataFrame) -> DataFrame:
     Records are dealt by posting once, which serves both the search for repeats
     and that for first records. Days are filled in from the daily counts."""
     has_skill = F.coalesce(F.size(listed_skills("skill_stacks")) > 0, F.lit(False))
-    records = postings.select(
+    records = dealt_by_posting(postings.select(
         "posting_id",
         "crawled_at",
         (F.col("company_name").isNull() | (F.col("company_name") == "")).alias("no_company"),
         (F.col("skill_stacks").isNull() | ~has_skill).alias("no_skill"),
         (deadline_kind("job_posting_date") == INVALID).alias("bad_deadline"),
-    ).repartition("posting_id")
+    ))
     flags = ("no_company", "no_skill", "bad_deadline")
     distinct = records.groupBy("posting_id", "crawled_at").agg(F.count("*").alias("copies"), *[F.max(f).alias(f) for f in flags])
     first = F.min("crawled_at").over(Window.partitionBy("posting_id")) == F.col("crawled_at")

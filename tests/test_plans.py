@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from skillscope.operators import current, leaderboard
+from skillscope.operators import crawl, current, leaderboard
 from skillscope.plans import jobs
 from tests.generated import random_postings
 
@@ -88,6 +88,6 @@ def test_large_tables_get_more_partitions(spark, tmp_path, monkeypatch):
     records = jobs.postings(spark, str(tmp_path))
     tasks = -(-records.count() // 10)
     assert tasks > 8
-    for df in (jobs.current(spark, str(tmp_path)),):
+    for df in (jobs.current(spark, str(tmp_path)), crawl.crawl_quality(records)):
         assert f", {tasks})" in plan_text(df)
     assert len(jobs.load_postings(spark, str(tmp_path)).inputFiles()) > 8
