@@ -7,7 +7,7 @@ late older record never replaces a newer one and no record is dropped for
 lateness. It is stored as an append-only log of changes: each micro-batch looks
 up the stored versions of its own posting ids only (a semi-join on the log) and
 appends the records that become current and those that they replace; readers
-reduce the log to the newest row per id.
+leave out the replaced ones.
 
 The leaderboard and the daily counts follow from the changes as written:
 each micro-batch appends what its changes add and subtract, and readers sum it
@@ -17,11 +17,10 @@ versions, from which later reads start, so they stay short.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from skillscope.operators.current import current_postings
 from skillscope.operators.mentions import listed_skills
 from skillscope.operators.ranking import rank_rows
 from skillscope.schema import POSTINGS_COLUMNS, POSTINGS_SCHEMA
@@ -37,6 +36,8 @@ MENTION_STATE_SCHEMA = T.StructType(
 DAY_STATE_SCHEMA = T.StructType(
     [T.StructField("posted_on", T.DateType()), T.StructField("posting_count", T.LongType())]
 )
+#: What the leaderboard and the daily counts need to know of a replaced record.
+COUNTED_COLUMNS = ["posting_id", "crawled_at", "company_name", "skill_stacks", "posted_on"]
 CHANGES_SCHEMA = T.StructType([*POSTINGS_SCHEMA.fields, T.StructField("change", T.LongType())])
 
 
@@ -53,17 +54,25 @@ def _or_empty(spark: SparkSession, df: DataFrame | None, schema: T.StructType) -
     return df if df is not None else spark.createDataFrame([], schema)
 
 
-def replaced_versions(stored: DataFrame, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """For a micro-batch against the stored current table: the batch records
-    that become current (newest per id in the batch, and newer than the stored
-    record) and the stored records they replace."""
-    newest = current_postings(batch)
-    stored_keys = stored.select("posting_id", F.col("crawled_at").alias("_stored_at"))
-    incoming = newest.join(stored_keys, "posting_id", "left").where(
-        F.col("_stored_at").isNull() | (F.col("crawled_at") > F.col("_stored_at"))
-    ).select(*POSTINGS_COLUMNS)
-    replaced = stored.join(incoming.select("posting_id"), "posting_id", "left_semi")
-    return incoming, replaced
+def logged_changes(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """What a micro-batch changes in the current table: the batch records that
+    become current (newest per id in the batch, and newer than the stored record)
+    with ``change`` 1, and with -1 the ``COUNTED_COLUMNS`` of the stored records that
+    they replace.
+
+    ``stored`` may hold several versions of a posting. Only those of postings in
+    the batch are sorted, together with the batch and in one pass."""
+    ids = batch.select("posting_id").hint("shuffle_hash")
+    known = stored.select(*COUNTED_COLUMNS).join(ids, "posting_id", "left_semi").withColumn("_stored", F.lit(1))
+    incoming = batch.select(*POSTINGS_COLUMNS, F.lit(0).alias("_stored"))
+    records = incoming.unionByName(known, allowMissingColumns=True).repartition("posting_id")
+    # A stored record comes before a batch record of the same time, which is its copy.
+    newest_first = Window.partitionBy("posting_id").orderBy(F.desc_nulls_last("crawled_at"), F.desc("_stored"))
+    newer = newest_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    placed = records.withColumns({"_place": F.row_number().over(newest_first), "_versions": F.sum("_stored").over(newer)})
+    current = (F.col("_place") == 1) & (F.col("_stored") == 0)
+    replaced = (F.col("_place") > 1) & (F.col("_stored") == 1) & (F.col("_versions") == 1)
+    return placed.where(current | replaced).select(*POSTINGS_COLUMNS, F.when(current, 1).otherwise(-1).cast("long").alias("change"))
 
 
 class PostingsStreamState:
@@ -77,13 +86,15 @@ class PostingsStreamState:
         self.mentions = VersionedTable(spark, f"{location}/skill_company_mentions")
         self.days = VersionedTable(spark, f"{location}/daily_new_postings")
 
-    def _logged(self, before: int | None = None) -> DataFrame:
-        log = _or_empty(self.spark, self.changes.read_union(before, CHANGES_SCHEMA), CHANGES_SCHEMA)
-        return log.where("change = 1").select(*POSTINGS_COLUMNS)
+    def _log(self, before: int | None = None) -> DataFrame:
+        return _or_empty(self.spark, self.changes.read_union(before, CHANGES_SCHEMA), CHANGES_SCHEMA)
 
-    def current_table(self) -> DataFrame:
-        """The current-postings table: newest logged version per posting."""
-        return current_postings(self._logged())
+    def current_table(self, before: int | None = None) -> DataFrame:
+        """The current-postings table: logged versions that none has replaced."""
+        log = self._log(before)
+        replaced = log.where("change = -1").select("posting_id", F.col("crawled_at").alias("_at")).hint("shuffle_hash")
+        same = (log["posting_id"] == replaced["posting_id"]) & log["crawled_at"].eqNullSafe(replaced["_at"])
+        return log.where("change = 1").join(replaced, same, "left_anti").select(*POSTINGS_COLUMNS)
 
     def leaderboard(self) -> DataFrame:
         """Skills ranked by how often current postings list them."""
@@ -97,19 +108,16 @@ class PostingsStreamState:
         version = batch_id + 1
         compact = version % self.compact_every == 0
         batch = batch.select(*POSTINGS_COLUMNS).where(F.col("posting_id").isNotNull())
-        stored = current_postings(self._logged(2 * version).join(batch.select("posting_id").distinct(), "posting_id", "left_semi"))
-        incoming, replaced = replaced_versions(stored, batch)
-        one = F.lit(1).cast("long")
-        self.changes.commit(incoming.withColumn("change", one).unionByName(replaced.withColumn("change", -one)), 2 * version)
+        self.changes.commit(logged_changes(self._log(2 * version).where("change = 1"), batch), 2 * version)
 
         changes = self.changes.read_version(2 * version, CHANGES_SCHEMA)
         listed = changes.select(F.explode(listed_skills("skill_stacks")).alias("skill"), "company_name", F.col("change").alias("mentions"))
         posted = changes.where(F.col("posted_on").isNotNull()).select("posted_on", F.col("change").alias("posting_count"))
-        for table, delta, schema in ((self.mentions, listed, MENTION_STATE_SCHEMA), (self.days, posted, DAY_STATE_SCHEMA)):
+        for table, delta, schema in ((self.mentions, summed(listed), MENTION_STATE_SCHEMA), (self.days, summed(posted), DAY_STATE_SCHEMA)):
             earlier = table.read_union(version, schema) if compact else None
-            table.commit(summed(delta if earlier is None else earlier.unionByName(delta)), version, base=compact)
+            table.commit(summed(earlier.unionByName(delta)) if earlier is not None else delta, version, base=compact)
         if compact:
-            self.changes.commit(current_postings(self._logged(2 * version + 1)).withColumn("change", one), 2 * version + 1, base=True)
+            self.changes.commit(self.current_table(2 * version + 1).withColumn("change", F.lit(1).cast("long")), 2 * version + 1, base=True)
 
 
 def summed(counts: DataFrame) -> DataFrame:

@@ -14,8 +14,9 @@ from skillscope.plans import postings as posting_jobs
 from skillscope.schema import POSTINGS_COLUMNS, POSTINGS_SCHEMA
 from skillscope.sources.tables import read_postings_json
 from skillscope.sources.versioned import VersionedTable
-from skillscope.streaming.postings import run_postings_stream
+from skillscope.streaming.postings import PostingsStreamState, run_postings_stream
 from tests.compare import diff, rows_of_spark
+from tests.fixtures import postings_frame
 from tests.generated import random_postings, random_rows
 
 
@@ -132,3 +133,23 @@ def test_publish_jobs_store_their_results(spark, tmp_path):
     profile = publish_skill_profile(spark, current, "2024-06-15 12:00:00", str(tmp_path / "profile"))
     assert profile.count() == board.count()
     assert VersionedTable(spark, str(tmp_path / "profile")).latest_version() == 1
+
+
+def test_a_micro_batch_sorts_records_once(spark, tmp_path, monkeypatch):
+    def posting(number, day, skills):
+        return (number, "A", None, skills, None, None, None, dt.datetime(2024, 1, day))
+
+    state, plans = PostingsStreamState(spark, str(tmp_path)), []
+    commit = VersionedTable.commit
+
+    def explained(self, df, version=None, base=False):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return commit(self, df, version, base)
+
+    state.apply(postings_frame(spark, [posting(1, 1, ["SQL"]), posting(2, 5, ["Go"])]), 0)
+    monkeypatch.setattr(VersionedTable, "commit", explained)
+    state.apply(postings_frame(spark, [posting(1, 2, ["Java"]), posting(2, 4, ["C"]), posting(2, 5, ["Go"]), posting(3, 1, None)]), 1)
+    changes = plans[0]
+    assert changes.count(" Sort ") == 1
+    assert {(r.posting_id, r.crawled_at.day) for r in state.current_table().collect()} == {(1, 2), (2, 5), (3, 1)}
+    assert {(r.skill, r.skill_count) for r in state.leaderboard().collect()} == {("Java", 1), ("Go", 1)}
