@@ -11,8 +11,9 @@ leave out the replaced ones.
 
 The leaderboard and the daily counts follow from the changes as written:
 each micro-batch appends what its changes add and subtract, and readers sum it
-up. Every ``compact_every`` micro-batches the logs are summed up into base
-versions, from which later reads start, so they stay short.
+up. Mentions are appended one by one, as few of a micro-batch have both skill and
+company in common. Every ``compact_every`` micro-batches the logs are summed up
+into base versions, from which later reads start, so they stay short.
 """
 
 from __future__ import annotations
@@ -113,7 +114,7 @@ class PostingsStreamState:
         changes = self.changes.read_version(2 * version, CHANGES_SCHEMA)
         listed = changes.select(F.explode(listed_skills("skill_stacks")).alias("skill"), "company_name", F.col("change").alias("mentions"))
         posted = changes.where(F.col("posted_on").isNotNull()).select("posted_on", F.col("change").alias("posting_count"))
-        for table, delta, schema in ((self.mentions, summed(listed), MENTION_STATE_SCHEMA), (self.days, summed(posted), DAY_STATE_SCHEMA)):
+        for table, delta, schema in ((self.mentions, listed, MENTION_STATE_SCHEMA), (self.days, summed(posted), DAY_STATE_SCHEMA)):
             earlier = table.read_union(version, schema) if compact else None
             table.commit(summed(earlier.unionByName(delta)) if earlier is not None else delta, version, base=compact)
         if compact:

@@ -149,7 +149,7 @@ def test_a_micro_batch_sorts_records_once(spark, tmp_path, monkeypatch):
     state.apply(postings_frame(spark, [posting(1, 1, ["SQL"]), posting(2, 5, ["Go"])]), 0)
     monkeypatch.setattr(VersionedTable, "commit", explained)
     state.apply(postings_frame(spark, [posting(1, 2, ["Java"]), posting(2, 4, ["C"]), posting(2, 5, ["Go"]), posting(3, 1, None)]), 1)
-    changes = plans[0]
-    assert changes.count(" Sort ") == 1
+    changes, mentions, _ = plans
+    assert changes.count(" Sort ") == 1 and "Exchange" not in mentions
     assert {(r.posting_id, r.crawled_at.day) for r in state.current_table().collect()} == {(1, 2), (2, 5), (3, 1)}
     assert {(r.skill, r.skill_count) for r in state.leaderboard().collect()} == {("Java", 1), ("Go", 1)}
