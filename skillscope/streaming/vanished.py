@@ -3,7 +3,7 @@ although they should still be open."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skillscope.functions.deadlines import deadline_date
@@ -18,15 +18,18 @@ REPORTS_SCHEMA = "posting_id long, company_name string, job_posting_date string,
 
 
 def newest(rows: DataFrame, order: str) -> DataFrame:
-    """The row of every posting that is last by ``order``."""
-    values = F.struct(*[c for c in rows.columns if c != "posting_id"])
-    return rows.groupBy("posting_id").agg(F.max_by(values, order).alias("last")).select("posting_id", "last.*")
+    """The row of every posting that is last by ``order``. Few postings have more
+    than one row, so the rows are dealt by posting first and sorted only once."""
+    last_first = Window.partitionBy("posting_id").orderBy(F.desc(order))
+    placed = rows.repartition("posting_id").withColumn("_place", F.row_number().over(last_first))
+    return placed.where("_place = 1").drop("_place")
 
 
 class VanishedPostings:
-    """Two logs under one folder. ``seen`` has the newest record of each posting
-    in every micro-batch. ``reports`` has what a micro-batch reports,
-    corrects or withdraws; the last row about a posting holds."""
+    """Two logs under one folder. ``seen`` has the crawl records of every
+    micro-batch, and after every ``compact_every`` only the newest of each posting.
+    ``reports`` has what a micro-batch reports, corrects or withdraws; the last row
+    about a posting holds."""
 
     def __init__(self, spark: SparkSession, location: str, days: int = 30, compact_every: int = 20):
         self.spark = spark
@@ -45,20 +48,24 @@ class VanishedPostings:
         version = batch_id + 1
         compact = version % self.compact_every == 0
         earlier = self._log(self.seen, SEEN_SCHEMA, version)
-        records = newest(batch.where("posting_id is not null and crawled_at is not null").select(*SEEN_COLUMNS), "crawled_at")
+        records = batch.where("posting_id is not null and crawled_at is not null").select(*SEEN_COLUMNS)
         self.seen.commit(newest(earlier.unionByName(records), "crawled_at") if compact else records, version, base=compact)
-
-        seen = earlier.unionByName(self.seen.read_version(version))
-        before, now = (rows.agg(F.max("crawled_at")).first()[0] for rows in (earlier, seen))
-        came_due = (self.missing_at <= F.lit(now)) & (F.lit(True) if before is None else self.missing_at > F.lit(before))
-        touched = seen.where(came_due).select("posting_id").unionByName(records.select("posting_id")).distinct()
-        latest = newest(seen.join(touched, "posting_id", "left_semi"), "crawled_at").withColumn("missing_at", self.missing_at)
+        if not compact:
+            records = self.seen.read_version(version)
+
+        before, arrived = (rows.agg(F.max("crawled_at")).first()[0] for rows in (earlier, records))
+        now = max((at for at in (before, arrived) if at is not None), default=None)
+        came_due = (self.missing_at <= F.lit(now)) & (self.missing_at > F.lit(before))
+        touched = records.select("posting_id").unionByName(earlier.where(came_due).select("posting_id")).hint("shuffle_hash")
+        known = earlier.join(touched, "posting_id", "left_semi")
+        latest = newest(known.unionByName(records), "crawled_at").withColumn("missing_at", self.missing_at)
         still_open = (F.col("job_posting_date") == ALWAYS_OPEN_TEXT) | (deadline_date("job_posting_date") >= F.to_date("missing_at"))
         vanished = F.coalesce((F.col("missing_at") <= F.lit(now)) & still_open, F.lit(False))
         found = latest.select("posting_id", F.struct(*REPORT).alias("row"), vanished.alias("vanished"))
 
         reports = self._log(self.reports, REPORTS_SCHEMA, version)
-        standing = newest(reports, "version").where("not withdrawn").select("posting_id", F.struct(*REPORT).alias("reported"))
+        standing = newest(reports.join(touched, "posting_id", "left_semi"), "version").where("not withdrawn")
+        standing = standing.select("posting_id", F.struct(*REPORT).alias("reported"))
         news = found.join(standing, "posting_id", "left").where(
             F.when(F.col("vanished"), ~F.col("row").eqNullSafe(F.col("reported"))).otherwise(F.col("reported").isNotNull())
         )

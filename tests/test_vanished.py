@@ -7,6 +7,7 @@ import datetime as dt
 import random
 
 from skillscope.schema import POSTINGS_SCHEMA
+from skillscope.sources.versioned import VersionedTable
 from skillscope.streaming.vanished import VanishedPostings, run_vanished_stream
 from tests.fixtures import postings_frame
 
@@ -54,3 +55,18 @@ def test_a_late_record_withdraws_a_report_and_nothing_is_reported_twice(spark, t
         standing.append(sorted(r.posting_id for r in state.current_reports().collect()))
     assert standing == [[], [1, 2], [1, 2], [2], [2], [1, 2]]
     assert [state.reports.read_version(v).count() for v in (1, 2, 3, 5, 6)] == [0, 2, 0, 0, 1]
+
+
+def test_records_are_sorted_once_and_never_before_they_are_dealt(spark, tmp_path, monkeypatch):
+    state, plans = VanishedPostings(spark, str(tmp_path)), []
+    commit = VersionedTable.commit
+
+    def explained(self, df, version=None, base=False):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return commit(self, df, version, base)
+
+    monkeypatch.setattr(VersionedTable, "commit", explained)
+    state.apply(postings_frame(spark, [record(1, 0), record(2, 40)]), 0)
+    seen, reports = plans
+    assert "Exchange" not in seen and "Sort" not in seen
+    assert "SortAggregate" not in reports
