@@ -82,3 +82,13 @@ def test_profiles_as_viewed_equal_replaying_all_edits(spark, period):
         spark.createDataFrame(views, PROFILE_VIEWS_SCHEMA), spark.createDataFrame(people, ACCOUNTS_SCHEMA), spark.createDataFrame(edits, edit_columns), period
     ).collect()
     assert len(got) == len(want) and {r[0]: tuple(r[1:]) for r in got} == want
+
+
+def test_stream_keeps_no_views_in_memory(spark, tmp_path):
+    source, table, checkpoint = (str(tmp_path / n) for n in ("views", "visits", "checkpoint"))
+    rows = random_views(4)
+    for part in (rows[:100], rows[50:200], rows[200:]):
+        spark.createDataFrame(part, PROFILE_VIEWS_SCHEMA).coalesce(1).write.mode("append").parquet(source)
+    visits = run_visit_stream(spark, source, table, checkpoint, files_per_batch=1, compact_every=2)
+    assert sorted(map(tuple, visits.read().collect())) == visits_by_hand(rows)
+    assert not (tmp_path / "checkpoint" / "state").exists()
