@@ -52,7 +52,13 @@ def test_names_in_titles_equal_trying_all(spark):
         assert got.get(line, set()) == outer
 
 
-@pytest.mark.parametrize("block_companies", [1024, 20])
+def test_blocks_of_companies_are_sent_to_tiles(spark):
+    rows = [posting(i, f"c{i}", stack=["SQL", f"s{i % 3}"]) for i in range(9)]
+    plan = rivals.similar_companies(postings_frame(spark, rows), 2, 3)._jdf.queryExecution().executedPlan().toString()
+    assert "FlatMapGroupsInArrow" in plan
+
+
+@pytest.mark.parametrize("block_companies", [1024, 20, 3])
 def test_similar_companies_equal_comparing_all(spark, block_companies):
     rnd = random.Random(2)
     skills = [f"s{i}" for i in range(40)]
