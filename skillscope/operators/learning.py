@@ -113,12 +113,14 @@ def company_skill_recommendations(
     """For each company, the ``k`` skills it does not list yet that companies
     with similar demand do: implicit-feedback ALS on company x skill mention
     counts, known skills removed. Columns: ``company_name, rank, skill,
-    score``."""
+    score``. The counts are checkpointed, so the postings are read and reduced once."""
+    work_dir(current.sparkSession)
     demand = (
         skill_mentions(current)
         .where(F.col("company_name").isNotNull())
         .groupBy("company_name", "skill")
         .agg(F.count("*").cast("float").alias("mentions"))
+        .checkpoint()
     )
     companies = _dense_ids(demand, "company_name", "company_id")
     skills = _dense_ids(demand, "skill", "skill_id")

@@ -7,6 +7,7 @@ import random
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from skillscope.operators import learning
 from tests.fixtures import postings_frame
@@ -125,3 +126,21 @@ def test_passes_over_postings_stay_bounded():
     """A training run over very many postings takes no more passes than asked for."""
     assert learning.extra_passes(13, 260_000) == 3
     assert learning.extra_passes(64, 26_000_000) == 0
+
+
+def counted(spark, postings):
+    """The postings, and a counter of how many of them were read."""
+    reads = spark.sparkContext.accumulator(0)
+
+    def read(number):
+        reads.add(1)
+        return number
+
+    once = F.udf(read, "long").asNondeterministic()
+    return postings.withColumn("posting_id", once("posting_id")).where("posting_id >= 0"), reads
+
+
+def test_recommendations_read_the_postings_once(spark):
+    postings, reads = counted(spark, postings_frame(spark, [(i, f"c{i % 4}", None, ["SQL", f"s{i % 4}"], None) for i in range(40)]))
+    assert learning.company_skill_recommendations(postings, k=2, rank=2, iterations=1).count() > 0
+    assert reads.value == 40
