@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from skillscope.operators import learning
+from skillscope.plans import jobs
 from tests.fixtures import postings_frame
 
 FAMILIES = {
@@ -144,3 +145,10 @@ def test_recommendations_read_the_postings_once(spark):
     postings, reads = counted(spark, postings_frame(spark, [(i, f"c{i % 4}", None, ["SQL", f"s{i % 4}"], None) for i in range(40)]))
     assert learning.company_skill_recommendations(postings, k=2, rank=2, iterations=1).count() > 0
     assert reads.value == 40
+
+
+def test_rules_read_the_postings_once(spark, monkeypatch):
+    postings, reads = counted(spark, postings_frame(spark, [(i, "a", None, ["SQL", f"s{i % 3}"], None) for i in range(40)]))
+    monkeypatch.setattr(jobs, "current", lambda *_: postings)
+    assert jobs.skill_association_rules(spark, "").count() == 3
+    assert reads.value == 40
