@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from skillscope.operators.mentions import listed_skills
+from skillscope.operators.mentions import is_skill
 from skillscope.operators.ranking import rank_rows
 from skillscope.schema import POSTINGS_COLUMNS, POSTINGS_SCHEMA
 from skillscope.sources.versioned import VersionedTable
@@ -52,7 +52,9 @@ def postings_stream(spark: SparkSession, source: str, files_per_batch: int | Non
 
 
 def _or_empty(spark: SparkSession, df: DataFrame | None, schema: T.StructType) -> DataFrame:
-    return df if df is not None else spark.createDataFrame([], schema)
+    """``df``, or no rows. The limit tells the planner that there are none, so it
+    leaves out joins with them."""
+    return df if df is not None else spark.createDataFrame([], schema).limit(0)
 
 
 def logged_changes(stored: DataFrame, batch: DataFrame) -> DataFrame:
@@ -112,7 +114,8 @@ class PostingsStreamState:
         self.changes.commit(logged_changes(self._log(2 * version).where("change = 1"), batch), 2 * version)
 
         changes = self.changes.read_version(2 * version, CHANGES_SCHEMA)
-        listed = changes.select(F.explode(listed_skills("skill_stacks")).alias("skill"), "company_name", F.col("change").alias("mentions"))
+        # Blank names are left out after the explode: filtering the arrays takes twice as long.
+        listed = changes.select(F.explode("skill_stacks").alias("skill"), "company_name", F.col("change").alias("mentions")).where(is_skill(F.col("skill")))
         posted = changes.where(F.col("posted_on").isNotNull()).select("posted_on", F.col("change").alias("posting_count"))
         for table, delta, schema in ((self.mentions, listed, MENTION_STATE_SCHEMA), (self.days, summed(posted), DAY_STATE_SCHEMA)):
             earlier = table.read_union(version, schema) if compact else None

@@ -153,3 +153,20 @@ def test_a_micro_batch_sorts_records_once(spark, tmp_path, monkeypatch):
     assert changes.count(" Sort ") == 1 and "Exchange" not in mentions
     assert {(r.posting_id, r.crawled_at.day) for r in state.current_table().collect()} == {(1, 2), (2, 5), (3, 1)}
     assert {(r.skill, r.skill_count) for r in state.leaderboard().collect()} == {("Java", 1), ("Go", 1)}
+
+
+def test_the_first_micro_batch_looks_up_no_stored_records(spark, tmp_path, monkeypatch):
+    plans = []
+    commit = VersionedTable.commit
+
+    def explained(self, df, version=None, base=False):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return commit(self, df, version, base)
+
+    monkeypatch.setattr(VersionedTable, "commit", explained)
+    state = PostingsStreamState(spark, str(tmp_path))
+    rows = [(1, "A", None, ["SQL", "", None, "SQL"], None, None, None, dt.datetime(2024, 1, 1)), (2, "A", None, None, None, None, None, None)]
+    state.apply(postings_frame(spark, rows), 0)
+    changes, mentions, _ = plans
+    assert "Join" not in changes and "filter(skill_stacks" not in mentions
+    assert [(r.skill, r.skill_count) for r in state.leaderboard().collect()] == [("SQL", 2)]
